@@ -174,3 +174,12 @@ def frequent_symbols(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Symbols holding at least ``min_share`` of all counted messages."""
     total = counts.agg(F.sum("messages")).scalar()
     return counts.where(F.col("messages") >= total * F.lit(min_share)).select("symbol_id", "messages")
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+
+MESSAGES_PER_MINUTE_SQL = """
+SELECT topic, to_timestamp(floor(epoch(log_time) / 60) * 60) AS minute,
+       count(*) AS messages, coalesce(sum(coalesce(octet_length(payload), 0)), 0) AS bytes
+FROM quote_log GROUP BY ALL
+"""

@@ -83,3 +83,51 @@ def merge_cells(existing: DataFrame, newer: DataFrame) -> DataFrame:
     n = newer.select(*key, F.col("value").alias("_new"))
     return (e.join(n, key, "full_outer")
             .select(*key, F.coalesce(F.col("_new"), F.col("_old")).alias("value")))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+
+LATEST_CELLS_SQL = """
+SELECT table_name, row_key, family, qualifier, cell_value AS value, put_time
+FROM cell_puts
+QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                           ORDER BY put_time DESC, put_id DESC, cell_id DESC) = 1
+"""
+
+CELL_ROWS_MAP_SQL = """
+WITH latest AS (""" + LATEST_CELLS_SQL + """)
+SELECT table_name, row_key, map(list(family || ':' || qualifier), list(value)) AS cells,
+       count(*) AS n_cells
+FROM latest GROUP BY table_name, row_key
+"""
+
+CELLS_TO_ROWS_SQL = """
+WITH latest AS (""" + LATEST_CELLS_SQL + """)
+SELECT row_key,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'ask_price') AS ask_price,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'ask_size') AS ask_size,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'bid_price') AS bid_price,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'bid_size') AS bid_size,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'symbol_id') AS symbol_id,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'sequence') AS sequence,
+       max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'type') AS type
+FROM latest WHERE table_name = 'quote_cells' AND family = 'cf1'
+GROUP BY row_key
+"""
+
+CELL_CHANGE_LOG_SQL = """
+WITH w AS (
+  SELECT *, lag(cell_value) OVER (PARTITION BY table_name, row_key, family, qualifier
+                                  ORDER BY put_time, put_id, cell_id) AS previous_value
+  FROM cell_puts)
+SELECT cell_id, table_name, row_key, family, qualifier, cell_value, previous_value,
+       previous_value IS NULL OR previous_value <> cell_value AS changed
+FROM w
+"""
+
+LOOKUP_CELLS_SQL = """
+WITH latest AS (""" + LATEST_CELLS_SQL + """)
+SELECT row_key, family, qualifier, value FROM latest
+WHERE table_name = 'quote_cells'
+  AND row_key IN (SELECT row_key FROM lookup_keys WHERE row_key IS NOT NULL)
+"""

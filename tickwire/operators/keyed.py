@@ -120,3 +120,21 @@ def lookup_as_of_request(projected: DataFrame, requests: DataFrame) -> DataFrame
     return out.select(
         "request_id", F.col("vals").isNotNull().alias("found"), F.col("req_key").alias("row_key"),
         *[F.col("vals." + c).alias(c) for c in VALUE_COLUMNS])
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+
+STORED_QUOTES_SQL = """
+SELECT row_key, ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type FROM stored_quotes
+"""
+
+LOOKUP_ROWS_SQL = """
+SELECT s.* FROM stored_quotes s
+WHERE s.row_key IN (SELECT row_key FROM lookup_keys WHERE row_key IS NOT NULL)
+"""
+
+LOOKUP_REQUESTS_SQL = """
+SELECT r.request_id, s.row_key IS NOT NULL AS found, r.row_key,
+       s.ask_price, s.ask_size, s.bid_price, s.bid_size, s.symbol_id, s.sequence, s.type
+FROM lookup_keys r LEFT JOIN stored_quotes s ON s.row_key = r.row_key
+"""

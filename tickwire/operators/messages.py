@@ -132,7 +132,8 @@ def format_received(decoded: DataFrame, prefix: str = "Received: ") -> DataFrame
     return decoded.withColumn("value", F.concat(F.lit(prefix), F.col("value")))
 
 
-def wrap_documents(decoded: DataFrame, field: str = "message", id_prefix: str = "msg_") -> DataFrame:
+def wrap_documents(decoded: DataFrame, field: str = "message", id_prefix: str = "msg_",
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Document envelope: a deterministic id and the raw message text.
 
     The id is the prefix plus the MD5 of 'topic:partition:offset', so a retry
@@ -140,7 +141,7 @@ def wrap_documents(decoded: DataFrame, field: str = "message", id_prefix: str =
     """
     if field not in ("message", "value"):
         raise ValueError("field must be 'message' or 'value'")
-    return decoded.select(document_id(id_prefix).alias("id"), F.col("value").alias(field))
+    return decoded.select(document_id(id_prefix).alias("id"), F.col("value").alias(field), *keep)
 
 
 def reject_counts(records: DataFrame) -> DataFrame:
@@ -187,3 +188,13 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"), F.min("log_offset").alias("first_offset"),
                  F.max("log_offset").alias("last_offset"))
             .where(F.col("copies") >= 2))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT topic, partition_id, md5(payload) AS payload_md5, count(*) AS copies,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM quote_log WHERE payload IS NOT NULL
+GROUP BY topic, partition_id, payload HAVING count(*) >= 2
+"""

@@ -57,3 +57,38 @@ def resume_from_committed(commits: DataFrame, records: DataFrame, group: str = "
     j = join_dimension(records, cur, PARTITION, "left", salt_from=["log_offset"])
     return (j.where(F.col("log_offset") >= F.coalesce(F.col("committed_offset"), F.lit(0)))
             .select("topic", "partition_id", "log_offset", "payload"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+
+_CURRENT_COMMITS_SQL = """
+SELECT group_id, topic, partition_id, committed_offset, committed_at FROM committed_offsets
+QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition_id
+                           ORDER BY committed_at DESC, commit_id DESC) = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH cur AS (""" + _CURRENT_COMMITS_SQL + """),
+ends AS (SELECT topic, partition_id, max(log_offset) + 1 AS end_offset FROM quote_log GROUP BY ALL)
+SELECT c.group_id, c.topic, c.partition_id, c.committed_offset,
+       coalesce(e.end_offset, 0) AS end_offset, coalesce(e.end_offset, 0) - c.committed_offset AS lag,
+       c.committed_at
+FROM cur c LEFT JOIN ends e USING (topic, partition_id)
+"""
+
+OFFSET_RESETS_SQL = """
+WITH w AS (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition_id
+                                        ORDER BY committed_at, commit_id) AS previous_offset
+  FROM committed_offsets)
+SELECT commit_id, group_id, topic, partition_id, committed_at, committed_offset, previous_offset,
+       previous_offset - committed_offset AS replayed
+FROM w WHERE committed_offset < previous_offset
+"""
+
+RESUME_FROM_COMMITTED_SQL = """
+WITH cur AS (""" + _CURRENT_COMMITS_SQL.replace("FROM committed_offsets", "FROM committed_offsets WHERE group_id = 'keyed-writer'") + """)
+SELECT q.topic, q.partition_id, q.log_offset, q.payload
+FROM quote_log q LEFT JOIN cur c ON c.topic = q.topic AND c.partition_id = q.partition_id
+WHERE q.log_offset >= coalesce(c.committed_offset, 0)
+"""

@@ -87,11 +87,11 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], out: st
     keys = group + ["_chunk"]
     base = df.withColumn("_chunk", chunk)
     within = base.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+        "_in_chunk", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_chunk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.withColumn("_before", F.coalesce(before, F.lit(0))).drop("_n")
     joined = within.join(counts, keys, "left")
-    return (joined.withColumn(out, (F.col("_before") + F.col("_pos")).cast("long"))
-            .drop("_chunk", "_pos", "_before"))
+    return (joined.withColumn(out, (F.col("_before") + F.col("_in_chunk")).cast("long"))
+            .drop("_chunk", "_in_chunk", "_before"))

@@ -121,7 +121,8 @@ def run_cell_table(spark: SparkSession, records: DataFrame, table_path: str, che
 
 def document_sink(table: DocumentTable, writer: str) -> BatchSink:
     def sink(decoded: DataFrame, batch_id: int) -> None:
-        table.append_batch(msgs.wrap_documents(decoded, field=table.field), writer, batch_id)
+        docs = msgs.wrap_documents(decoded, field=table.field, keep=msgs.POSITION)
+        table.append_batch(docs, writer, batch_id)
     return sink
 
 

@@ -57,3 +57,11 @@ def from_kafka(df: DataFrame) -> DataFrame:
         F.col("key").alias("msg_key"),
         F.col("value").alias("payload"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+
+READ_TOPIC_SQL = """
+SELECT topic, partition_id, log_offset, log_time, msg_key, payload FROM quote_log
+WHERE topic IN ('market-quotes', 'market_quotes_alt')
+"""
