@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.columns import integer_sort_key, log_position
 from tickwire.functions.jsontext import QUOTE_FIELDS
+from tickwire.operators.sequence import running_max, time_chunk
 from tickwire.schemas import KEYED_COLUMNS
 
 VALUE_COLUMNS = list(QUOTE_FIELDS)
@@ -101,25 +102,34 @@ def lookup_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("r.row_key").alias("row_key"), *[F.col("s." + c).alias(c) for c in VALUE_COLUMNS])
 
 
-def lookup_as_of_request(projected: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer each request with the keyed row as it stood at the request time.
+def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Answer each request with the keyed row as it stood at the request time:
+    the last message (arrival order) with that key whose record time is at
+    or before ``requested_at``.
 
-    For a request, the answer is the last message (arrival order) with that
-    key whose record time is at or before ``requested_at``. This is a join on
-    the key with a time condition, then ``max_by`` per request, so messages
-    are never collected per key. Keys that no request names are dropped by
-    the join before any shuffle of message rows grows.
+    An as-of join without pairing requests and messages: both are put on one
+    time line per key (messages before requests at equal times), and each
+    request takes the running maximum of (arrival position, row) over the
+    messages before it. The running maximum is chunked by hour, so a hot key
+    does not land in one task. Messages of keys that no request names are
+    dropped first by a semi join.
     """
-    r = requests.select("request_id", F.col("row_key").alias("req_key"), "requested_at")
-    m = projected.select("row_key", "log_time", log_position().alias("pos"),
-                         F.struct(*VALUE_COLUMNS).alias("vals"))
-    cand = r.join(m, (F.col("req_key") == F.col("row_key")) & (F.col("log_time") <= F.col("requested_at")), "inner")
-    best = (cand.groupBy("request_id")
-            .agg(F.max_by("vals", "pos").alias("vals")))
-    out = r.join(best, "request_id", "left")
+    req = requests.select("request_id", "row_key", "requested_at")
+    wanted = req.where(F.col("row_key").isNotNull()).select("row_key").distinct()
+    row_type = F.struct(log_position().alias("pos"), F.struct(*VALUE_COLUMNS).alias("vals"))
+    m = (projected.join(wanted, "row_key", "left_semi")
+         .select("row_key", F.col("log_time").alias("t"), F.lit(0).alias("kind"),
+                 F.lit(None).cast("long").alias("request_id"), row_type.alias("val")))
+    r = (req.where(F.col("row_key").isNotNull())
+         .select("row_key", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "request_id",
+                 F.lit(None).cast(m.schema["val"].dataType).alias("val")))
+    line = running_max(m.unionByName(r), ["row_key"], ["t", "kind", "request_id"], F.col("val"), "last",
+                       time_chunk("t", chunk_seconds), inclusive=True)
+    answers = line.where(F.col("kind") == 1).select("request_id", "last")
+    out = req.join(answers, "request_id", "left")
     return out.select(
-        "request_id", F.col("vals").isNotNull().alias("found"), F.col("req_key").alias("row_key"),
-        *[F.col("vals." + c).alias(c) for c in VALUE_COLUMNS])
+        "request_id", F.col("last").isNotNull().alias("found"), "row_key",
+        *[F.col("last.vals." + c).alias(c) for c in VALUE_COLUMNS])
 
 
 # Reference SQL (DuckDB dialect, tables as views) stating the same results.
