@@ -125,7 +125,7 @@ def quotes_to_text_log(spark, folder, max_records_per_file: int = 100_000):
     run = new_run_dir(spark, "quotes_to_text_log")
     P.run_text_log(topic_stream(spark, folder), f"{run}/text_log", f"{run}/_checkpoints/log",
                    max_records_per_file)
-    return read_text_log(spark, f"{run}/text_log")
+    return read_text_log(spark, f"{run}/text_log", batched=True)
 
 
 def quotes_to_console(spark, folder, prefix: str = "Received: "):

@@ -31,7 +31,7 @@ from tickwire.sinks.console import print_batch
 from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
-from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, text_log_stream, write_text_batch
+from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
 from tickwire.sinks.topic import publish_batch
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
@@ -56,16 +56,20 @@ def keyed_sink(table: KeyedTable, writer: str) -> BatchSink:
     return sink
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """(row count, order-free checksum) of a DataFrame, computed by Spark."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return tuple(df.agg(F.count(F.lit(1)), F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0))).first())
+
+
 def cell_sink(table: CellTable, writer: str, family: str = "cf1") -> BatchSink:
     """Put seven cells per accepted quote, then read the written rows back
-    and check them against what was put."""
+    and check them (count and checksum) against what was put."""
     def sink(inspected: DataFrame, batch_id: int) -> None:
         cells = to_cells(msgs.project_quotes(inspected), family=family)
         written = table.put_batch(cells, writer, batch_id)
         back = table.read_batch(writer, batch_id)
-        diff = written.select(*back.columns).exceptAll(back).limit(1).count() \
-            + back.exceptAll(written.select(*back.columns)).limit(1).count()
-        if diff:
+        if fingerprint(written.select(*back.columns)) != fingerprint(back):
             raise ReadBackError(f"cells read back after batch {batch_id} differ from the cells written")
     return sink
 
@@ -143,9 +147,15 @@ def run_documents(spark: SparkSession, records: DataFrame, table_path: str, chec
 
 def run_text_log(records: DataFrame, path: str, checkpoint: str,
                  max_records_per_file: int = DEFAULT_MAX_RECORDS, trigger: dict | None = None) -> None:
-    """Topic -> hourly text log through Spark's file sink (exactly once via its log)."""
-    q = text_log_stream(msgs.decode_messages(records), path, checkpoint, max_records_per_file, trigger)
-    q.awaitTermination()
+    """Topic -> hourly text log, each batch committed in its own partitions
+    under the hour buckets (a replayed batch rewrites only its own files).
+    ``text_log_stream`` is the alternative through Spark's file sink."""
+    w = writer_id(checkpoint)
+
+    def sink(dec: DataFrame, batch_id: int) -> None:
+        write_text_batch(dec, path, w, batch_id, max_records_per_file)
+
+    run_pipeline(records, decoded(sink), checkpoint, trigger)
 
 
 def console_sink(prefix: str | None = "Received: ") -> BatchSink:

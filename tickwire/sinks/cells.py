@@ -36,10 +36,10 @@ class CellTable:
         """Write one batch of cells (NULL values write nothing); returns the
         cells written, reduced to the last value per cell."""
         reduced = (cells.where(F.col("value").isNotNull()).withColumn("pos", log_position())
-                   .groupBy(*CELL_KEY).agg(F.max_by(F.struct("value", "pos"), F.col("pos")).alias("w"))
+                   .groupBy(*CELL_KEY).agg(F.max(F.struct("pos", "value")).alias("w"))
                    .select(*CELL_KEY, "w.value", "w.pos"))
         write_batch(reduced, self.path + "/delta", writer, batch_id)
-        return reduced
+        return reduced.select(*CELL.fieldNames())
 
     def read_batch(self, writer: str, batch_id: int) -> DataFrame:
         d = read_batches(self.spark, self.path + "/delta", DELTA_SCHEMA)
