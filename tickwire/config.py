@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,11 +33,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before Python work when the scan yields fewer
     partitions than there are cores (one small file). Large inputs already have
-    many more partitions than cores and are left untouched."""
+    many more partitions than cores and are left untouched.
+
+    Rows are hash-partitioned on all their columns, which is deterministic on
+    retry without the local sort a round-robin repartition needs.
+    """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.isStreaming:
         return df
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df

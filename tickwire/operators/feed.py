@@ -31,29 +31,34 @@ def connection_summary(frames_raw: DataFrame) -> DataFrame:
                     (F.col("n_rows") - F.col("frames")).alias("copies"), "malformed", "heartbeats"))
 
 
-def publishable_frames(frames: DataFrame, types: Sequence[str] = ("quote",),
+def judge_frames(frames: DataFrame) -> DataFrame:
+    """Parse each frame once (adds the ``msg`` struct, as for topic messages)."""
+    return inspect_messages(frames, text_col="frame")
+
+
+def publishable_frames(judged: DataFrame, types: Sequence[str] = ("quote",),
                        pairs: Sequence[str] = ("BTC/USD",), heartbeat: bool = True) -> DataFrame:
     """Frames a subscription wants, as objects: unparsable frames and
     non-objects are dropped, then the subscription filter applies."""
-    judged = inspect_messages(frames, text_col="frame")
     is_object = F.col("msg.reason").isNull() | F.col("msg.reason").isin(jsontext.BAD_KEY, jsontext.BAD_FIELD)
     return judged.where(is_object & subscription_match(types, pairs, heartbeat, "msg.type", "msg.symbol"))
 
 
 def frames_to_topic(frames: DataFrame, topic: str, types: Sequence[str] = ("quote",),
                     pairs: Sequence[str] = ("BTC/USD",), heartbeat: bool = True,
-                    chunk_ids: int = FRAME_CHUNK_IDS) -> DataFrame:
+                    chunk_ids: int = FRAME_CHUNK_IDS, judged: DataFrame | None = None) -> DataFrame:
     """Topic records for the kept frames: compact sorted-key JSON, offsets
-    0, 1, 2... in frame_id order, so a rerun assigns the same offsets."""
-    kept = publishable_frames(frames, types, pairs, heartbeat)
+    0, 1, 2... in frame_id order, so a rerun assigns the same offsets.
+    Pass ``judged`` when the frames were already parsed."""
+    judged = judge_frames(frames) if judged is None else judged
+    kept = publishable_frames(judged, types, pairs, heartbeat)
     kept = kept.select("frame_id", "received_at", normalize_json(F.col("frame")).alias("value"))
     ranked = positions(kept, [], ["frame_id"], "log_offset",
                        F.floor(F.col("frame_id") / F.lit(chunk_ids)).cast("long"))
     return ranked.select(F.lit(topic).alias("topic"), "log_offset", "value", "frame_id", "received_at")
 
 
-def frames_rejected(frames: DataFrame) -> DataFrame:
-    """Frames dropped before publishing because they are not JSON objects."""
-    judged = inspect_messages(frames, text_col="frame")
+def frames_rejected(judged: DataFrame) -> DataFrame:
+    """Parsed frames dropped before publishing because they are not JSON objects."""
     return judged.where(F.col("msg.reason").isin(jsontext.MALFORMED, jsontext.NOT_OBJECT)).select(
         "frame_id", "connection_id", "received_at", "frame", F.col("msg.reason").alias("reason"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,8 @@ from tickwire.sinks.cells import CellTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import read_text_log
-from tickwire.sinks.topic import read_published
+from tickwire.operators.joins import join_dimension
+from tickwire.sinks.topic import OffsetLedger, read_published
 from tickwire.sources import read_feed_frames, read_topic, table_path
 from tickwire.sources.tables import stream_dir
 from tickwire.operators.sequence import positions
@@ -222,19 +224,23 @@ def mirror_topic(spark, folder, target: str = "market-quotes-mirror", chunk_rows
     ensure_table(spark, path, T.StructType(list(TOPIC_RECORD.fields) + [
         T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]), partition_by=("writer", "batch"))
 
+    ledger = OffsetLedger(spark, f"{path}/_offsets", w)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         dec = msgs.decode_messages(batch, keep=("log_time",))
-        earlier = (read_batches(spark, path, TOPIC_RECORD)
-                   .where((F.col("writer") == w) & (F.col("batch") < batch_id))
-                   .groupBy("partition_id").agg(F.count(F.lit(1)).alias("_earlier")))
         chunk = F.struct(F.col("topic"), F.floor(F.col("log_offset") / F.lit(chunk_rows)).cast("long"))
         ranked = positions(dec, ["partition_id"], ["topic", "log_offset"], "_rank", chunk)
-        ranked = ranked.join(earlier, "partition_id", "left")
+        ranked = join_dimension(ranked, ledger.before(batch_id), ["partition_id"], "left", salt_from=["topic", "log_offset"])
         out = ranked.select(
             F.lit(target).alias("topic"), "partition_id",
-            (F.col("_rank") + F.coalesce(F.col("_earlier"), F.lit(0))).alias("log_offset"), "log_time",
+            (F.col("_rank") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"), "log_time",
             F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("value"), "UTF-8").alias("payload"))
-        write_batch(out, path, w, batch_id)
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(out, path, w, batch_id)
+            ledger.record(batch_id, out)
+        finally:
+            out.unpersist()
 
     run_pipeline(topic_stream(spark, folder), sink, cp)
     return read_published(spark, path).select(

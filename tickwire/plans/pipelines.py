@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickwire.operators import messages as msgs
 from tickwire.operators.cells import to_cells
-from tickwire.operators.feed import frames_to_topic, frames_rejected
+from tickwire.operators.feed import frames_rejected, frames_to_topic, judge_frames
 from tickwire.schemas import TOPIC_RECORD
 from tickwire.sinks.cells import CellTable
 from tickwire.sinks.console import print_batch
@@ -32,7 +32,8 @@ from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
-from tickwire.sinks.topic import publish_batch
+from tickwire.operators.joins import join_dimension
+from tickwire.sinks.topic import OffsetLedger, publish_batch
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
 QUARANTINE_COLUMNS = ["topic", "partition_id", "log_offset", "value", "reason"]
@@ -93,13 +94,18 @@ def both(*sinks: BatchSink) -> BatchSink:
 
 
 def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str,
-                    checkpoint: str, trigger: dict | None = None, table_name: str | None = None) -> KeyedTable:
-    """Topic -> keyed quote table, rejected messages to quarantine."""
+                    checkpoint: str, trigger: dict | None = None, table_name: str | None = None,
+                    wait: bool = True) -> KeyedTable:
+    """Topic -> keyed quote table, rejected messages to quarantine.
+
+    With ``wait=False`` the stream keeps running in the background (use a
+    processing-time trigger); ``KeyedTable.read`` shows the table at any time.
+    """
     table = KeyedTable(spark, table_path)
     table.ensure(table_name)
     w = writer_id(checkpoint)
     run_pipeline(records, judged(both(quarantine_sink(spark, quarantine_path, w), keyed_sink(table, w))),
-                 checkpoint, trigger)
+                 checkpoint, trigger, wait=wait)
     return table
 
 
@@ -241,22 +247,28 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     """
     ensure_table(spark, topic_path, _published_schema(spark), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
+    ledger = OffsetLedger(spark, f"{topic_path}/_offsets", w)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judge_frames(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(frames_rejected(batch), rejects_path, w, batch_id)
-            earlier = (read_batches(spark, topic_path, TOPIC_RECORD)
-                       .where((F.col("writer") == w) & (F.col("batch") < batch_id))
-                       .agg(F.count(F.lit(1))).first()[0])
-            out = frames_to_topic(batch, topic, types, pairs, heartbeat)
-            records = out.select(
-                "topic", F.lit(0).alias("partition_id"), (F.col("log_offset") + F.lit(earlier)).alias("log_offset"),
+            write_batch(frames_rejected(judged), rejects_path, w, batch_id)
+            out = (frames_to_topic(batch, topic, types, pairs, heartbeat, judged=judged)
+                   .withColumn("partition_id", F.lit(0)))
+            start = ledger.before(batch_id)
+            shifted = join_dimension(out, start, ["partition_id"], "left", salt_from=["log_offset"])
+            records = shifted.select(
+                "topic", "partition_id",
+                (F.col("log_offset") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"),
                 F.col("received_at").alias("log_time"), F.lit(None).cast("binary").alias("msg_key"),
-                F.encode(F.col("value"), "UTF-8").alias("payload"))
-            publish_batch(records, topic_path, w, batch_id)
+                F.encode(F.col("value"), "UTF-8").alias("payload")).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                publish_batch(records, topic_path, w, batch_id)
+                ledger.record(batch_id, records)
+            finally:
+                records.unpersist()
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
     run_pipeline(frames, sink, checkpoint, trigger)
 
