@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.operators import messages as msgs
-from tickwire.operators.cells import to_cells
 from tickwire.operators.feed import frames_rejected, frames_to_topic, judge_frames
 from tickwire.schemas import TOPIC_RECORD
 from tickwire.sinks.cells import CellTable
@@ -67,11 +66,13 @@ def cell_sink(table: CellTable, writer: str, family: str = "cf1") -> BatchSink:
     """Put seven cells per accepted quote, then read the written rows back
     and check them (count and checksum) against what was put."""
     def sink(inspected: DataFrame, batch_id: int) -> None:
-        cells = to_cells(msgs.project_quotes(inspected), family=family)
-        written = table.put_batch(cells, writer, batch_id)
-        back = table.read_batch(writer, batch_id)
-        if fingerprint(written.select(*back.columns)) != fingerprint(back):
-            raise ReadBackError(f"cells read back after batch {batch_id} differ from the cells written")
+        written = table.put_rows(msgs.project_quotes(inspected), writer, batch_id, family=family)
+        try:
+            back = table.read_batch(writer, batch_id)
+            if fingerprint(written.select(*back.columns)) != fingerprint(back):
+                raise ReadBackError(f"cells read back after batch {batch_id} differ from the cells written")
+        finally:
+            written.unpersist()
     return sink
 
 

@@ -7,11 +7,13 @@ their arrival position; reading applies per-cell last write wins.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwire.functions.columns import log_position
+from tickwire.functions.jsontext import QUOTE_FIELDS
 from tickwire.schemas import CELL
 from tickwire.sinks.keyed import POSITION_TYPE
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch
@@ -41,6 +43,26 @@ class CellTable:
         write_batch(reduced, self.path + "/delta", writer, batch_id)
         return reduced.select(*CELL.fieldNames())
 
+    def put_rows(self, rows: DataFrame, writer: str, batch_id: int, family: str = "cf1",
+                 columns=QUOTE_FIELDS) -> DataFrame:
+        """Put one cell per column of each row (NULL values write nothing).
+
+        Reduces per row key first, keeping for each column its last non-NULL
+        value, and only then turns the result into cells: one aggregation
+        over rows instead of over seven times as many cells. Returns the
+        cells written (persisted; the caller unpersists)."""
+        pos = log_position()
+        per_key = rows.groupBy("row_key").agg(*[
+            F.max(F.when(F.col(c).isNotNull(), F.struct(pos.alias("pos"), F.col(c).alias("value")))).alias(c)
+            for c in columns])
+        entries = F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("cell")) for c in columns])
+        cells = (per_key.select("row_key", F.inline(entries)).where(F.col("cell").isNotNull())
+                 .select("row_key", F.lit(family).alias("family"), "qualifier",
+                         F.col("cell.value").alias("value"), F.col("cell.pos").alias("pos")))
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(cells, self.path + "/delta", writer, batch_id)
+        return cells
+
     def read_batch(self, writer: str, batch_id: int) -> DataFrame:
         d = read_batches(self.spark, self.path + "/delta", DELTA_SCHEMA)
         return d.where((F.col("writer") == writer) & (F.col("batch") == batch_id)).select(*CELL.fieldNames())
