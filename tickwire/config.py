@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,13 +34,15 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     partitions than there are cores (one small file). Large inputs already have
     many more partitions than cores and are left untouched.
 
-    Rows are hash-partitioned on all their columns, which is deterministic on
-    retry without the local sort a round-robin repartition needs.
+    Rows are hash-partitioned on their record position (or on all columns
+    when there is none), which is deterministic on retry without the local
+    sort a round-robin repartition needs.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.isStreaming:
         return df
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        keys = [c for c in ("topic", "partition_id", "log_offset", "frame_id") if c in df.columns] or df.columns
+        return df.repartition(cores, *keys)
     return df

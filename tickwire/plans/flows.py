@@ -155,8 +155,10 @@ def ensure_keyed_table(spark, folder, name: str | None = None):
     return ensure_table(spark, table_path(folder, "stored_quotes"), KEYED_ROW, name=name)
 
 
-def feed_to_topic(spark, folder, topic: str = "market-quotes-normalized"):
-    """Landed frames -> normalised topic; returns the published records."""
+def feed_to_topic(spark, folder, topic: str = "market_quotes_alt"):
+    """Landed frames -> normalised topic; returns the published records.
+
+    The default target is the topic that carries compact, sorted-key JSON."""
     run = new_run_dir(spark, "feed_to_topic")
     frames = read_feed_frames(spark, folder, streaming=True)
     P.run_feed_to_topic(spark, frames, f"{run}/topic", f"{run}/rejected_frames", f"{run}/_checkpoints/publish", topic)
@@ -164,7 +166,7 @@ def feed_to_topic(spark, folder, topic: str = "market-quotes-normalized"):
     return published.select("topic", "log_offset", F.col("payload").cast("string").alias("value"))
 
 
-def feed_to_keyed_table(spark, folder, topic: str = "market-quotes-normalized"):
+def feed_to_keyed_table(spark, folder, topic: str = "market_quotes_alt"):
     """End to end: frames published to a topic, then consumed into the keyed table."""
     run = new_run_dir(spark, "feed_to_keyed_table")
     frames = read_feed_frames(spark, folder, streaming=True)
