@@ -172,3 +172,13 @@ def test_symbol_frequencies_and_store_fan_out(spark, small):
     assert counts["keyed"] == len(model.keyed_rows(small))
     assert counts["documents"] == len(model.messages(small))
     assert counts["cells"] == len(cells_model(small))
+
+
+def test_compaction_keeps_rows(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tickwire-compact-")
+    table = P.run_keyed_table(spark, read_topic(spark, sf001, topics=None, streaming=True),
+                              f"{run}/keyed", f"{run}/q", f"{run}/cp")
+    compacted = table.compact(f"{run}/keyed2")
+    assert bag(compacted.read().collect()) == bag(table.read().collect())
+    cells = P.run_cell_table(spark, read_topic(spark, sf001, topics=None, streaming=True), f"{run}/cells", f"{run}/cp2")
+    assert bag(cells.compact(f"{run}/cells2").read().collect()) == bag(cells.read().collect())

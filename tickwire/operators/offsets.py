@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.operators.joins import join_dimension
+from tickwire.operators.sequence import previous_value, time_chunk
 
 PARTITION = ["topic", "partition_id"]
 GROUP_PARTITION = ["group_id", "topic", "partition_id"]
@@ -33,14 +34,14 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
                     (F.col("end_offset") - F.col("committed_offset")).alias("lag"), "committed_at")
 
 
-def offset_resets(commits: DataFrame) -> DataFrame:
+def offset_resets(commits: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
     """Commits that moved a group backwards (a replay), with how far.
 
-    Commit logs are small (one row per commit, not per message), so a plain
-    window per (group, topic, partition) is enough here.
+    The previous commit of each (group, topic, partition) is found with the
+    chunked lag, so a group that commits very often is still split by day.
     """
-    w = Window.partitionBy(*GROUP_PARTITION).orderBy("committed_at", "commit_id")
-    prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    prev = previous_value(commits, GROUP_PARTITION, ["committed_at", "commit_id"], F.col("committed_offset"),
+                          "previous_offset", time_chunk("committed_at", chunk_seconds))
     return (prev.where(F.col("committed_offset") < F.col("previous_offset"))
             .select("commit_id", *GROUP_PARTITION, "committed_at", "committed_offset", "previous_offset",
                     (F.col("previous_offset") - F.col("committed_offset")).alias("replayed")))

@@ -76,6 +76,14 @@ class CellTable:
         return (base.unionByName(deltas).groupBy(*CELL_KEY)
                 .agg(F.max_by("value", "_order").alias("value")))
 
+    def compact(self, new_path: str) -> "CellTable":
+        """Write the current cells as the base of a new table at ``new_path``."""
+        target = CellTable(self.spark, new_path, self.families)
+        self.read().write.mode("errorifexists").parquet(target.path + "/base")
+        families = self.spark.createDataFrame([(f,) for f in self.families], "family string")
+        families.write.mode("errorifexists").parquet(target.path + "/families")
+        return target
+
     def get_rows(self, keys: DataFrame) -> DataFrame:
         """Cells of the rows whose key appears in ``keys`` (column row_key)."""
         return self.read().join(keys.select("row_key").distinct(), "row_key", "left_semi")

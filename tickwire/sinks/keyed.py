@@ -52,6 +52,13 @@ class KeyedTable:
         reduced = latest_by_key(with_pos, values=[*KEYED_COLUMNS[1:], "pos"], order=F.col("pos"))
         write_batch(reduced.select(*KEYED_COLUMNS, "pos"), self.delta_path, writer, batch_id)
 
+    def compact(self, new_path: str) -> "KeyedTable":
+        """Write the current rows as the base of a new table at ``new_path``
+        (nothing is removed here); readers switch to the new table."""
+        target = KeyedTable(self.spark, new_path)
+        self.read().write.mode("errorifexists").parquet(target.base_path)
+        return target
+
     def read(self) -> DataFrame:
         base = (self.spark.read.schema(KEYED_ROW).parquet(self.base_path)
                 .withColumn("_order", F.struct(F.lit(0).alias("gen"), F.lit(None).cast(POSITION_TYPE).alias("pos"))))
