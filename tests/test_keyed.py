@@ -1,10 +1,7 @@
 """Last-write-wins keyed rows, merges and lookups."""
 
-import json
-
 import model
 from conftest import bag
-from pyspark.sql import functions as F
 
 from tickwire.functions.columns import decode_utf8
 from tickwire.operators import keyed, messages as msgs

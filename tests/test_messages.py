@@ -8,7 +8,6 @@ import model
 from conftest import bag
 from pyspark.sql import functions as F
 
-from tickwire.operators import messages as msgs
 from tickwire.plans import reports as R
 from tickwire.sources import read_topic
 

@@ -10,7 +10,6 @@ import model
 import pytest
 from conftest import bag
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tickwire.plans import flows as FL
 from tickwire.plans import pipelines as P

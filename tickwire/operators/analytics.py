@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwire.functions.columns import exchange_instant, floor_time, integer_sort_key, log_position
 from tickwire.operators.messages import POSITION, accepted
 from tickwire.operators.sequence import (
-    DEFAULT_CHUNK_ROWS, offset_chunk, previous_value, running_max, time_chunk,
+    DEFAULT_CHUNK_ROWS, offset_chunk, previous_value, running_max,
 )
 
 

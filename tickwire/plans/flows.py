@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwire.config import new_run_dir
-from tickwire.operators import analytics, cells as cell_ops, messages as msgs
+from tickwire.operators import analytics, messages as msgs
 from tickwire.plans import pipelines as P
 from tickwire.plans import reports as R
-from tickwire.schemas import KEYED_ROW
+from tickwire.operators.keyed import quotes_keyed_rows
+from tickwire.schemas import KEYED_ROW, TOPIC_RECORD
 from tickwire.sinks.cells import CellTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
@@ -28,7 +29,6 @@ from tickwire.sinks.text_log import read_text_log
 from tickwire.operators.joins import join_dimension
 from tickwire.sinks.topic import OffsetLedger, read_published
 from tickwire.sources import read_feed_frames, read_topic, table_path
-from tickwire.sources.tables import stream_dir
 from tickwire.operators.sequence import positions
 from tickwire.streaming.runner import run_pipeline
 
@@ -97,7 +97,6 @@ def rebuild_keyed_from_archive(spark, folder):
     docs = P.run_documents(spark, topic_stream(spark, folder), f"{run}/documents", f"{run}/_checkpoints/docs")
     archived = docs.read_all().withColumnRenamed("message", "value")
     projected = msgs.project_quotes(msgs.inspect_messages(archived))
-    from tickwire.operators.keyed import quotes_keyed_rows
     return quotes_keyed_rows(projected)
 
 
@@ -171,7 +170,6 @@ def feed_to_keyed_table(spark, folder, topic: str = "market_quotes_alt"):
     run = new_run_dir(spark, "feed_to_keyed_table")
     frames = read_feed_frames(spark, folder, streaming=True)
     P.run_feed_to_topic(spark, frames, f"{run}/topic", f"{run}/rejected_frames", f"{run}/_checkpoints/publish", topic)
-    from tickwire.schemas import TOPIC_RECORD
     records = (spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
                .parquet(f"{run}/topic"))
     table = P.run_keyed_table(spark, records, f"{run}/keyed", f"{run}/quarantine", f"{run}/_checkpoints/keyed")
@@ -222,7 +220,6 @@ def mirror_topic(spark, folder, target: str = "market-quotes-mirror", chunk_rows
     path = f"{run}/topic"
     cp = f"{run}/_checkpoints/mirror"
     w = writer_id(cp)
-    from tickwire.schemas import TOPIC_RECORD
     ensure_table(spark, path, T.StructType(list(TOPIC_RECORD.fields) + [
         T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]), partition_by=("writer", "batch"))
 

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwire.operators import messages as msgs
 from tickwire.operators.feed import frames_rejected, frames_to_topic, judge_frames
@@ -29,7 +30,7 @@ from tickwire.sinks.cells import CellTable
 from tickwire.sinks.console import print_batch
 from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
-from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
+from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
 from tickwire.operators.joins import join_dimension
 from tickwire.sinks.topic import OffsetLedger, publish_batch
@@ -274,7 +275,5 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     run_pipeline(frames, sink, checkpoint, trigger)
 
 
-def _published_schema(spark: SparkSession):
-    from tickwire.sinks.tables import BATCH_COLUMNS
-    from pyspark.sql import types as T
+def _published_schema(spark: SparkSession) -> T.StructType:
     return T.StructType(list(TOPIC_RECORD.fields) + list(BATCH_COLUMNS.fields))
