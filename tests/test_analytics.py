@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickwire.operators import analytics as A
 from tickwire.operators import keyed as K
 from tickwire.operators import messages as M
+from tickwire.operators import offsets
 from tickwire.operators.sequence import positions
 from tickwire.plans import reports as R
 
@@ -189,3 +190,22 @@ def test_approximate_reports_within_bounds(spark, folder):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i for i, x in enumerate(ls) if x == v]
             assert ranks and min(abs(i + 1 - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_partition_health(spark, folder):
+    parts = collections.defaultdict(list)
+    for r in model.rows(folder, "quote_log"):
+        parts[(r["topic"], r["partition_id"])].append(r)
+    exp = []
+    for (t, p), rs in parts.items():
+        rs.sort(key=lambda r: r["log_offset"])
+        offs = [r["log_offset"] for r in rs]
+        steps = sum(b["log_time"] < a["log_time"] for a, b in zip(rs, rs[1:]))
+        exp.append((t, p, len(rs), min(offs), max(offs), max(offs) - min(offs) + 1 - len(set(offs)),
+                    sum(r["payload"] is None for r in rs), naive(min(r["log_time"] for r in rs)),
+                    naive(max(r["log_time"] for r in rs)), steps))
+    got = [(r.topic, r.partition_id, r.records, r.first_offset, r.last_offset, r.missing_offsets, r.tombstones,
+            r.first_time, r.last_time, r.time_steps_back) for r in R.partition_health(spark, folder).collect()]
+    assert bag(got) == bag(exp)
+    small = [tuple(r) for r in offsets.partition_health(R.topic_records(spark, folder), chunk_rows=50).collect()]
+    assert bag(small) == bag(tuple(r) for r in R.partition_health(spark, folder).collect())

@@ -29,6 +29,7 @@ CASES = [
     (R.consumer_lag, O.CONSUMER_LAG_SQL),
     (R.offset_resets, O.OFFSET_RESETS_SQL),
     (R.resume_from_committed, O.RESUME_FROM_COMMITTED_SQL),
+    (R.partition_health, O.PARTITION_HEALTH_SQL),
     (R.read_topic_records, topic.READ_TOPIC_SQL),
     (R.read_frames, feed.DISTINCT_FRAMES_SQL),
 ]

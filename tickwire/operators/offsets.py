@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.operators.joins import join_dimension
-from tickwire.operators.sequence import previous_value, time_chunk
+from tickwire.operators.sequence import DEFAULT_CHUNK_ROWS, offset_chunk, previous_value, time_chunk
 
 PARTITION = ["topic", "partition_id"]
 GROUP_PARTITION = ["group_id", "topic", "partition_id"]
@@ -93,3 +93,38 @@ SELECT q.topic, q.partition_id, q.log_offset, q.payload
 FROM quote_log q LEFT JOIN cur c ON c.topic = q.topic AND c.partition_id = q.partition_id
 WHERE q.log_offset >= coalesce(c.committed_offset, 0)
 """
+
+
+def partition_health(records: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Health of each topic partition as a consumer sees it.
+
+    Per (topic, partition_id): records, first and last offset, offsets
+    missing between them, tombstones (null payloads), the record-time span,
+    and how often the record time steps back from the record before (the
+    producer clock is allowed to, a little; a large count points at a clock
+    or ordering problem).
+    """
+    stepped = previous_value(records.select("topic", "partition_id", "log_offset", "log_time", "payload"),
+                             PARTITION, ["log_offset"], F.col("log_time"), "prev_time",
+                             offset_chunk("log_offset", chunk_rows))
+    return (stepped.groupBy(*PARTITION).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"),
+        F.count_distinct("log_offset").alias("_distinct"),
+        F.count(F.when(F.col("payload").isNull(), 1)).alias("tombstones"),
+        F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"),
+        F.count(F.when(F.col("log_time") < F.col("prev_time"), 1)).alias("time_steps_back"))
+        .withColumn("missing_offsets", F.col("last_offset") - F.col("first_offset") + 1 - F.col("_distinct"))
+        .select(*PARTITION, "records", "first_offset", "last_offset", "missing_offsets", "tombstones",
+                "first_time", "last_time", "time_steps_back"))
+
+PARTITION_HEALTH_SQL = """
+WITH w AS (
+  SELECT *, lag(log_time) OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS prev_time
+  FROM quote_log)
+SELECT topic, partition_id, count(*) AS records, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       max(log_offset) - min(log_offset) + 1 - count(DISTINCT log_offset) AS missing_offsets,
+       count(*) FILTER (WHERE payload IS NULL) AS tombstones, min(log_time) AS first_time,
+       max(log_time) AS last_time, count(*) FILTER (WHERE log_time < prev_time) AS time_steps_back
+FROM w GROUP BY topic, partition_id
+"""

@@ -314,6 +314,11 @@ def resume_from_committed(spark, folder, group: str = "keyed-writer"):
     return offsets.resume_from_committed(committed_offsets(spark, folder), topic_records(spark, folder), group)
 
 
+def partition_health(spark, folder):
+    """Per topic partition: records, offset range and gaps, tombstones, time span and clock steps back."""
+    return offsets.partition_health(topic_records(spark, folder))
+
+
 def connection_summary(spark, folder):
     """Per feed connection: span, frames, copies, malformed frames and heartbeats."""
     return feed_ops.connection_summary(read_table(spark, folder, "feed_frames"))
