@@ -65,7 +65,7 @@ def cell_change_log(puts: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
 
 def lookup_cells(latest: DataFrame, requests: DataFrame) -> DataFrame:
     """Latest cells of the rows that requests name, keys matched byte for byte."""
-    keys = requests.select("row_key").where(F.col("row_key").isNotNull())
+    keys = requests.select("row_key").where(F.col("row_key").isNotNull()).distinct()
     return latest.join(keys, "row_key", "left_semi").select("row_key", "family", "qualifier", "value")
 
 

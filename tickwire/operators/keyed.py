@@ -87,8 +87,12 @@ def upsert_change_summary(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def lookup_rows(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Stored rows whose key was requested, byte for byte; each row once."""
-    keys = requests.select("row_key").where(F.col("row_key").isNotNull())
+    """Stored rows whose key was requested, byte for byte; each row once.
+
+    Requested keys are de-duplicated first (a partial aggregation), so a key
+    asked for very often is one row on the lookup side of the join.
+    """
+    keys = requests.select("row_key").where(F.col("row_key").isNotNull()).distinct()
     return stored.join(keys, "row_key", "left_semi")
 
 
