@@ -46,3 +46,19 @@ def spread_for_python(df: DataFrame) -> DataFrame:
         keys = [c for c in ("topic", "partition_id", "log_offset", "frame_id") if c in df.columns] or df.columns
         return df.repartition(cores, *keys)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one result feeds two branches of a plan (a windowed pass and a
+    per-chunk summary): without it each branch would recompute the input,
+    including the Python JSON parse. Streaming DataFrames are returned as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/tickwire/rdd-checkpoints")
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwire.config import materialize
 from tickwire.functions.columns import exchange_instant, floor_time, integer_sort_key, log_position
 from tickwire.operators.messages import POSITION, accepted
 from tickwire.operators.sequence import (
@@ -103,6 +104,7 @@ def late_messages(projected: DataFrame, allowed_lateness_seconds: float = 5.0,
     """Messages whose exchange time is more than the allowed lateness behind
     the greatest exchange time earlier in their partition."""
     q = projected.withColumn("instant", exchange_instant(F.col("row_key"))).where(F.col("instant").isNotNull())
+    q = materialize(q.select(*POSITION, "row_key", "instant"))
     q = running_max(q, ["topic", "partition_id"], ["log_offset"], F.unix_micros("instant"),
                     "prior_us", offset_chunk("log_offset", chunk_rows))
     lateness = F.col("prior_us") - F.unix_micros("instant")
@@ -114,8 +116,8 @@ def sequence_regressions(inspected: DataFrame, chunk_rows: int = DEFAULT_CHUNK_R
     """Messages whose integer sequence is at most the greatest sequence seen
     earlier for the same symbol in the partition. Any size compares exactly."""
     m = accepted(inspected).where(F.col("msg.seq_int").isNotNull() & F.col("msg.symbol").isNotNull())
-    m = m.select(*POSITION, F.col("msg.symbol").alias("symbol_id"),
-                 integer_sort_key(F.col("msg.seq_int")).alias("seq"))
+    m = materialize(m.select(*POSITION, F.col("msg.symbol").alias("symbol_id"),
+                             integer_sort_key(F.col("msg.seq_int")).alias("seq")))
     m = running_max(m, ["topic", "partition_id", "symbol_id"], ["log_offset"], F.col("seq"),
                     "prior", offset_chunk("log_offset", chunk_rows))
     return (m.where(F.col("seq") <= F.col("prior"))
@@ -126,7 +128,7 @@ def sequence_regressions(inspected: DataFrame, chunk_rows: int = DEFAULT_CHUNK_R
 def heartbeat_gaps(inspected: DataFrame, max_gap_seconds: float = 60.0,
                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Consecutive heartbeats of a partition further apart in record time than ``max_gap_seconds``."""
-    hb = accepted(inspected).where(F.col("msg.type") == "heartbeat").select(*POSITION, "log_time")
+    hb = materialize(accepted(inspected).where(F.col("msg.type") == "heartbeat").select(*POSITION, "log_time"))
     hb = previous_value(hb, ["topic", "partition_id"], ["log_offset"],
                         F.struct("log_offset", "log_time"), "prev", offset_chunk("log_offset", chunk_rows))
     gap = (F.unix_micros("log_time") - F.unix_micros("prev.log_time")) / F.lit(1_000_000.0)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.config import materialize
 from tickwire.functions import jsontext
 from tickwire.functions.columns import normalize_json
 from tickwire.operators.messages import inspect_messages, subscription_match
@@ -52,7 +53,7 @@ def frames_to_topic(frames: DataFrame, topic: str, types: Sequence[str] = ("quot
     Pass ``judged`` when the frames were already parsed."""
     judged = judge_frames(frames) if judged is None else judged
     kept = publishable_frames(judged, types, pairs, heartbeat)
-    kept = kept.select("frame_id", "received_at", normalize_json(F.col("frame")).alias("value"))
+    kept = materialize(kept.select("frame_id", "received_at", normalize_json(F.col("frame")).alias("value")))
     ranked = positions(kept, [], ["frame_id"], "log_offset",
                        F.floor(F.col("frame_id") / F.lit(chunk_ids)).cast("long"))
     return ranked.select(F.lit(topic).alias("topic"), "log_offset", "value", "frame_id", "received_at")

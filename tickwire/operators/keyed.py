@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.config import materialize
 from tickwire.functions.columns import integer_sort_key, log_position
 from tickwire.functions.jsontext import QUOTE_FIELDS
 from tickwire.operators.sequence import running_max, time_chunk
@@ -121,9 +122,9 @@ def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_second
     req = requests.select("request_id", "row_key", "requested_at")
     wanted = req.where(F.col("row_key").isNotNull()).select("row_key").distinct()
     row_type = F.struct(log_position().alias("pos"), F.struct(*VALUE_COLUMNS).alias("vals"))
-    m = (projected.join(wanted, "row_key", "left_semi")
-         .select("row_key", F.col("log_time").alias("t"), F.lit(0).alias("kind"),
-                 F.lit(None).cast("long").alias("request_id"), row_type.alias("val")))
+    m = materialize(projected.join(wanted, "row_key", "left_semi")
+                    .select("row_key", F.col("log_time").alias("t"), F.lit(0).alias("kind"),
+                            F.lit(None).cast("long").alias("request_id"), row_type.alias("val")))
     r = (req.where(F.col("row_key").isNotNull())
          .select("row_key", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "request_id",
                  F.lit(None).cast(m.schema["val"].dataType).alias("val")))

@@ -37,20 +37,33 @@ def symbol_suffixes(symbol):
 def route_by_subscription(inspected: DataFrame, subs: DataFrame) -> DataFrame:
     """One row per (subscription, accepted message) that matches, labelled
     'heartbeat' or 'data'; a message matches a subscription at most once,
-    as a heartbeat when both apply."""
+    as a heartbeat when both apply.
+
+    Each message offers its match keys in one pass: ('heartbeat', '') when it
+    is a heartbeat, and (type, suffix) for every suffix of its symbol. One
+    join with the subscription rules (heartbeat rules and data rules in one
+    table) finds all matches.
+    """
     m = accepted(inspected).select(*POSITION, F.col("msg.type").alias("type"), F.col("msg.symbol").alias("symbol"))
-    hb_subs = subs.where(F.col("heartbeat") == F.lit(True)).select("subscription_id")
-    heartbeats = m.where(F.col("type") == "heartbeat").select(*POSITION, F.lit("heartbeat").alias("type"))
-    hb_rules = hb_subs.select("subscription_id", F.lit("heartbeat").alias("type"))
-    hb_matches = join_dimension(heartbeats, hb_rules, ["type"], salt_from=POSITION).select(*POSITION, "subscription_id",
-                                                           F.lit("heartbeat").alias("matched_as"))
-    offers = (m.where(F.col("symbol").isNotNull() & F.col("type").isNotNull())
-              .select(*POSITION, "type", F.explode(symbol_suffixes(F.col("symbol"))).alias("suffix")))
-    data_matches = (join_dimension(offers, subscription_rules(subs), ["type", "suffix"], salt_from=POSITION)
-                    .select(*POSITION, "subscription_id", F.lit("data").alias("matched_as")))
-    both = hb_matches.unionByName(data_matches)
-    return (both.groupBy("subscription_id", *POSITION)
-            .agg(F.max("matched_as").alias("matched_as"))
+    heartbeat_offer = F.when(F.col("type") == "heartbeat", F.array(
+        F.struct(F.lit("heartbeat").alias("kind"), F.lit("heartbeat").alias("match_type"), F.lit("").alias("suffix"))))
+    data_offers = F.when(F.col("type").isNotNull(), F.transform(
+        symbol_suffixes(F.col("symbol")),
+        lambda sfx: F.struct(F.lit("data").alias("kind"), F.col("type").alias("match_type"), sfx.alias("suffix"))))
+    empty = F.array().cast("array<struct<kind:string,match_type:string,suffix:string>>")
+    offers = F.concat(F.coalesce(heartbeat_offer, empty), F.coalesce(data_offers, empty))
+    keyed = m.select(*POSITION, F.explode(offers).alias("o")).select(
+        *POSITION, F.col("o.kind").alias("kind"), F.col("o.match_type").alias("match_type"),
+        F.col("o.suffix").alias("suffix"))
+    hb_rules = subs.where(F.col("heartbeat") == F.lit(True)).select(
+        "subscription_id", F.lit("heartbeat").alias("kind"), F.lit("heartbeat").alias("match_type"),
+        F.lit("").alias("suffix"))
+    data_rules = subscription_rules(subs).select(
+        "subscription_id", F.lit("data").alias("kind"), F.col("type").alias("match_type"), "suffix")
+    rules = hb_rules.unionByName(data_rules)
+    matches = join_dimension(keyed, rules, ["kind", "match_type", "suffix"], salt_from=POSITION)
+    return (matches.groupBy("subscription_id", *POSITION)
+            .agg(F.max("kind").alias("matched_as"))
             .select(*POSITION, "subscription_id", "matched_as"))
 
 

@@ -9,6 +9,11 @@ table that has one row per chunk. The big side is shuffled once, on
 (group, chunk); the stitch join reuses that partitioning, and only the small
 summary table moves again.
 
+Summaries are computed from the windowed rows, which are already
+partitioned by (group, chunk): the summary needs no shuffle of its own, and
+both branches read one shuffle of the input, so work upstream of it (such
+as parsing the messages) runs once.
+
 The chunk column must be non-decreasing along the order within a group; it
 may be a struct, such as (topic, log_offset div 2^18).
 """
@@ -44,7 +49,7 @@ def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     within = base.withColumn("_within", F.max("_v").over(w))
-    chunks = base.groupBy(*keys).agg(F.max("_v").alias("_cmax"))
+    chunks = within.groupBy(*keys).agg(F.max("_v").alias("_cmax"))
     before = chunks.withColumn(
         "_before", F.max("_cmax").over(
             Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
@@ -64,7 +69,7 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     within = (base.withColumn("_lag", F.lag("_v").over(w))
               .withColumn("_first", F.row_number().over(w) == 1))
     order_struct = F.struct(*[F.col(c) for c in order])
-    chunks = base.groupBy(*keys).agg(F.max_by("_v", order_struct).alias("_last"))
+    chunks = within.groupBy(*keys).agg(F.max_by("_v", order_struct).alias("_last"))
     prev = chunks.withColumn(
         "_prev_chunk", F.lag("_last").over(Window.partitionBy(*group).orderBy("_chunk"))
     ).drop("_last")
@@ -88,7 +93,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str], out: st
     base = df.withColumn("_chunk", chunk)
     within = base.withColumn(
         "_in_chunk", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = within.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_chunk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.withColumn("_before", F.coalesce(before, F.lit(0))).drop("_n")
