@@ -131,3 +131,14 @@ def test_one_json_parse_and_no_row_udf_in_keyed_plan(spark, sf01):
     plan = R.keyed_quote_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_forwarding_mode_accepts_non_objects_and_custom_keys(spark, sf01):
+    from tickwire.operators import messages as M
+    decoded = M.decode_messages(R.topic_records(spark, sf01))
+    strict = M.validate_messages(M.inspect_messages(decoded))
+    loose = M.validate_messages(M.inspect_messages(decoded), require_object=False)
+    assert loose.where("reason = 'not_object'").count() == 0
+    assert loose.where("reason IS NULL").count() == strict.where("reason IS NULL OR reason = 'not_object'").count()
+    keyed = M.derive_row_keys(M.inspect_messages(decoded, key_field="time_relay", default_key="no_relay"))
+    assert keyed.where("row_key = 'no_relay'").count() > 0

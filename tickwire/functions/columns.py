@@ -34,8 +34,8 @@ FIELD_TYPES_SCHEMA = T.ArrayType(
 )
 
 
-def _inspect_batch(values: pd.Series) -> pd.DataFrame:
-    rows = [inspect_text(v) for v in values]
+def _inspect_frame(values: pd.Series, key_field: str, default_key: str) -> pd.DataFrame:
+    rows = [inspect_text(v, key_field, default_key) for v in values]
     frame = pd.DataFrame.from_records(rows, columns=list(INSPECT_FIELDS))
     if frame.empty:
         frame = pd.DataFrame({name: pd.Series(dtype="object") for name in INSPECT_FIELDS})
@@ -44,6 +44,10 @@ def _inspect_batch(values: pd.Series) -> pd.DataFrame:
     return frame
 
 
+def _inspect_batch(values: pd.Series) -> pd.DataFrame:
+    return _inspect_frame(values, jsontext.KEY_FIELD, jsontext.DEFAULT_ROW_KEY)
+
+
 def _normalize_batch(values: pd.Series) -> pd.Series:
     return pd.Series([normalize_text(v) for v in values], dtype="object")
 
@@ -57,6 +61,17 @@ def _field_types_batch(values: pd.Series) -> pd.Series:
 
 
 inspect_json = F.pandas_udf(_inspect_batch, INSPECT_SCHEMA).asNondeterministic()
+
+
+def inspect_json_keyed(key_field: str, default_key: str):
+    """``inspect_json`` with another row-key field or default key."""
+    if (key_field, default_key) == (jsontext.KEY_FIELD, jsontext.DEFAULT_ROW_KEY):
+        return inspect_json
+
+    def batch(values: pd.Series) -> pd.DataFrame:
+        return _inspect_frame(values, key_field, default_key)
+
+    return F.pandas_udf(batch, INSPECT_SCHEMA).asNondeterministic()
 normalize_json = F.pandas_udf(_normalize_batch, T.StringType()).asNondeterministic()
 json_field_types = F.pandas_udf(_field_types_batch, FIELD_TYPES_SCHEMA).asNondeterministic()
 

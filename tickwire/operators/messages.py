@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwire.config import spread_for_python
 from tickwire.functions import jsontext
 from tickwire.functions.columns import (
-    decode_utf8, document_id, inspect_json, json_field_types, normalize_json,
+    decode_utf8, document_id, inspect_json_keyed, json_field_types, normalize_json,
 )
 
 POSITION = ["topic", "partition_id", "log_offset"]
@@ -23,10 +23,6 @@ QUOTE_FIELDS = list(jsontext.QUOTE_FIELDS)
 REASONS = (jsontext.MALFORMED, jsontext.NOT_OBJECT, jsontext.BAD_KEY, jsontext.BAD_FIELD)
 
 
-class RejectedMessageError(RuntimeError):
-    """Raised when a job asked to fail meets a rejected message."""
-
-
 def decode_messages(records: DataFrame, keep: Sequence[str] = ("log_time",)) -> DataFrame:
     """Payload bytes to text; the key is ignored and tombstones are dropped.
 
@@ -38,26 +34,33 @@ def decode_messages(records: DataFrame, keep: Sequence[str] = ("log_time",)) ->
             .select(*POSITION, *extra, decode_utf8("payload").alias("value")))
 
 
-def inspect_messages(decoded: DataFrame, text_col: str = "value") -> DataFrame:
+def inspect_messages(decoded: DataFrame, text_col: str = "value", key_field: str = jsontext.KEY_FIELD,
+                     default_key: str = jsontext.DEFAULT_ROW_KEY) -> DataFrame:
     """Parse each message once and add the struct column ``msg``.
 
     ``msg`` holds ``reason`` (NULL when accepted), ``row_key`` and the text
     forms of the seven quote fields, plus typed extras used by analytics:
     ``symbol`` (symbol_id when it is a string), ``ask_num``/``bid_num``
     (prices when they are JSON numbers) and ``seq_int`` (sequence when it is
-    a JSON integer, as decimal text).
+    a JSON integer, as decimal text). The row key is the text of
+    ``key_field``, or ``default_key`` when the field is absent.
     """
-    return spread_for_python(decoded).withColumn("msg", inspect_json(F.col(text_col)))
+    udf = inspect_json_keyed(key_field, default_key)
+    return spread_for_python(decoded).withColumn("msg", udf(F.col(text_col)))
 
 
-def validate_messages(inspected: DataFrame, on_error: str = "keep") -> DataFrame:
+def validate_messages(inspected: DataFrame, on_error: str = "keep", require_object: bool = True) -> DataFrame:
     """Label every message accepted (reason NULL) or with its reject reason.
 
     ``on_error``: ``keep`` returns all rows; ``skip`` drops rejects; ``fail``
-    keeps all rows but raises ``RejectedMessageError`` inside the job as soon
-    as a reject is evaluated, stopping the run.
+    keeps all rows but stops the run with an error as soon as a reject is
+    evaluated. With ``require_object=False``, valid JSON that is not an
+    object is accepted too (as a forwarding producer does).
     """
-    out = inspected.withColumn("reason", F.col("msg.reason"))
+    reason = F.col("msg.reason")
+    if not require_object:
+        reason = F.when(reason != F.lit(jsontext.NOT_OBJECT), reason)
+    out = inspected.withColumn("reason", reason)
     if on_error == "skip":
         return out.where(F.col("reason").isNull())
     if on_error == "fail":
