@@ -9,6 +9,7 @@ import tempfile
 import model
 import pytest
 from conftest import bag
+from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from tickwire.plans import flows as FL
@@ -181,3 +182,27 @@ def test_compaction_keeps_rows(spark, sf001):
     assert bag(compacted.read().collect()) == bag(table.read().collect())
     cells = P.run_cell_table(spark, read_topic(spark, sf001, topics=None, streaming=True), f"{run}/cells", f"{run}/cp2")
     assert bag(cells.compact(f"{run}/cells2").read().collect()) == bag(cells.read().collect())
+
+
+def test_feed_publish_across_batches_keeps_no_state_and_drops_late_copies(spark, sf001):
+    from tickwire.operators.feed import frames_to_topic
+    from tickwire.schemas import FEED_FRAME
+    from tickwire.sinks.topic import read_published
+    from tickwire.sources import read_feed_frames
+
+    run = tempfile.mkdtemp(prefix="tickwire-feed-")
+    frames = read_feed_frames(spark, sf001, dedupe=False)
+    cut = frames.agg(F.percentile_approx("frame_id", 0.6)).first()[0]
+    frames.where(F.col("frame_id") <= cut).write.parquet(f"{run}/landing", mode="append")
+
+    def stream():
+        return stream_dir(spark, f"{run}/landing", FEED_FRAME)
+
+    P.run_feed_to_topic(spark, stream(), f"{run}/topic", f"{run}/rej", f"{run}/cp", "t")
+    # the second landing repeats some frames of the first, as a copied landing file would
+    later = frames.where(F.col("frame_id") > cut).unionByName(frames.where(F.col("frame_id") <= cut).limit(20))
+    later.write.parquet(f"{run}/landing", mode="append")
+    P.run_feed_to_topic(spark, stream(), f"{run}/topic", f"{run}/rej", f"{run}/cp", "t")
+    got = read_published(spark, f"{run}/topic").select("log_offset", F.col("payload").cast("string")).collect()
+    once = frames_to_topic(read_feed_frames(spark, sf001), "t").select("log_offset", "value").collect()
+    assert bag(got) == bag(once)

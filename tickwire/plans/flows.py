@@ -159,7 +159,7 @@ def feed_to_topic(spark, folder, topic: str = "market_quotes_alt"):
 
     The default target is the topic that carries compact, sorted-key JSON."""
     run = new_run_dir(spark, "feed_to_topic")
-    frames = read_feed_frames(spark, folder, streaming=True)
+    frames = read_feed_frames(spark, folder, streaming=True, dedupe=False)
     P.run_feed_to_topic(spark, frames, f"{run}/topic", f"{run}/rejected_frames", f"{run}/_checkpoints/publish", topic)
     published = read_published(spark, f"{run}/topic")
     return published.select("topic", "log_offset", F.col("payload").cast("string").alias("value"))
@@ -168,7 +168,7 @@ def feed_to_topic(spark, folder, topic: str = "market_quotes_alt"):
 def feed_to_keyed_table(spark, folder, topic: str = "market_quotes_alt"):
     """End to end: frames published to a topic, then consumed into the keyed table."""
     run = new_run_dir(spark, "feed_to_keyed_table")
-    frames = read_feed_frames(spark, folder, streaming=True)
+    frames = read_feed_frames(spark, folder, streaming=True, dedupe=False)
     P.run_feed_to_topic(spark, frames, f"{run}/topic", f"{run}/rejected_frames", f"{run}/_checkpoints/publish", topic)
     records = (spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
                .parquet(f"{run}/topic"))

@@ -242,23 +242,31 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
                       types: Sequence[str] = ("quote",), pairs: Sequence[str] = ("BTC/USD",),
                       heartbeat: bool = True) -> None:
     """Landed frames -> topic: drop copies and non-objects (kept aside with
-    a count), keep the subscription's messages, normalise and publish.
+    their reason), keep the subscription's messages, normalise and publish.
 
-    Offsets continue from what earlier batches of this stream published, in
-    frame order; a replayed batch recomputes the same offsets.
+    Frames land in frame order, so the stream keeps no de-duplication state:
+    each batch drops copies within itself and frames at or below the
+    high-water mark of frame ids that earlier batches recorded. Offsets
+    continue from the offset ledger; a replayed batch reads the same ledger
+    entries and writes the same records.
     """
     ensure_table(spark, topic_path, _published_schema(spark), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
-    ledger = OffsetLedger(spark, f"{topic_path}/_offsets", w)
+    offsets = OffsetLedger(spark, f"{topic_path}/_offsets", w)
+    seen = OffsetLedger(spark, f"{topic_path}/_frames_seen", w)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_frames(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        mark = join_dimension(batch.withColumn("partition_id", F.lit(0)), seen.before(batch_id),
+                              ["partition_id"], "left", salt_from=["frame_id"])
+        fresh = (mark.where(F.col("next_offset").isNull() | (F.col("frame_id") >= F.col("next_offset")))
+                 .select(*batch.columns).dropDuplicates(["frame_id"]))
+        judged = judge_frames(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(frames_rejected(judged), rejects_path, w, batch_id)
-            out = (frames_to_topic(batch, topic, types, pairs, heartbeat, judged=judged)
+            out = (frames_to_topic(fresh, topic, types, pairs, heartbeat, judged=judged)
                    .withColumn("partition_id", F.lit(0)))
-            start = ledger.before(batch_id)
-            shifted = join_dimension(out, start, ["partition_id"], "left", salt_from=["log_offset"])
+            shifted = join_dimension(out, offsets.before(batch_id), ["partition_id"], "left",
+                                     salt_from=["log_offset"])
             records = shifted.select(
                 "topic", "partition_id",
                 (F.col("log_offset") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"),
@@ -266,7 +274,9 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
                 F.encode(F.col("value"), "UTF-8").alias("payload")).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 publish_batch(records, topic_path, w, batch_id)
-                ledger.record(batch_id, records)
+                offsets.record(batch_id, records)
+                seen.record(batch_id, judged.select(F.lit(0).alias("partition_id"),
+                                                    F.col("frame_id").alias("log_offset")))
             finally:
                 records.unpersist()
         finally:
