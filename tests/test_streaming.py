@@ -206,3 +206,29 @@ def test_feed_publish_across_batches_keeps_no_state_and_drops_late_copies(spark,
     got = read_published(spark, f"{run}/topic").select("log_offset", F.col("payload").cast("string")).collect()
     once = frames_to_topic(read_feed_frames(spark, sf001), "t").select("log_offset", "value").collect()
     assert bag(got) == bag(once)
+
+
+def test_keyed_stream_over_files_landing_out_of_order(spark, sf001):
+    """Four files land newest-first and are read one per batch; the table
+    still keeps, per key, the message with the greatest log position."""
+    run = tempfile.mkdtemp(prefix="tickwire-order-")
+    records = read_topic(spark, sf001, topics=None)
+    top = records.agg(F.max("log_offset")).first()[0] + 1
+    bounds = [top * i // 4 for i in range(5)]
+    for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
+        records.where((F.col("log_offset") >= lo) & (F.col("log_offset") < hi)).coalesce(1) \
+            .write.parquet(f"{run}/landing", mode="append")
+    stream = stream_dir(spark, f"{run}/landing", TOPIC_RECORD, max_files_per_trigger=1)
+    batches = []
+    table = KeyedTable(spark, f"{run}/keyed")
+    table.ensure()
+    w = writer_id(f"{run}/cp")
+    sink = P.judged(P.keyed_sink(table, w))
+
+    def counting(df, batch_id):
+        batches.append(batch_id)
+        sink(df, batch_id)
+
+    run_pipeline(stream, counting, f"{run}/cp")
+    assert len(batches) == 4
+    assert bag(table.read().collect()) == bag(model.keyed_rows(sf001).values())
