@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tickwire.functions import jsontext
 from tickwire.functions.jsontext import INSPECT_FIELDS, field_types as field_types_of
+from tickwire.functions.jsontext import JUDGE_FIELDS, judge as judge_text
 from tickwire.functions.jsontext import inspect as inspect_text, normalize as normalize_text
 
 # The batch functions below run in executor Python workers; ship them by value.
@@ -29,6 +30,12 @@ INSPECT_SCHEMA = T.StructType(
        T.StructField("seq_int", T.StringType())]
 )
 
+JUDGE_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("reason", "row_key", "type", "symbol")]
+    + [T.StructField("ask_num", T.DoubleType()), T.StructField("bid_num", T.DoubleType()),
+       T.StructField("seq_int", T.StringType())]
+)
+
 FIELD_TYPES_SCHEMA = T.ArrayType(
     T.StructType([T.StructField("field", T.StringType()), T.StructField("json_type", T.StringType())])
 )
@@ -48,6 +55,16 @@ def _inspect_batch(values: pd.Series) -> pd.DataFrame:
     return _inspect_frame(values, jsontext.KEY_FIELD, jsontext.DEFAULT_ROW_KEY)
 
 
+def _judge_frame(values: pd.Series, key_field: str, default_key: str) -> pd.DataFrame:
+    rows = [judge_text(v, key_field, default_key) for v in values]
+    frame = pd.DataFrame.from_records(rows, columns=list(JUDGE_FIELDS))
+    if frame.empty:
+        frame = pd.DataFrame({name: pd.Series(dtype="object") for name in JUDGE_FIELDS})
+    for name in ("ask_num", "bid_num"):
+        frame[name] = frame[name].astype("float64")
+    return frame
+
+
 def _normalize_batch(values: pd.Series) -> pd.Series:
     return pd.Series([normalize_text(v) for v in values], dtype="object")
 
@@ -63,8 +80,17 @@ def _field_types_batch(values: pd.Series) -> pd.Series:
 inspect_json = F.pandas_udf(_inspect_batch, INSPECT_SCHEMA).asNondeterministic()
 
 
-def inspect_json_keyed(key_field: str, default_key: str):
-    """``inspect_json`` with another row-key field or default key."""
+def inspect_json_keyed(key_field: str, default_key: str, light: bool = False):
+    """The message parse as a UDF, for a row-key field and default key.
+
+    ``light`` returns only the verdict and typed fields (``JUDGE_SCHEMA``),
+    skipping the text forms of the quote fields.
+    """
+    if light:
+        def light_batch(values: pd.Series) -> pd.DataFrame:
+            return _judge_frame(values, key_field, default_key)
+
+        return F.pandas_udf(light_batch, JUDGE_SCHEMA).asNondeterministic()
     if (key_field, default_key) == (jsontext.KEY_FIELD, jsontext.DEFAULT_ROW_KEY):
         return inspect_json
 

@@ -35,7 +35,7 @@ def decode_messages(records: DataFrame, keep: Sequence[str] = ("log_time",)) ->
 
 
 def inspect_messages(decoded: DataFrame, text_col: str = "value", key_field: str = jsontext.KEY_FIELD,
-                     default_key: str = jsontext.DEFAULT_ROW_KEY) -> DataFrame:
+                     default_key: str = jsontext.DEFAULT_ROW_KEY, light: bool = False) -> DataFrame:
     """Parse each message once and add the struct column ``msg``.
 
     ``msg`` holds ``reason`` (NULL when accepted), ``row_key`` and the text
@@ -44,8 +44,13 @@ def inspect_messages(decoded: DataFrame, text_col: str = "value", key_field: str
     (prices when they are JSON numbers) and ``seq_int`` (sequence when it is
     a JSON integer, as decimal text). The row key is the text of
     ``key_field``, or ``default_key`` when the field is absent.
+
+    With ``light``, ``msg`` carries only ``reason``, ``row_key``, ``type``
+    and ``symbol`` (string values, else NULL) and the typed extras: enough
+    for every job that does not store the quote fields' text, at about half
+    the Python work.
     """
-    udf = inspect_json_keyed(key_field, default_key)
+    udf = inspect_json_keyed(key_field, default_key, light)
     return spread_for_python(decoded).withColumn("msg", udf(F.col(text_col)))
 
 
@@ -151,7 +156,7 @@ def reject_counts(records: DataFrame) -> DataFrame:
     """Messages per topic, partition and validation outcome, null payloads included."""
     decoded = records.select(*POSITION, F.col("payload").isNull().alias("is_null"),
                              decode_utf8("payload").alias("value"))
-    inspected = inspect_messages(decoded)
+    inspected = inspect_messages(decoded, light=True)
     outcome = (F.when(F.col("is_null"), F.lit("null_payload"))
                .otherwise(F.coalesce(F.col("msg.reason"), F.lit("accepted"))))
     return (inspected.select("topic", "partition_id", outcome.alias("outcome"))

@@ -205,7 +205,7 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01):
     cp = f"{run}/_checkpoints/counts"
 
     def aggregate(batch: DataFrame) -> DataFrame:
-        return analytics.symbol_counts(msgs.inspect_messages(msgs.decode_messages(batch)))
+        return analytics.symbol_counts(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
 
     run_pipeline(topic_stream(spark, folder), partial_counts_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
     schema = T.StructType([T.StructField("symbol_id", T.StringType()), T.StructField("messages", T.LongType())])

@@ -33,6 +33,11 @@ def inspected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msgs.inspect_messages(msgs.decode_messages(topic_records(spark, folder)))
 
 
+def judged_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``inspected_messages`` without the text forms of the quote fields."""
+    return msgs.inspect_messages(msgs.decode_messages(topic_records(spark, folder)), light=True)
+
+
 def projected_quotes(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """Accepted messages as row key plus the seven quote fields as text."""
     return msgs.project_quotes(inspected_messages(spark, folder), keep=keep)
@@ -82,13 +87,13 @@ def decode_messages(spark, folder):
 
 def validate_messages(spark, folder, on_error: str = "keep"):
     """Every message with its decoded text and reject reason (NULL when accepted)."""
-    v = msgs.validate_messages(inspected_messages(spark, folder), on_error=on_error)
+    v = msgs.validate_messages(judged_messages(spark, folder), on_error=on_error)
     return v.select(*msgs.POSITION, "value", "reason")
 
 
 def quarantine_rejects_batch(spark, folder):
     """Rejected messages with their reason (batch form of the quarantine)."""
-    v = msgs.rejected(inspected_messages(spark, folder))
+    v = msgs.rejected(judged_messages(spark, folder))
     return v.select(*msgs.POSITION, "value", F.col("msg.reason").alias("reason"))
 
 
@@ -99,7 +104,7 @@ def normalize_messages(spark, folder):
 
 def derive_row_keys(spark, folder):
     """Row key of each accepted message."""
-    return msgs.derive_row_keys(inspected_messages(spark, folder))
+    return msgs.derive_row_keys(judged_messages(spark, folder))
 
 
 def project_quotes(spark, folder):
@@ -233,27 +238,27 @@ def merge_log_into_cells_batch(spark, folder, table_name: str = "quote_cells"):
 
 def top_symbols(spark, folder, n: int = 10):
     """The symbols with the most accepted quote messages, ranked."""
-    return analytics.top_symbols(inspected_messages(spark, folder), n)
+    return analytics.top_symbols(judged_messages(spark, folder), n)
 
 
 def latest_quote_per_symbol(spark, folder):
     """Last numeric quote of each symbol with mid price and spread."""
-    return analytics.latest_quote_per_symbol(inspected_messages(spark, folder))
+    return analytics.latest_quote_per_symbol(judged_messages(spark, folder))
 
 
 def quote_minute_bars(spark, folder):
     """One-minute OHLC bars of the mid price per symbol, by exchange time."""
-    return analytics.quote_minute_bars(inspected_messages(spark, folder))
+    return analytics.quote_minute_bars(judged_messages(spark, folder))
 
 
 def spread_by_hour(spark, folder):
     """Quoted spread statistics per symbol and hour of record time."""
-    return analytics.spread_by_hour(inspected_messages(spark, folder))
+    return analytics.spread_by_hour(judged_messages(spark, folder))
 
 
 def crossed_quotes(spark, folder):
     """Quotes whose bid is not below the ask."""
-    return analytics.crossed_quotes(inspected_messages(spark, folder))
+    return analytics.crossed_quotes(judged_messages(spark, folder))
 
 
 def key_collisions(spark, folder):
@@ -263,22 +268,23 @@ def key_collisions(spark, folder):
 
 def late_messages(spark, folder, allowed_lateness_seconds: float = 5.0):
     """Messages whose exchange time is well behind what their partition already delivered."""
-    return analytics.late_messages(projected_quotes(spark, folder), allowed_lateness_seconds)
+    keys = msgs.derive_row_keys(judged_messages(spark, folder))
+    return analytics.late_messages(keys, allowed_lateness_seconds)
 
 
 def sequence_regressions(spark, folder):
     """Messages whose sequence goes backwards in arrival order, per symbol and partition."""
-    return analytics.sequence_regressions(inspected_messages(spark, folder))
+    return analytics.sequence_regressions(judged_messages(spark, folder))
 
 
 def heartbeat_gaps(spark, folder, max_gap_seconds: float = 60.0):
     """Stretches where a partition went too long without a heartbeat."""
-    return analytics.heartbeat_gaps(inspected_messages(spark, folder), max_gap_seconds)
+    return analytics.heartbeat_gaps(judged_messages(spark, folder), max_gap_seconds)
 
 
 def approx_distinct_row_keys(spark, folder):
     """Estimated number of distinct keyed rows per topic (HyperLogLog++)."""
-    return analytics.approx_distinct_row_keys(projected_quotes(spark, folder))
+    return analytics.approx_distinct_row_keys(msgs.derive_row_keys(judged_messages(spark, folder)))
 
 
 def approx_payload_size_quantiles(spark, folder):
@@ -290,7 +296,7 @@ def approx_payload_size_quantiles(spark, folder):
 
 def route_by_subscription(spark, folder):
     """Every (subscription, accepted message) pair that matches, as heartbeat or data."""
-    return routing.route_by_subscription(inspected_messages(spark, folder), subscriptions(spark, folder))
+    return routing.route_by_subscription(judged_messages(spark, folder), subscriptions(spark, folder))
 
 
 def subscription_coverage(spark, folder):
