@@ -30,22 +30,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before Python work when the scan yields fewer
-    partitions than there are cores (one small file). Large inputs already have
-    many more partitions than cores and are left untouched.
+    """Spread rows over all cores before Python work unless the input is
+    already read from at least as many files as there are cores.
 
-    Rows are hash-partitioned on their record position (or on all columns
-    when there is none), which is deterministic on retry without the local
-    sort a round-robin repartition needs.
+    A table of many files is scanned in parallel and is left untouched; a
+    single file, or a source without files (a Kafka micro-batch from a topic
+    with one partition), would otherwise feed the Python parse from a few
+    tasks. Rows are hash-partitioned on their record position (or on all
+    columns when there is none), which is deterministic on retry without the
+    local sort a round-robin repartition needs. Only the file listing is
+    consulted; nothing is executed.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming:
+    if df.isStreaming or len(df.inputFiles()) >= cores:
         return df
-    if df.rdd.getNumPartitions() < cores:
-        keys = [c for c in ("topic", "partition_id", "log_offset", "frame_id") if c in df.columns] or df.columns
-        return df.repartition(cores, *keys)
-    return df
+    keys = [c for c in ("topic", "partition_id", "log_offset", "frame_id") if c in df.columns] or df.columns
+    return df.repartition(cores, *keys)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def connection_summary(frames_raw: DataFrame) -> DataFrame:
     rows = frames_raw.groupBy("connection_id").agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"),
         F.count(F.lit(1)).alias("n_rows"))
-    frames = inspect_messages(frames_raw.dropDuplicates(["frame_id"]), text_col="frame", light=True)
+    frames = inspect_messages(frames_raw, text_col="frame", light=True).dropDuplicates(["frame_id"])
     per_frame = frames.groupBy("connection_id").agg(
         F.count(F.lit(1)).alias("frames"),
         F.count(F.when(F.col("msg.reason") == jsontext.MALFORMED, 1)).alias("malformed"),
