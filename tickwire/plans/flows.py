@@ -11,16 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwire.config import new_run_dir
 from tickwire.operators import analytics, messages as msgs
-from tickwire.operators.joins import join_dimension
 from tickwire.operators.keyed import quotes_keyed_rows
-from tickwire.operators.sequence import positions
 from tickwire.plans import pipelines as P
 from tickwire.plans import reports as R
 from tickwire.schemas import KEYED_ROW, TOPIC_RECORD
@@ -28,7 +25,7 @@ from tickwire.sinks.cells import CellTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import read_text_log
-from tickwire.sinks.topic import OffsetLedger, read_published
+from tickwire.sinks.topic import read_published
 from tickwire.sources import read_feed_frames, read_topic, table_path
 from tickwire.streaming.runner import run_pipeline
 
@@ -213,34 +210,10 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01):
     return analytics.frequent_symbols(counts, min_share)
 
 
-def mirror_topic(spark, folder, target: str = "market-quotes-mirror", chunk_rows: int = 1 << 18):
+def mirror_topic(spark, folder, target: str = "market-quotes-mirror"):
     """Publish decoded messages to another topic, keeping per-partition order
     and no key; offsets continue from what earlier batches published."""
     run = new_run_dir(spark, "mirror_topic")
-    path = f"{run}/topic"
-    cp = f"{run}/_checkpoints/mirror"
-    w = writer_id(cp)
-    ensure_table(spark, path, T.StructType(list(TOPIC_RECORD.fields) + [
-        T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]), partition_by=("writer", "batch"))
-
-    ledger = OffsetLedger(spark, f"{path}/_offsets", w)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        dec = msgs.decode_messages(batch, keep=("log_time",))
-        chunk = F.struct(F.col("topic"), F.floor(F.col("log_offset") / F.lit(chunk_rows)).cast("long"))
-        ranked = positions(dec, ["partition_id"], ["topic", "log_offset"], "_rank", chunk)
-        ranked = join_dimension(ranked, ledger.before(batch_id), ["partition_id"], "left", salt_from=["topic", "log_offset"])
-        out = ranked.select(
-            F.lit(target).alias("topic"), "partition_id",
-            (F.col("_rank") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"), "log_time",
-            F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("value"), "UTF-8").alias("payload"))
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(out, path, w, batch_id)
-            ledger.record(batch_id, out)
-        finally:
-            out.unpersist()
-
-    run_pipeline(topic_stream(spark, folder), sink, cp)
-    return read_published(spark, path).select(
+    P.run_mirror(spark, topic_stream(spark, folder), f"{run}/topic", f"{run}/_checkpoints/mirror", target)
+    return read_published(spark, f"{run}/topic").select(
         "topic", "partition_id", "log_offset", "msg_key", F.col("payload").cast("string").alias("value"))

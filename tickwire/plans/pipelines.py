@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tickwire.operators import messages as msgs
 from tickwire.operators.feed import frames_rejected, frames_to_topic, judge_frames
 from tickwire.operators.joins import join_dimension
+from tickwire.operators.sequence import positions
 from tickwire.schemas import TOPIC_RECORD
 from tickwire.sinks.cells import CellTable
 from tickwire.sinks.console import print_batch
@@ -285,5 +286,35 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     run_pipeline(frames, sink, checkpoint, trigger)
 
 
+def run_mirror(spark: SparkSession, records: DataFrame, topic_path: str, checkpoint: str, target: str,
+               trigger: dict | None = None, chunk_rows: int = 1 << 18) -> None:
+    """Topic -> another topic: decoded text as the value, no key, the same
+    partition, and offsets that keep the source order within each partition
+    (topics by name, then offset). Offsets continue from the ledger, so a
+    replayed batch republishes nothing new."""
+    ensure_table(spark, topic_path, _published_schema(spark), partition_by=("writer", "batch"))
+    w = writer_id(checkpoint)
+    ledger = OffsetLedger(spark, f"{topic_path}/_offsets", w)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        dec = msgs.decode_messages(batch, keep=("log_time",))
+        chunk = F.struct(F.col("topic"), F.floor(F.col("log_offset") / F.lit(chunk_rows)).cast("long"))
+        ranked = positions(dec, ["partition_id"], ["topic", "log_offset"], "_rank", chunk)
+        ranked = join_dimension(ranked, ledger.before(batch_id), ["partition_id"], "left",
+                                salt_from=["topic", "log_offset"])
+        out = ranked.select(
+            F.lit(target).alias("topic"), "partition_id",
+            (F.col("_rank") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"), "log_time",
+            F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("value"), "UTF-8").alias("payload"))
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish_batch(out, topic_path, w, batch_id)
+            ledger.record(batch_id, out)
+        finally:
+            out.unpersist()
+
+    run_pipeline(records, sink, checkpoint, trigger)
+
+
 def _published_schema(spark: SparkSession) -> T.StructType:
     return T.StructType(list(TOPIC_RECORD.fields) + list(BATCH_COLUMNS.fields))
