@@ -142,3 +142,17 @@ def test_forwarding_mode_accepts_non_objects_and_custom_keys(spark, sf01):
     assert loose.where("reason IS NULL").count() == strict.where("reason IS NULL OR reason = 'not_object'").count()
     keyed = M.derive_row_keys(M.inspect_messages(decoded, key_field="time_relay", default_key="no_relay"))
     assert keyed.where("row_key = 'no_relay'").count() > 0
+
+
+def test_many_file_input_is_not_reshuffled_before_the_parse(spark, sf01):
+    """With at least as many input files as cores, the flagship plan has one
+    exchange: the shuffle on row_key after partial aggregation."""
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="tickwire-files-")
+    cores = spark.sparkContext.defaultParallelism
+    R.topic_records(spark, sf01).repartition(cores * 2).write.parquet(f"{folder}/quote_log.parquet")
+    plan = R.keyed_quote_rows(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(row_key" in plan
+    small = R.keyed_quote_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert small.count("Exchange hashpartitioning") == 2
