@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.columns import log_position
@@ -39,9 +39,10 @@ def from_cells(cells: DataFrame, family: str = "cf1", columns: Sequence[str] = Q
     return c.groupBy("row_key").agg(*aggs)
 
 
-def latest_cells(puts: DataFrame) -> DataFrame:
-    """Per-cell last write wins over a put log: latest put_time, then put_id, then cell_id."""
-    order = F.struct("put_time", "put_id", "cell_id")
+def latest_cells(puts: DataFrame, order: Column | None = None) -> DataFrame:
+    """Per-cell last write wins over a put log: by default latest put_time,
+    then put_id, then cell_id; pass ``order`` for another ordering."""
+    order = F.struct("put_time", "put_id", "cell_id") if order is None else order
     return (puts.groupBy(*CELL_KEY)
             .agg(F.max_by(F.struct("cell_value", "put_time"), order).alias("w"))
             .select(*CELL_KEY, F.col("w.cell_value").alias("value"), F.col("w.put_time").alias("put_time")))
