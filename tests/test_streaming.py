@@ -232,3 +232,15 @@ def test_keyed_stream_over_files_landing_out_of_order(spark, sf001):
     run_pipeline(stream, counting, f"{run}/cp")
     assert len(batches) == 4
     assert bag(table.read().collect()) == bag(model.keyed_rows(sf001).values())
+
+
+def test_offset_ledger_after_empty_batches(spark):
+    from tickwire.sinks.topic import OffsetLedger
+    run = tempfile.mkdtemp(prefix="tickwire-ledger-")
+    ledger = OffsetLedger(spark, f"{run}/ledger", "w")
+    none = spark.createDataFrame([], "partition_id int, log_offset long")
+    ledger.record(0, none)
+    assert ledger.before(1).count() == 0
+    ledger.record(1, spark.createDataFrame([(0, 0), (0, 1), (2, 5)], "partition_id int, log_offset long"))
+    ledger.record(2, none)
+    assert bag(ledger.before(3).collect()) == [(0, 2), (2, 6)]
