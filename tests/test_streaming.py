@@ -244,3 +244,14 @@ def test_offset_ledger_after_empty_batches(spark):
     ledger.record(1, spark.createDataFrame([(0, 0), (0, 1), (2, 5)], "partition_id int, log_offset long"))
     ledger.record(2, none)
     assert bag(ledger.before(3).collect()) == [(0, 2), (2, 6)]
+
+
+def test_keyed_pipeline_error_modes(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tickwire-modes-")
+    stream = read_topic(spark, sf001, topics=None, streaming=True)
+    with pytest.raises(StreamingQueryException, match="rejected"):
+        P.run_keyed_table(spark, stream, f"{run}/a", None, f"{run}/cpa", on_error="fail")
+    assert KeyedTable(spark, f"{run}/a").read().count() == 0
+    skipped = P.run_keyed_table(spark, read_topic(spark, sf001, topics=None, streaming=True),
+                                f"{run}/b", None, f"{run}/cpb", on_error="skip")
+    assert bag(skipped.read().collect()) == bag(model.keyed_rows(sf001).values())

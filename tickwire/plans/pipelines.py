@@ -52,6 +52,21 @@ def quarantine_sink(spark: SparkSession, path: str, writer: str) -> BatchSink:
     return sink
 
 
+class RejectedMessageError(RuntimeError):
+    """Raised by a pipeline asked to fail when a batch holds a rejected message."""
+
+
+def fail_on_reject() -> BatchSink:
+    """Stop the stream on the first batch that holds a rejected message
+    (before anything of that batch is written)."""
+    def sink(inspected: DataFrame, batch_id: int) -> None:
+        bad = msgs.rejected(inspected).select(*msgs.POSITION, F.col("msg.reason").alias("reason")).first()
+        if bad is not None:
+            raise RejectedMessageError(
+                f"batch {batch_id}: message {bad.topic}:{bad.partition_id}:{bad.log_offset} rejected ({bad.reason})")
+    return sink
+
+
 def keyed_sink(table: KeyedTable, writer: str) -> BatchSink:
     def sink(inspected: DataFrame, batch_id: int) -> None:
         table.upsert_batch(msgs.project_quotes(inspected), writer, batch_id)
@@ -96,19 +111,29 @@ def both(*sinks: BatchSink) -> BatchSink:
     return run
 
 
-def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str,
+def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str | None,
                     checkpoint: str, trigger: dict | None = None, table_name: str | None = None,
-                    wait: bool = True) -> KeyedTable:
-    """Topic -> keyed quote table, rejected messages to quarantine.
+                    wait: bool = True, on_error: str = "quarantine") -> KeyedTable:
+    """Topic -> keyed quote table.
 
-    With ``wait=False`` the stream keeps running in the background (use a
+    ``on_error``: ``quarantine`` writes rejected messages with their reason
+    to ``quarantine_path``; ``skip`` drops them; ``fail`` stops the stream at
+    the first batch holding one, before that batch writes anything. With
+    ``wait=False`` the stream keeps running in the background (use a
     processing-time trigger); ``KeyedTable.read`` shows the table at any time.
     """
     table = KeyedTable(spark, table_path)
     table.ensure(table_name)
     w = writer_id(checkpoint)
-    run_pipeline(records, judged(both(quarantine_sink(spark, quarantine_path, w), keyed_sink(table, w))),
-                 checkpoint, trigger, wait=wait)
+    if on_error == "quarantine":
+        sink = both(quarantine_sink(spark, quarantine_path, w), keyed_sink(table, w))
+    elif on_error == "skip":
+        sink = keyed_sink(table, w)
+    elif on_error == "fail":
+        sink = both(fail_on_reject(), keyed_sink(table, w))
+    else:
+        raise ValueError(f"on_error must be quarantine, skip or fail, not {on_error!r}")
+    run_pipeline(records, judged(sink), checkpoint, trigger, wait=wait)
     return table
 
 
