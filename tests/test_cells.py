@@ -1,4 +1,4 @@
-"""Wide-column cells against reference SQL and hand-written puts."""
+"""Wide-column cells against equivalent SQL and hand-written puts."""
 
 import datetime as dt
 
@@ -56,7 +56,7 @@ def norm_rows(rows):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_equivalent_sql(spark, folder, job, sql):
     spark_rows = [tuple(r) for r in job(spark, folder).collect()]
     assert norm_rows(spark_rows) == norm_rows(duck(folder, sql))
 

@@ -178,7 +178,7 @@ def frequent_symbols(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("messages") >= total * F.lit(min_share)).select("symbol_id", "messages")
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same result.
 
 MESSAGES_PER_MINUTE_SQL = """
 SELECT topic, to_timestamp(floor(epoch(log_time) / 60) * 60) AS minute,

@@ -86,7 +86,7 @@ def merge_cells(existing: DataFrame, newer: DataFrame) -> DataFrame:
             .select(*key, F.coalesce(F.col("_new"), F.col("_old")).alias("value")))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same results.
 
 LATEST_CELLS_SQL = """
 SELECT table_name, row_key, family, qualifier, cell_value AS value, put_time

@@ -137,7 +137,7 @@ def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_second
         *[F.col("last.vals." + c).alias(c) for c in VALUE_COLUMNS])
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same results.
 
 STORED_QUOTES_SQL = """
 SELECT row_key, ask_price, ask_size, bid_price, bid_size, symbol_id, sequence, type FROM stored_quotes

@@ -198,7 +198,7 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same result.
 
 DUPLICATE_PAYLOADS_SQL = """
 SELECT topic, partition_id, md5(payload) AS payload_md5, count(*) AS copies,

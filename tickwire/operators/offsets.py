@@ -60,7 +60,7 @@ def resume_from_committed(commits: DataFrame, records: DataFrame, group: str = "
             .select("topic", "partition_id", "log_offset", "payload"))
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same results.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same results.
 
 _CURRENT_COMMITS_SQL = """
 SELECT group_id, topic, partition_id, committed_offset, committed_at FROM committed_offsets

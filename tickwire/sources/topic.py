@@ -59,7 +59,7 @@ def from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views) stating the same result.
+# Equivalent SQL (DuckDB dialect, tables as views) stating the same result.
 
 READ_TOPIC_SQL = """
 SELECT topic, partition_id, log_offset, log_time, msg_key, payload FROM quote_log
