@@ -209,3 +209,28 @@ def test_partition_health(spark, folder):
     assert bag(got) == bag(exp)
     small = [tuple(r) for r in offsets.partition_health(R.topic_records(spark, folder), chunk_rows=50).collect()]
     assert bag(small) == bag(tuple(r) for r in R.partition_health(spark, folder).collect())
+
+
+def test_trade_minute_volume(spark, folder):
+    groups = collections.defaultdict(list)
+    for p in model.projected(folder):
+        o = p["obj"]
+        if (o.get("type") == "trade" and isinstance(o.get("symbol_id"), str)
+                and model.finite(o.get("price")) and model.finite(o.get("size"))):
+            t = model.instant(p["row_key"])
+            if t is not None:
+                groups[(o["symbol_id"], floor(t, 60))].append(
+                    ((t, p["log_offset"], p["partition_id"], p["topic"]), float(o["price"]), float(o["size"]),
+                     o.get("taker_side")))
+    got = {(r.symbol_id, naive(r.minute) if r.minute.tzinfo else r.minute): r
+           for r in R.trade_minute_volume(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        v.sort(key=lambda x: x[0])
+        r = got[k]
+        vol = sum(x[2] for x in v)
+        assert r.trades == len(v) and math.isclose(r.volume, vol, abs_tol=1e-9)
+        assert (r.vwap is None) if vol == 0 else math.isclose(r.vwap, sum(x[1] * x[2] for x in v) / vol, rel_tol=1e-9)
+        assert math.isclose(r.buy_volume, sum(x[2] for x in v if x[3] == "BUY"), abs_tol=1e-9)
+        assert math.isclose(r.sell_volume, sum(x[2] for x in v if x[3] == "SELL"), abs_tol=1e-9)
+        assert (r.first_price, r.last_price) == (v[0][1], v[-1][1])

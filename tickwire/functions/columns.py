@@ -33,7 +33,9 @@ INSPECT_SCHEMA = T.StructType(
 JUDGE_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in ("reason", "row_key", "type", "symbol")]
     + [T.StructField("ask_num", T.DoubleType()), T.StructField("bid_num", T.DoubleType()),
-       T.StructField("seq_int", T.StringType())]
+       T.StructField("seq_int", T.StringType()),
+       T.StructField("price_num", T.DoubleType()), T.StructField("size_num", T.DoubleType()),
+       T.StructField("side", T.StringType())]
 )
 
 FIELD_TYPES_SCHEMA = T.ArrayType(
@@ -60,7 +62,7 @@ def _judge_frame(values: pd.Series, key_field: str, default_key: str) -> pd.Data
     frame = pd.DataFrame.from_records(rows, columns=list(JUDGE_FIELDS))
     if frame.empty:
         frame = pd.DataFrame({name: pd.Series(dtype="object") for name in JUDGE_FIELDS})
-    for name in ("ask_num", "bid_num"):
+    for name in ("ask_num", "bid_num", "price_num", "size_num"):
         frame[name] = frame[name].astype("float64")
     return frame
 

@@ -80,6 +80,35 @@ def quote_minute_bars(inspected: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("quotes")))
 
 
+def trade_minute_volume(judged: DataFrame) -> DataFrame:
+    """Traded volume per symbol and minute of exchange time.
+
+    Over accepted messages of type 'trade' with a string symbol, finite
+    numeric price and size, and a well-formed exchange time. Per (symbol,
+    minute): trades, volume (sum of sizes), VWAP (NULL when the volume is
+    zero), volume by taker side, and the first and last price ordered by
+    (instant, arrival position). Needs the light judge's trade fields.
+    """
+    m = accepted(judged).where(
+        (F.col("msg.type") == "trade") & F.col("msg.symbol").isNotNull()
+        & _finite(F.col("msg.price_num")) & _finite(F.col("msg.size_num")))
+    t = m.select(*POSITION, F.col("msg.symbol").alias("symbol_id"),
+                 exchange_instant(F.col("msg.row_key")).alias("instant"),
+                 F.col("msg.price_num").alias("price"), F.col("msg.size_num").alias("size"),
+                 F.col("msg.side").alias("side")).where(F.col("instant").isNotNull())
+    order = F.struct("instant", "log_offset", "partition_id", "topic")
+    volume = F.sum("size")
+    return (t.groupBy("symbol_id", floor_time(F.col("instant"), 60).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("trades"), volume.alias("volume"),
+                 F.sum(F.col("price") * F.col("size")).alias("_notional"),
+                 F.coalesce(F.sum(F.when(F.col("side") == "BUY", F.col("size"))), F.lit(0.0)).alias("buy_volume"),
+                 F.coalesce(F.sum(F.when(F.col("side") == "SELL", F.col("size"))), F.lit(0.0)).alias("sell_volume"),
+                 F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"))
+            .withColumn("vwap", F.when(F.col("volume") != 0, F.col("_notional") / F.col("volume")))
+            .select("symbol_id", "minute", "trades", "volume", "vwap", "buy_volume", "sell_volume",
+                    "first_price", "last_price"))
+
+
 def spread_by_hour(inspected: DataFrame) -> DataFrame:
     """Quoted spread per symbol and hour of record time."""
     q = numeric_quotes(inspected).withColumn("spread", F.col("ask_price") - F.col("bid_price"))

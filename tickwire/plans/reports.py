@@ -251,6 +251,11 @@ def quote_minute_bars(spark, folder):
     return analytics.quote_minute_bars(judged_messages(spark, folder))
 
 
+def trade_minute_volume(spark, folder):
+    """Trades, volume, VWAP and taker-side volume per symbol and minute of exchange time."""
+    return analytics.trade_minute_volume(judged_messages(spark, folder))
+
+
 def spread_by_hour(spark, folder):
     """Quoted spread statistics per symbol and hour of record time."""
     return analytics.spread_by_hour(judged_messages(spark, folder))
