@@ -73,6 +73,7 @@ def test_messages_per_minute_matches_sql(spark, folder):
 
 
 def test_partial_put_keeps_other_cells(spark):
+    # These puts are made up for the test.
     t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
     rows = [(1, 1, "my_table", "row1", "cf1", "column1", "value1", t0),
             (2, 1, "my_table", "row1", "cf1", "column2", "value2", t0),

@@ -1,4 +1,8 @@
-"""Last-write-wins keyed rows, merges and lookups."""
+"""Last-write-wins keyed rows, merges and lookups.
+
+The hand-written messages and the invalid UTF-8 bytes below are made up for
+the tests; the other cases read the test tables.
+"""
 
 import model
 from conftest import bag

@@ -48,6 +48,7 @@ def test_salted_path_equals_broadcast_path(spark, sf01):
 
 
 def test_symbol_suffixes(spark):
+    # Symbol ids made up for the test.
     df = spark.createDataFrame([("A_SPOT_BTC_USD",), ("X_",), ("plain",), (None,)], "s string")
     got = [r[0] for r in df.select(routing.symbol_suffixes(F.col("s"))).collect()]
     assert got == [["SPOT_BTC_USD", "BTC_USD", "USD"], [""], None, None]
