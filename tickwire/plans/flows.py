@@ -30,7 +30,7 @@ from tickwire.sources import read_feed_frames, read_topic, table_path
 from tickwire.streaming.runner import run_pipeline
 
 
-def topic_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None = None) -> DataFrame:
+def _topic_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The topic from the earliest offset, all topics and partitions by default."""
     return read_topic(spark, folder, topics=topics, streaming=True)
 
@@ -38,7 +38,7 @@ def topic_stream(spark: SparkSession, folder: str, topics: Sequence[str] | None
 def quotes_to_keyed_table(spark, folder, table_name: str | None = None):
     """Stream the topic into the keyed quote table (rejects to quarantine)."""
     run = new_run_dir(spark, "quotes_to_keyed_table")
-    table = P.run_keyed_table(spark, topic_stream(spark, folder), f"{run}/keyed", f"{run}/quarantine",
+    table = P.run_keyed_table(spark, _topic_stream(spark, folder), f"{run}/keyed", f"{run}/quarantine",
                               f"{run}/_checkpoints/keyed", table_name=table_name)
     return table.read()
 
@@ -48,7 +48,7 @@ def keyed_table_full_replay(spark, folder):
     checkpoint into the same table; last write wins makes it converge."""
     run = new_run_dir(spark, "keyed_table_full_replay")
     for attempt in ("first", "replay"):
-        table = P.run_keyed_table(spark, topic_stream(spark, folder), f"{run}/keyed", f"{run}/quarantine",
+        table = P.run_keyed_table(spark, _topic_stream(spark, folder), f"{run}/keyed", f"{run}/quarantine",
                                   f"{run}/_checkpoints/{attempt}")
     return table.read()
 
@@ -58,7 +58,7 @@ def upsert_stored_quotes(spark, folder):
     run = new_run_dir(spark, "upsert_stored_quotes")
     table = KeyedTable(spark, f"{run}/keyed")
     table.seed(R.stored_quotes(spark, folder))
-    P.run_keyed_table(spark, topic_stream(spark, folder), table.path, f"{run}/quarantine",
+    P.run_keyed_table(spark, _topic_stream(spark, folder), table.path, f"{run}/quarantine",
                       f"{run}/_checkpoints/keyed")
     return table.read()
 
@@ -66,14 +66,14 @@ def upsert_stored_quotes(spark, folder):
 def quarantine_rejects(spark, folder):
     """Every rejected message with its reason, appended to a quarantine table."""
     run = new_run_dir(spark, "quarantine_rejects")
-    P.run_quarantine(spark, topic_stream(spark, folder), f"{run}/quarantine", f"{run}/_checkpoints/q")
+    P.run_quarantine(spark, _topic_stream(spark, folder), f"{run}/quarantine", f"{run}/_checkpoints/q")
     return P.read_quarantine(spark, f"{run}/quarantine")
 
 
 def quotes_to_cell_table(spark, folder):
     """Stream accepted quotes into the wide-column table as cf1 cells."""
     run = new_run_dir(spark, "quotes_to_cell_table")
-    table = P.run_cell_table(spark, topic_stream(spark, folder), f"{run}/cells", f"{run}/_checkpoints/cells")
+    table = P.run_cell_table(spark, _topic_stream(spark, folder), f"{run}/cells", f"{run}/_checkpoints/cells")
     return table.read()
 
 
@@ -83,7 +83,7 @@ def merge_log_into_cells(spark, folder, table_name: str = "quote_cells"):
     table = CellTable(spark, f"{run}/cells")
     existing = R.latest_cells(spark, folder).where(F.col("table_name") == table_name)
     existing.select("row_key", "family", "qualifier", "value").write.mode("overwrite").parquet(table.path + "/base")
-    P.run_cell_table(spark, topic_stream(spark, folder), table.path, f"{run}/_checkpoints/cells")
+    P.run_cell_table(spark, _topic_stream(spark, folder), table.path, f"{run}/_checkpoints/cells")
     return table.read()
 
 
@@ -91,7 +91,7 @@ def rebuild_keyed_from_archive(spark, folder):
     """Archive the topic as documents, then rebuild the keyed quote table
     from the archive alone, replaying documents in their recorded order."""
     run = new_run_dir(spark, "rebuild_keyed_from_archive")
-    docs = P.run_documents(spark, topic_stream(spark, folder), f"{run}/documents", f"{run}/_checkpoints/docs")
+    docs = P.run_documents(spark, _topic_stream(spark, folder), f"{run}/documents", f"{run}/_checkpoints/docs")
     archived = docs.read_all().withColumnRenamed("message", "value")
     projected = msgs.project_quotes(msgs.inspect_messages(archived))
     return quotes_keyed_rows(projected)
@@ -100,28 +100,28 @@ def rebuild_keyed_from_archive(spark, folder):
 def quotes_to_documents(spark, folder):
     """Append every raw message to the document table (field ``message``)."""
     run = new_run_dir(spark, "quotes_to_documents")
-    return P.run_documents(spark, topic_stream(spark, folder), f"{run}/documents",
+    return P.run_documents(spark, _topic_stream(spark, folder), f"{run}/documents",
                            f"{run}/_checkpoints/docs").read()
 
 
 def archive_fan_out(spark, folder):
     """One read feeding the document table (field ``value``) and the hourly text log."""
     run = new_run_dir(spark, "archive_fan_out")
-    return P.run_archive_fan_out(spark, topic_stream(spark, folder), f"{run}/documents", f"{run}/text_log",
+    return P.run_archive_fan_out(spark, _topic_stream(spark, folder), f"{run}/documents", f"{run}/text_log",
                                  f"{run}/_checkpoints/fan_out").read()
 
 
 def documents_console_fan_out(spark, folder):
     """One read feeding the document table and the console."""
     run = new_run_dir(spark, "documents_console_fan_out")
-    return P.run_documents_console(spark, topic_stream(spark, folder), f"{run}/documents",
+    return P.run_documents_console(spark, _topic_stream(spark, folder), f"{run}/documents",
                                    f"{run}/_checkpoints/fan_out").read()
 
 
 def quotes_to_text_log(spark, folder, max_records_per_file: int = 100_000):
     """Every raw message as a line of the hourly text log; returns the log read back."""
     run = new_run_dir(spark, "quotes_to_text_log")
-    P.run_text_log(topic_stream(spark, folder), f"{run}/text_log", f"{run}/_checkpoints/log",
+    P.run_text_log(_topic_stream(spark, folder), f"{run}/text_log", f"{run}/_checkpoints/log",
                    max_records_per_file)
     return read_text_log(spark, f"{run}/text_log", batched=True)
 
@@ -129,7 +129,7 @@ def quotes_to_text_log(spark, folder, max_records_per_file: int = 100_000):
 def quotes_to_console(spark, folder, prefix: str = "Received: "):
     """Print every raw message, prefixed; returns the rows that were printed."""
     run = new_run_dir(spark, "quotes_to_console")
-    P.run_console(topic_stream(spark, folder), f"{run}/_checkpoints/console", prefix)
+    P.run_console(_topic_stream(spark, folder), f"{run}/_checkpoints/console", prefix)
     return msgs.format_received(msgs.decode_messages(read_topic(spark, folder, topics=None), keep=()),
                                 prefix).select("value")
 
@@ -138,7 +138,7 @@ def store_fan_out(spark, folder):
     """Keyed, cell and document consumers side by side on the topic, each
     with its own checkpoint; returns the row count of each store."""
     run = new_run_dir(spark, "store_fan_out")
-    stores = P.run_store_fan_out(spark, lambda: topic_stream(spark, folder), run)
+    stores = P.run_store_fan_out(spark, lambda: _topic_stream(spark, folder), run)
     counts = [stores["keyed"].read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("keyed").alias("store"), "rows"),
               stores["cells"].read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("cells").alias("store"), "rows"),
               stores["documents"].read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("documents").alias("store"), "rows")]
@@ -187,7 +187,7 @@ def messages_per_minute(spark, folder):
     stream aggregate (per-batch partials merged on read)."""
     run = new_run_dir(spark, "messages_per_minute")
     cp = f"{run}/_checkpoints/counts"
-    run_pipeline(topic_stream(spark, folder),
+    run_pipeline(_topic_stream(spark, folder),
                  partial_counts_sink(spark, f"{run}/counts", writer_id(cp), analytics.messages_per_minute), cp)
     schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("minute", T.TimestampType()),
                            T.StructField("messages", T.LongType()), T.StructField("bytes", T.LongType())])
@@ -204,7 +204,7 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01):
     def aggregate(batch: DataFrame) -> DataFrame:
         return analytics.symbol_counts(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
 
-    run_pipeline(topic_stream(spark, folder), partial_counts_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
+    run_pipeline(_topic_stream(spark, folder), partial_counts_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
     schema = T.StructType([T.StructField("symbol_id", T.StringType()), T.StructField("messages", T.LongType())])
     counts = read_batches(spark, f"{run}/counts", schema).groupBy("symbol_id").agg(F.sum("messages").alias("messages"))
     return analytics.frequent_symbols(counts, min_share)
@@ -214,6 +214,6 @@ def mirror_topic(spark, folder, target: str = "market-quotes-mirror"):
     """Publish decoded messages to another topic, keeping per-partition order
     and no key; offsets continue from what earlier batches published."""
     run = new_run_dir(spark, "mirror_topic")
-    P.run_mirror(spark, topic_stream(spark, folder), f"{run}/topic", f"{run}/_checkpoints/mirror", target)
+    P.run_mirror(spark, _topic_stream(spark, folder), f"{run}/topic", f"{run}/_checkpoints/mirror", target)
     return read_published(spark, f"{run}/topic").select(
         "topic", "partition_id", "log_offset", "msg_key", F.col("payload").cast("string").alias("value"))
