@@ -234,3 +234,13 @@ def test_trade_minute_volume(spark, folder):
         assert math.isclose(r.buy_volume, sum(x[2] for x in v if x[3] == "BUY"), abs_tol=1e-9)
         assert math.isclose(r.sell_volume, sum(x[2] for x in v if x[3] == "SELL"), abs_tol=1e-9)
         assert (r.first_price, r.last_price) == (v[0][1], v[-1][1])
+
+
+def test_streamed_distinct_sketch_within_bound(spark, folder):
+    from tickwire.plans import flows
+    exact = collections.defaultdict(set)
+    for p in model.projected(folder):
+        exact[p["topic"]].add(p["row_key"])
+    got = {r.topic: r.distinct_keys for r in flows.approx_distinct_row_keys_stream(spark, folder).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[t] - len(v)) <= 0.05 * len(v) for t, v in exact.items())

@@ -183,6 +183,17 @@ def approx_distinct_row_keys(projected: DataFrame, rsd: float = 0.01) -> DataFra
     return projected.groupBy("topic").agg(F.approx_count_distinct("row_key", rsd).alias("distinct_keys"))
 
 
+def row_key_sketches(keys: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Mergeable HyperLogLog sketch of the row keys of each topic (one batch's partial)."""
+    return keys.groupBy("topic").agg(F.hll_sketch_agg("row_key", lg_config_k).alias("sketch"))
+
+
+def distinct_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Union per-batch sketches and estimate distinct row keys per topic."""
+    return (sketches.groupBy("topic").agg(F.hll_union_agg("sketch").alias("sketch"))
+            .select("topic", F.hll_sketch_estimate("sketch").cast("long").alias("distinct_keys")))
+
+
 def approx_payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile payload lengths per topic.
 

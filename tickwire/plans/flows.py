@@ -173,7 +173,7 @@ def feed_to_keyed_table(spark, folder, topic: str = "market_quotes_alt"):
     return table.read()
 
 
-def partial_counts_sink(spark, path: str, writer: str, aggregate) -> P.BatchSink:
+def partial_aggregate_sink(spark, path: str, writer: str, aggregate) -> P.BatchSink:
     """Write each micro-batch's own partial aggregate; the reader merges
     partials. The stream keeps no state, and late records count in their
     own group."""
@@ -188,13 +188,28 @@ def messages_per_minute(spark, folder):
     run = new_run_dir(spark, "messages_per_minute")
     cp = f"{run}/_checkpoints/counts"
     run_pipeline(_topic_stream(spark, folder),
-                 partial_counts_sink(spark, f"{run}/counts", writer_id(cp), analytics.messages_per_minute), cp)
+                 partial_aggregate_sink(spark, f"{run}/counts", writer_id(cp), analytics.messages_per_minute), cp)
     schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("minute", T.TimestampType()),
                            T.StructField("messages", T.LongType()), T.StructField("bytes", T.LongType())])
     parts = read_batches(spark, f"{run}/counts", schema)
     return parts.groupBy("topic", "minute").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
 
 
+def approx_distinct_row_keys_stream(spark, folder):
+    """Distinct row keys per topic estimated by a stream: each micro-batch
+    writes one HyperLogLog sketch per topic, and the reader unions them."""
+    run = new_run_dir(spark, "approx_distinct_row_keys")
+    cp = f"{run}/_checkpoints/sketches"
+
+    def aggregate(batch: DataFrame) -> DataFrame:
+        keys = msgs.derive_row_keys(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
+        return analytics.row_key_sketches(keys)
+
+    run_pipeline(_topic_stream(spark, folder), partial_aggregate_sink(spark, f"{run}/sketches", writer_id(cp), aggregate), cp)
+    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("sketch", T.BinaryType())])
+    return analytics.distinct_from_sketches(read_batches(spark, f"{run}/sketches", schema))
+
+
 def approx_symbol_frequencies(spark, folder, min_share: float = 0.01):
     """Symbols with at least ``min_share`` of accepted messages, from a
     mergeable per-batch count summary kept by a stream."""
@@ -204,7 +219,7 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01):
     def aggregate(batch: DataFrame) -> DataFrame:
         return analytics.symbol_counts(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
 
-    run_pipeline(_topic_stream(spark, folder), partial_counts_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
+    run_pipeline(_topic_stream(spark, folder), partial_aggregate_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
     schema = T.StructType([T.StructField("symbol_id", T.StringType()), T.StructField("messages", T.LongType())])
     counts = read_batches(spark, f"{run}/counts", schema).groupBy("symbol_id").agg(F.sum("messages").alias("messages"))
     return analytics.frequent_symbols(counts, min_share)
