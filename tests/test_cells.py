@@ -90,3 +90,13 @@ def test_partial_put_keeps_other_cells(spark):
 def test_change_log_with_small_time_chunks_equals_plain_window(spark, folder):
     puts = R.cell_puts(spark, folder)
     assert bag(C.cell_change_log(puts, chunk_seconds=60).collect()) == bag(C.cell_change_log(puts, 10 ** 8).collect())
+
+
+def test_cell_rows_map_with_colliding_names(spark):
+    # Cells made up for the test: 'a:b' + 'c' and 'a' + 'b:c' spell the same key.
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0)
+    rows = [("t", "r", "a:b", "c", "x", t0), ("t", "r", "a", "b:c", "y", t0), ("t", "r", "cf1", "q", "z", t0)]
+    latest = spark.createDataFrame(rows, "table_name string, row_key string, family string, qualifier string, "
+                                         "value string, put_time timestamp")
+    row = C.cell_rows_map(latest).first()
+    assert dict(row.cells) == {"a:b:c": "x", "cf1:q": "z"} and row.n_cells == 2

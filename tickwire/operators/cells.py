@@ -49,10 +49,18 @@ def latest_cells(puts: DataFrame, order: Column | None = None) -> DataFrame:
 
 
 def cell_rows_map(latest: DataFrame) -> DataFrame:
-    """Row form: one map 'family:qualifier' -> value per (table_name, row_key)."""
+    """Row form: one map 'family:qualifier' -> value per (table_name, row_key).
+
+    A row holds one entry per cell, so the collected list is bounded by the
+    row's width. Should two cells spell the same key (a ':' inside a family
+    or qualifier name), the entry that sorts first is kept instead of
+    failing the map.
+    """
     entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("k"), F.col("value").alias("v"))
+    entries = F.array_sort(F.collect_list(entry))
+    unique = F.filter(entries, lambda x, i: (i == 0) | (F.element_at(entries, i).getField("k") != x.getField("k")))
     return (latest.groupBy("table_name", "row_key")
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+            .agg(F.map_from_entries(unique).alias("cells"))
             .withColumn("n_cells", F.size("cells").cast("long")))
 
 
