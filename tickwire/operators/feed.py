@@ -45,6 +45,21 @@ def publishable_frames(judged: DataFrame, types: Sequence[str] = ("quote",),
     return judged.where(is_object & subscription_match(types, pairs, heartbeat, "msg.type", "msg.symbol"))
 
 
+def normalized_frames(judged: DataFrame, types: Sequence[str] = ("quote",),
+                      pairs: Sequence[str] = ("BTC/USD",), heartbeat: bool = True) -> DataFrame:
+    """The kept frames as compact JSON with sorted keys (frame_id, received_at, value)."""
+    kept = publishable_frames(judged, types, pairs, heartbeat)
+    return kept.select("frame_id", "received_at", normalize_json(F.col("frame")).alias("value"))
+
+
+def rank_frames(normalized: DataFrame, topic: str, chunk_ids: int = FRAME_CHUNK_IDS) -> DataFrame:
+    """Topic records with offsets 0, 1, 2... in frame_id order. ``normalized``
+    feeds two branches, so pass it stored (persisted or checkpointed)."""
+    ranked = positions(normalized, [], ["frame_id"], "log_offset",
+                       F.floor(F.col("frame_id") / F.lit(chunk_ids)).cast("long"))
+    return ranked.select(F.lit(topic).alias("topic"), "log_offset", "value", "frame_id", "received_at")
+
+
 def frames_to_topic(frames: DataFrame, topic: str, types: Sequence[str] = ("quote",),
                     pairs: Sequence[str] = ("BTC/USD",), heartbeat: bool = True,
                     chunk_ids: int = FRAME_CHUNK_IDS, judged: DataFrame | None = None) -> DataFrame:
@@ -52,11 +67,7 @@ def frames_to_topic(frames: DataFrame, topic: str, types: Sequence[str] = ("quot
     0, 1, 2... in frame_id order, so a rerun assigns the same offsets.
     Pass ``judged`` when the frames were already parsed."""
     judged = judge_frames(frames) if judged is None else judged
-    kept = publishable_frames(judged, types, pairs, heartbeat)
-    kept = materialize(kept.select("frame_id", "received_at", normalize_json(F.col("frame")).alias("value")))
-    ranked = positions(kept, [], ["frame_id"], "log_offset",
-                       F.floor(F.col("frame_id") / F.lit(chunk_ids)).cast("long"))
-    return ranked.select(F.lit(topic).alias("topic"), "log_offset", "value", "frame_id", "received_at")
+    return rank_frames(materialize(normalized_frames(judged, types, pairs, heartbeat)), topic, chunk_ids)
 
 
 def frames_rejected(judged: DataFrame) -> DataFrame:

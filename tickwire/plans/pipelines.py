@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwire.operators import messages as msgs
-from tickwire.operators.feed import frames_rejected, frames_to_topic, judge_frames
+from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames, rank_frames
 from tickwire.operators.joins import join_dimension
 from tickwire.operators.sequence import positions
 from tickwire.schemas import TOPIC_RECORD
@@ -287,10 +287,10 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
         fresh = (mark.where(F.col("next_offset").isNull() | (F.col("frame_id") >= F.col("next_offset")))
                  .select(*batch.columns).dropDuplicates(["frame_id"]))
         judged = judge_frames(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        normalized = normalized_frames(judged, types, pairs, heartbeat).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(frames_rejected(judged), rejects_path, w, batch_id)
-            out = (frames_to_topic(fresh, topic, types, pairs, heartbeat, judged=judged)
-                   .withColumn("partition_id", F.lit(0)))
+            out = rank_frames(normalized, topic).withColumn("partition_id", F.lit(0))
             shifted = join_dimension(out, offsets.before(batch_id), ["partition_id"], "left",
                                      salt_from=["log_offset"])
             records = shifted.select(
@@ -306,6 +306,7 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
             finally:
                 records.unpersist()
         finally:
+            normalized.unpersist()
             judged.unpersist()
 
     run_pipeline(frames, sink, checkpoint, trigger)
