@@ -255,3 +255,17 @@ def test_keyed_pipeline_error_modes(spark, sf001):
     skipped = P.run_keyed_table(spark, read_topic(spark, sf001, topics=None, streaming=True),
                                 f"{run}/b", None, f"{run}/cpb", on_error="skip")
     assert bag(skipped.read().collect()) == bag(model.keyed_rows(sf001).values())
+
+
+def test_fan_out_feeds_every_sink_the_same_batch(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tickwire-fan-")
+    seen = {"a": [], "b": []}
+
+    def sink_a(df, batch_id):
+        seen["a"].append((batch_id, df.count()))
+
+    def sink_b(df, batch_id):
+        seen["b"].append((batch_id, df.count()))
+
+    run_pipeline(read_topic(spark, sf001, topics=None, streaming=True), [sink_a, sink_b], f"{run}/cp")
+    assert seen["a"] == seen["b"] and sum(n for _, n in seen["a"]) == read_topic(spark, sf001, topics=None).count()
