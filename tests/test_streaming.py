@@ -269,3 +269,18 @@ def test_fan_out_feeds_every_sink_the_same_batch(spark, sf001):
 
     run_pipeline(read_topic(spark, sf001, topics=None, streaming=True), [sink_a, sink_b], f"{run}/cp")
     assert seen["a"] == seen["b"] and sum(n for _, n in seen["a"]) == read_topic(spark, sf001, topics=None).count()
+
+
+def test_ensure_table_creates_once_and_registers(spark):
+    from tickwire.schemas import KEYED_ROW
+    from tickwire.sinks.tables import ensure_table
+    run = tempfile.mkdtemp(prefix="tickwire-ensure-")
+    path = f"{run}/quotes"
+    first = ensure_table(spark, path, KEYED_ROW, name="tickwire_test_db.keyed_quotes", database_location=f"{run}/db")
+    assert first.count() == 0 and first.schema == KEYED_ROW
+    spark.createDataFrame([("k", "1", "", "", "", None, "", "quote")], KEYED_ROW).write.mode("append").parquet(path)
+    again = ensure_table(spark, path, KEYED_ROW, name="tickwire_test_db.keyed_quotes", database_location=f"{run}/db")
+    assert again.count() == 1
+    assert spark.catalog.tableExists("tickwire_test_db.keyed_quotes")
+    spark.catalog.refreshTable("tickwire_test_db.keyed_quotes")
+    assert spark.table("tickwire_test_db.keyed_quotes").count() == 1

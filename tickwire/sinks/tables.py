@@ -26,10 +26,12 @@ def writer_id(checkpoint: str) -> str:
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
+                 partition_by: Sequence[str] = (), database_location: str | None = None) -> DataFrame:
     """Create an empty table at ``path`` if nothing is there; leave an existing
     one and its rows alone. With ``name`` (``db.table``), also register it in
-    the catalog, creating the database if needed. Returns the table."""
+    the catalog, creating the database if needed (at ``database_location``
+    when given). Calling it again, or from several jobs, changes nothing.
+    Returns the table."""
     empty = spark.createDataFrame([], schema)
     writer = empty.write.mode("ignore")
     if partition_by:
@@ -37,7 +39,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str
     writer.parquet(path)
     if name:
         if "." in name:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+            where = f" LOCATION '{database_location}'" if database_location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}{where}")
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.read.schema(schema).parquet(path)
