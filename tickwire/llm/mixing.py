@@ -124,7 +124,7 @@ class Mix:
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                block_words: int = 512, shard_slots: int = 4096, seed: int = 17, chunk_rows: int = 100_000) -> Mix:
+                block_words: int = 512, shard_slots: int = 4096, seed: int = 17, chunk_rows: int = 10_000) -> Mix:
     """Draw a training mix of ``share`` times the corpus, its sources in proportion to ``weights``.
 
     Sources take the weights in code point order, null last, repeating. Each
@@ -165,7 +165,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
         cut, f"source_no long, block long, start long, doc_id {dict(texts.dtypes)['doc_id']}, row_hash long, words long, text string"))
     packed = (pieces.groupBy("source_no", "block")
               .agg(F.array_sort(F.collect_set(F.struct("start", "doc_id", "row_hash", "words", "text"))).alias("pieces")))
-    drawn = draw_slots(spark, quotas, blocks, shard_slots, seed)
+    drawn = draw_slots(spark, quotas, blocks, shard_slots, seed).hint("merge")  # Spark takes it for a few rows
     mixed = (packed.join(drawn, ["source_no", "block"]).join(F.broadcast(sources.select("source_no", "source")), "source_no")
              .select("shard", "slot", "source", "block",
                      F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + piece["words"]).alias("n_words"),
