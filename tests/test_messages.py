@@ -156,3 +156,17 @@ def test_many_file_input_is_not_reshuffled_before_the_parse(spark, sf01):
     assert "Exchange hashpartitioning(row_key" in plan
     small = R.keyed_quote_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert small.count("Exchange hashpartitioning") == 2
+
+
+def test_hour_buckets_are_utc_in_any_session_zone(spark):
+    from tickwire.functions.columns import exchange_instant, utc_hour_bucket
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks skip an hour that night
+        times = spark.range(5).select(F.timestamp_seconds(F.lit(1772935200) + F.col("id") * 3600).alias("t"))
+        assert [r[0] for r in times.select(utc_hour_bucket(F.col("t"))).collect()] == [
+            f"2026-03-08--{h:02}" for h in range(2, 7)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    keys = spark.createDataFrame([("2026-03-02T10:15:07.1795700Z",), ("2026-03-02T10:15:07.1795700Z\n",)], "k string")
+    assert [r[0] is None for r in keys.select(exchange_instant(F.col("k"))).collect()] == [False, True]

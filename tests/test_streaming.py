@@ -16,6 +16,7 @@ from tickwire.plans import flows as FL
 from tickwire.plans import pipelines as P
 from tickwire.plans import reports as R
 from tickwire.schemas import TOPIC_RECORD
+from tickwire.sinks.cells import CellTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import writer_id
 from tickwire.sinks.text_log import read_text_log
@@ -234,16 +235,56 @@ def test_keyed_stream_over_files_landing_out_of_order(spark, sf001):
     assert bag(table.read().collect()) == bag(model.keyed_rows(sf001).values())
 
 
-def test_offset_ledger_after_empty_batches(spark):
-    from tickwire.sinks.topic import OffsetLedger
-    run = tempfile.mkdtemp(prefix="tickwire-ledger-")
-    ledger = OffsetLedger(spark, f"{run}/ledger", "w")
-    none = spark.createDataFrame([], "partition_id int, log_offset long")
-    ledger.record(0, none)
-    assert ledger.before(1).count() == 0
-    ledger.record(1, spark.createDataFrame([(0, 0), (0, 1), (2, 5)], "partition_id int, log_offset long"))
-    ledger.record(2, none)
-    assert bag(ledger.before(3).collect()) == [(0, 2), (2, 6)]
+def test_late_frames_are_published_once_in_frame_order(spark):
+    from tickwire.schemas import FEED_FRAME
+    from tickwire.sinks.topic import read_published
+    run = tempfile.mkdtemp(prefix="tickwire-late-")
+    when = dt.datetime(2026, 3, 2)
+    for ids in ((5, 6, 7, 9), (3, 4, 8, 6, 9)):
+        # made up for this test: heartbeats, and frame 9 is broken
+        rows = [(i, 1, when, '{"type":"heartbeat","n":%d}' % i if i != 9 else "{") for i in ids]
+        spark.createDataFrame(rows, FEED_FRAME).coalesce(1).write.parquet(f"{run}/landing", mode="append")
+        P.run_feed_to_topic(spark, stream_dir(spark, f"{run}/landing", FEED_FRAME), f"{run}/topic", f"{run}/rej", f"{run}/cp", "t")
+    got = read_published(spark, f"{run}/topic").select("log_offset", F.col("payload").cast("string")).collect()
+    assert bag(got) == [(k, '{"n":%d,"type":"heartbeat"}' % i) for k, i in enumerate((3, 4, 5, 6, 7, 8))]
+    assert spark.read.parquet(f"{run}/rej").count() == 1
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, sf001):
+    """The same tables, each as a folder of eight part files."""
+    folder = tempfile.mkdtemp(prefix="tickwire-parts-")
+    for table in ("quote_log", "feed_frames"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(8).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["quotes_to_keyed_table", "mirror_topic", "feed_to_topic", "quotes_to_cell_table",
+                                 "quotes_to_documents", "messages_per_minute", "feed_to_keyed_table"])
+def test_folder_tables_stream_like_single_files(spark, sf001, part_files, job):
+    whole = bag(getattr(FL, job)(spark, sf001).collect())
+    assert whole
+    assert bag(getattr(FL, job)(spark, part_files).collect()) == whole
+    assert bag(getattr(FL, job)(spark, part_files, batch_files=3).collect()) == whole
+
+
+def test_later_write_with_lower_position_loses_after_compaction(spark):
+    run = tempfile.mkdtemp(prefix="tickwire-positions-")
+
+    def quote(price, offset):
+        row = ("k", price, "", "", "", "s", "1", "quote", offset, 0, "t")
+        return spark.createDataFrame([row], "row_key string, ask_price string, ask_size string, bid_price string, "
+                                     "bid_size string, symbol_id string, sequence string, type string, "
+                                     "log_offset long, partition_id int, topic string")
+
+    for table, write, read in (
+            (KeyedTable(spark, f"{run}/keyed"), "upsert_batch", lambda t: t.read().first().ask_price),
+            (CellTable(spark, f"{run}/cells"), "put_rows", lambda t: t.read().where("qualifier = 'ask_price'").first().value)):
+        table.ensure()
+        getattr(table, write)(quote("1", 10), "a", 0)
+        for target in (table.compact(table.path + "-compacted"), table):
+            getattr(target, write)(quote("2", 5), "b", 0)
+            assert read(target) == "1"
 
 
 def test_keyed_pipeline_error_modes(spark, sf001):

@@ -30,20 +30,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before Python work unless the input is
-    already read from at least as many files as there are cores.
-
-    A table of many files is scanned in parallel and is left untouched; a
-    single file, or a source without files (a Kafka micro-batch from a topic
-    with one partition), would otherwise feed the Python parse from a few
-    tasks. Rows are hash-partitioned on their record position (or on all
-    columns when there is none), which is deterministic on retry without the
-    local sort a round-robin repartition needs. Only the file listing is
-    consulted; nothing is executed.
+    """Spread rows over all cores before Python work if they come in fewer partitions than there are cores.
+
+    A large table or micro-batch is scanned in many partitions and is left
+    untouched; a small file or a topic with one partition would otherwise
+    feed the Python parse from a few tasks. Rows are hash-partitioned on
+    their record position (or on all columns when there is none), which is
+    deterministic on retry. Call it on a scan or batch, before anything that
+    shuffles: then the partitions are known from the plan alone.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() >= cores:
         return df
     keys = [c for c in ("topic", "partition_id", "log_offset", "frame_id") if c in df.columns] or df.columns
     return df.repartition(cores, *keys)

@@ -137,10 +137,11 @@ def floor_time(ts: Column, seconds: int) -> Column:
 
 def utc_hour_bucket(ts: Column) -> Column:
     """'yyyy-MM-dd--HH' of a timestamp in UTC, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd--HH")
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_interval(secs=F.unix_seconds(ts))
+    return F.regexp_replace(F.substring(wall.cast("string"), 1, 13), " ", "--")
 
 
-EXCHANGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{7}Z$"
+EXCHANGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{7}Z\z"
 
 
 def exchange_instant(key: Column) -> Column:

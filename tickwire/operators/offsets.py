@@ -104,17 +104,16 @@ def partition_health(records: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -
     producer clock is allowed to, a little; a large count points at a clock
     or ordering problem).
     """
-    stepped = previous_value(records.select("topic", "partition_id", "log_offset", "log_time", "payload"),
+    stepped = previous_value(records.select("topic", "partition_id", "log_offset", "log_time", F.col("payload").isNull().alias("tombstone")),
                              PARTITION, ["log_offset"], F.col("log_time"), "prev_time",
                              offset_chunk("log_offset", chunk_rows))
     return (stepped.groupBy(*PARTITION).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"),
-        F.count_distinct("log_offset").alias("_distinct"),
-        F.count(F.when(F.col("payload").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("tombstone"), 1)).alias("tombstones"),
         F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"),
         F.count(F.when(F.col("log_time") < F.col("prev_time"), 1)).alias("time_steps_back"))
-        .withColumn("missing_offsets", F.col("last_offset") - F.col("first_offset") + 1 - F.col("_distinct"))
+        .withColumn("missing_offsets", F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
         .select(*PARTITION, "records", "first_offset", "last_offset", "missing_offsets", "tombstones",
                 "first_time", "last_time", "time_steps_back"))
 

@@ -23,18 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwire.config import materialize
 from tickwire.operators import messages as msgs
-from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames, rank_frames
-from tickwire.operators.joins import join_dimension
-from tickwire.operators.sequence import positions
-from tickwire.schemas import TOPIC_RECORD
+from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames
 from tickwire.sinks.cells import CellTable
 from tickwire.sinks.console import print_batch
 from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
-from tickwire.sinks.topic import OffsetLedger, publish_batch
+from tickwire.sinks.topic import PUBLISHED, publish_batch
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
 QUARANTINE_COLUMNS = ["topic", "partition_id", "log_offset", "value", "reason"]
@@ -258,8 +256,12 @@ def run_store_fan_out(spark: SparkSession, make_records, root: str, trigger: dic
         "documents": (decoded(document_sink(docs, writer_id(f"{root}/_cp/documents"))), f"{root}/_cp/documents"),
     }
     queries = [run_pipeline(make_records(), fn, cp, trigger, wait=False) for fn, cp in plans.values()]
-    for q in queries:
-        q.awaitTermination()
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:  # when one store fails, the others stop too
+        for q in queries:
+            q.stop()
     return {"keyed": keyed, "cells": cells, "documents": docs}
 
 
@@ -270,77 +272,55 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     """Landed frames -> topic: drop copies and non-objects (kept aside with
     their reason), keep the subscription's messages, normalise and publish.
 
-    Frames land in frame order, so the stream keeps no de-duplication state:
-    each batch drops copies within itself and frames at or below the
-    high-water mark of frame ids that earlier batches recorded. Offsets
-    continue from the offset ledger; a replayed batch reads the same ledger
-    entries and writes the same records.
+    Frames may land late or again, in any batch. A frame is skipped if its id
+    has been published or rejected before; only ids within the batch's own
+    range are compared, so the stream keeps no state. Records keep their
+    frame id, which decides their offset.
     """
-    ensure_table(spark, topic_path, _published_schema(spark), partition_by=("writer", "batch"))
+    ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
-    offsets = OffsetLedger(spark, f"{topic_path}/_offsets", w)
-    seen = OffsetLedger(spark, f"{topic_path}/_frames_seen", w)
+    frame_ids = T.StructType([T.StructField("frame_id", T.LongType())])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = join_dimension(batch.withColumn("partition_id", F.lit(0)), seen.before(batch_id),
-                              ["partition_id"], "left", salt_from=["frame_id"])
-        fresh = (mark.where(F.col("next_offset").isNull() | (F.col("frame_id") >= F.col("next_offset")))
-                 .select(*batch.columns).dropDuplicates(["frame_id"]))
-        judged = judge_frames(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-        normalized = normalized_frames(judged, types, pairs, heartbeat).persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = (F.col("writer") != w) | (F.col("batch") < batch_id)
+        first, last = batch.agg(F.min("frame_id"), F.max("frame_id")).first()
+        published = read_batches(spark, topic_path, PUBLISHED).withColumnRenamed("source_offset", "frame_id")
+        # Stored, because the batch below is cached and Spark refreshes what is cached from the paths written to.
+        known = materialize(
+            published.where(earlier).select("frame_id")
+            .unionByName(read_batches(spark, rejects_path, frame_ids).where(earlier).select("frame_id"))
+            .where(F.col("frame_id").between(F.lit(first), F.lit(last))))
+        fresh = judge_frames(batch).dropDuplicates(["frame_id"]).join(known, "frame_id", "left_anti")
+        judged = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(frames_rejected(judged), rejects_path, w, batch_id)
-            out = rank_frames(normalized, topic).withColumn("partition_id", F.lit(0))
-            shifted = join_dimension(out, offsets.before(batch_id), ["partition_id"], "left",
-                                     salt_from=["log_offset"])
-            records = shifted.select(
-                "topic", "partition_id",
-                (F.col("log_offset") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"),
-                F.col("received_at").alias("log_time"), F.lit(None).cast("binary").alias("msg_key"),
-                F.encode(F.col("value"), "UTF-8").alias("payload")).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                publish_batch(records, topic_path, w, batch_id)
-                offsets.record(batch_id, records)
-                seen.record(batch_id, judged.select(F.lit(0).alias("partition_id"),
-                                                    F.col("frame_id").alias("log_offset")))
-            finally:
-                records.unpersist()
+            publish_batch(normalized_frames(judged, types, pairs, heartbeat).select(
+                F.lit(topic).alias("topic"), F.lit(0).alias("partition_id"), F.lit("").alias("source_topic"),
+                F.col("frame_id").alias("source_offset"), F.col("received_at").alias("log_time"),
+                F.lit(None).cast("binary").alias("msg_key"), F.encode("value", "UTF-8").alias("payload")),
+                topic_path, w, batch_id)
         finally:
-            normalized.unpersist()
             judged.unpersist()
 
     run_pipeline(frames, sink, checkpoint, trigger)
 
 
 def run_mirror(spark: SparkSession, records: DataFrame, topic_path: str, checkpoint: str, target: str,
-               trigger: dict | None = None, chunk_rows: int = 1 << 18) -> None:
+               trigger: dict | None = None) -> None:
     """Topic -> another topic: decoded text as the value, no key, the same
-    partition, and offsets that keep the source order within each partition
-    (topics by name, then offset). Offsets continue from the ledger, so a
-    replayed batch republishes nothing new."""
-    ensure_table(spark, topic_path, _published_schema(spark), partition_by=("writer", "batch"))
+    partition, in the source's order within each partition (topics by name,
+    then offset). A replayed batch republishes nothing new."""
+    ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
-    ledger = OffsetLedger(spark, f"{topic_path}/_offsets", w)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dec = msgs.decode_messages(batch, keep=("log_time",))
-        chunk = F.struct(F.col("topic"), F.floor(F.col("log_offset") / F.lit(chunk_rows)).cast("long"))
-        ranked = positions(dec, ["partition_id"], ["topic", "log_offset"], "_rank", chunk)
-        ranked = join_dimension(ranked, ledger.before(batch_id), ["partition_id"], "left",
-                                salt_from=["topic", "log_offset"])
-        out = ranked.select(
-            F.lit(target).alias("topic"), "partition_id",
-            (F.col("_rank") + F.coalesce(F.col("next_offset"), F.lit(0))).alias("log_offset"), "log_time",
-            F.lit(None).cast("binary").alias("msg_key"), F.encode(F.col("value"), "UTF-8").alias("payload"))
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            publish_batch(out, topic_path, w, batch_id)
-            ledger.record(batch_id, out)
-        finally:
-            out.unpersist()
+        publish_batch(msgs.decode_messages(batch, keep=("log_time",)).select(
+            F.lit(target).alias("topic"), "partition_id", F.col("topic").alias("source_topic"),
+            F.col("log_offset").alias("source_offset"), "log_time", F.lit(None).cast("binary").alias("msg_key"),
+            F.encode("value", "UTF-8").alias("payload")), topic_path, w, batch_id)
 
     run_pipeline(records, sink, checkpoint, trigger)
 
 
-def _published_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType(list(TOPIC_RECORD.fields) + list(BATCH_COLUMNS.fields))
+def _published_schema() -> T.StructType:
+    return T.StructType(list(PUBLISHED.fields) + list(BATCH_COLUMNS.fields))

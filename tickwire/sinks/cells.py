@@ -8,6 +8,7 @@ their arrival position; reading applies per-cell last write wins.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tickwire.functions.columns import log_position
 from tickwire.functions.jsontext import QUOTE_FIELDS
 from tickwire.schemas import CELL
-from tickwire.sinks.keyed import POSITION_TYPE
+from tickwire.sinks.keyed import POSITION_TYPE, arrival_order
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -64,22 +65,28 @@ class CellTable:
         return cells
 
     def read_batch(self, writer: str, batch_id: int) -> DataFrame:
-        d = read_batches(self.spark, self.path + "/delta", DELTA_SCHEMA)
-        return d.where((F.col("writer") == writer) & (F.col("batch") == batch_id)).select(*CELL.fieldNames())
+        """The cells that one batch wrote, read from its own folder."""
+        try:
+            return self.spark.read.schema(CELL).parquet(f"{self.path}/delta/writer={writer}/batch={batch_id}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], CELL)
 
-    def read(self) -> DataFrame:
-        base = self.spark.read.schema(CELL).parquet(self.path + "/base").withColumn(
-            "_order", F.struct(F.lit(0).alias("gen"), F.lit(None).cast(POSITION_TYPE).alias("pos")))
-        deltas = (read_batches(self.spark, self.path + "/delta", DELTA_SCHEMA)
-                  .withColumn("_order", F.struct(F.lit(1).alias("gen"), F.col("pos").alias("pos")))
-                  .select(*CELL.fieldNames(), "_order"))
+    def _latest(self) -> DataFrame:
+        base = self.spark.read.schema(DELTA_SCHEMA).parquet(self.path + "/base")
+        deltas = read_batches(self.spark, self.path + "/delta", DELTA_SCHEMA).select(*DELTA_SCHEMA.fieldNames())
         return (base.unionByName(deltas).groupBy(*CELL_KEY)
-                .agg(F.max_by("value", "_order").alias("value")))
+                .agg(F.max_by(F.struct("value", "pos"), arrival_order()).alias("last"))
+                .select(*CELL_KEY, "last.value", "last.pos"))
+
+    def read(self) -> DataFrame:
+        return self._latest().select(*CELL.fieldNames())
 
     def compact(self, new_path: str) -> "CellTable":
-        """Write the current cells as the base of a new table at ``new_path``."""
+        """Write the current cells, with their arrival positions, as the base of a new table at ``new_path``."""
         target = CellTable(self.spark, new_path, self.families)
-        self.read().write.mode("errorifexists").parquet(target.path + "/base")
+        self._latest().write.mode("errorifexists").parquet(target.path + "/base")
         families = self.spark.createDataFrame([(f,) for f in self.families], "family string")
         families.write.mode("errorifexists").parquet(target.path + "/families")
         return target

@@ -9,7 +9,7 @@ to a new base. A table format with MERGE support can replace this class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,11 @@ POSITION_TYPE = T.StructType([
 DELTA_SCHEMA = T.StructType(list(KEYED_ROW.fields) + [T.StructField("pos", POSITION_TYPE)])
 
 
+def arrival_order() -> Column:
+    """Sorts stored rows by arrival; seeded rows have no position and come first."""
+    return F.struct(F.col("pos").isNotNull().alias("arrived"), F.col("pos"))
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -53,16 +58,19 @@ class KeyedTable:
         write_batch(reduced.select(*KEYED_COLUMNS, "pos"), self.delta_path, writer, batch_id)
 
     def compact(self, new_path: str) -> "KeyedTable":
-        """Write the current rows as the base of a new table at ``new_path``
-        (nothing is removed here); readers switch to the new table."""
+        """Write the current rows, with their arrival positions, as the base of a new table at ``new_path``.
+
+        Nothing is removed here; readers and writers switch to the new table.
+        A later write with an earlier position loses there as it would here.
+        """
         target = KeyedTable(self.spark, new_path)
-        self.read().write.mode("errorifexists").parquet(target.base_path)
+        self._latest().write.mode("errorifexists").parquet(target.base_path)
         return target
 
+    def _latest(self) -> DataFrame:
+        base = self.spark.read.schema(DELTA_SCHEMA).parquet(self.base_path)
+        deltas = read_batches(self.spark, self.delta_path, DELTA_SCHEMA).select(*DELTA_SCHEMA.fieldNames())
+        return latest_by_key(base.unionByName(deltas), values=[*KEYED_COLUMNS[1:], "pos"], order=arrival_order())
+
     def read(self) -> DataFrame:
-        base = (self.spark.read.schema(KEYED_ROW).parquet(self.base_path)
-                .withColumn("_order", F.struct(F.lit(0).alias("gen"), F.lit(None).cast(POSITION_TYPE).alias("pos"))))
-        deltas = (read_batches(self.spark, self.delta_path, DELTA_SCHEMA)
-                  .withColumn("_order", F.struct(F.lit(1).alias("gen"), F.col("pos").alias("pos")))
-                  .select(*KEYED_COLUMNS, "_order"))
-        return latest_by_key(base.unionByName(deltas), order=F.col("_order")).select(*KEYED_COLUMNS)
+        return self._latest().select(*KEYED_COLUMNS)

@@ -37,15 +37,10 @@ def write_text_batch(decoded: DataFrame, path: str, writer: str, batch_id: int,
                      max_records_per_file: int = DEFAULT_MAX_RECORDS) -> None:
     """Write one batch under its hourly buckets.
 
-    Rows are range-partitioned on (bucket, arrival position) first, so each
-    task writes a contiguous run of buckets (files grow with tasks plus
-    buckets, not tasks times buckets) and a busy hour still spreads over
-    several tasks.
+    Record times follow offsets, so each task of a scan holds few hours and
+    writes its own files there, without a shuffle.
     """
-    rows = (decoded.select("value", utc_hour_bucket(F.col("log_time")).alias("bucket"),
-                           "log_offset", "partition_id", "topic")
-            .repartitionByRange("bucket", "log_offset", "partition_id", "topic")
-            .select("value", "bucket"))
+    rows = with_bucket(decoded)
     write_batch(rows, path, writer, batch_id, fmt="text", partition_by=("bucket",),
                 max_records_per_file=max_records_per_file)
 

@@ -1,8 +1,8 @@
 """Reading the Parquet tables a job works on.
 
 A data folder holds one ``<name>.parquet`` file or directory per table. Batch
-reads use the path directly. File streams need a directory to watch, so a
-stream watches the folder and keeps only the table's files.
+reads use the path directly. A stream reads it as a path pattern, because
+Spark takes a single file as a stream's source only in that form.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Files that one micro-batch of a table stream reads at most.
+BATCH_FILES = 256
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -23,17 +27,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table that land in ``folder``.
+                 max_files_per_trigger: int | None = BATCH_FILES) -> DataFrame:
+    """Stream the files of one table.
 
     ``<folder>/<name>.parquet`` may be a single file or a directory of part
-    files; new files matching it are picked up as they arrive.
+    files; new part files are picked up as they arrive. A micro-batch reads
+    ``max_files_per_trigger`` files at most, or all there are with None.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.option("pathGlobFilter", f"{name}.parquet")
-            .parquet(folder.rstrip("/")))
+    return stream_dir(spark, f"{table_path(folder, name)[:-1]}[t]", schema, max_files_per_trigger)
 
 
 def stream_dir(spark: SparkSession, path: str, schema: StructType,

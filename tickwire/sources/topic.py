@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.schemas import TOPIC_RECORD
-from tickwire.sources.tables import read_table, stream_table
+from tickwire.sources.tables import BATCH_FILES, read_table, stream_table
 
 DEFAULT_TOPICS = ("market-quotes", "market_quotes_alt")
 
 
 def read_topic(spark: SparkSession, folder: str, topics: Sequence[str] | None = DEFAULT_TOPICS,
                streaming: bool = False, table: str = "quote_log",
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = BATCH_FILES) -> DataFrame:
     """All records of the given topics from the earliest offset, nulls kept.
 
     ``topics=None`` keeps every topic. The filter on ``topic`` reaches the
