@@ -88,7 +88,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
             for text, label in zip(batch["text"], batch["label"]):
                 counts[label > 0].update(terms_of(text))
             terms = list(counts[0].keys() | counts[1].keys())
-            yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms],
+            yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "toxic": [counts[1][t] for t in terms],
                                 "clean": [counts[0][t] for t in terms]})
 
     return (sample.mapInPandas(count, "term string, toxic long, clean long")
