@@ -24,8 +24,9 @@ def unescape(text: Column) -> Column:
 def best_leaves(nodes: DataFrame, branches: int) -> tuple[DataFrame, list[DataFrame]]:
     """The ``branches`` best leaves of each tree, and tables of every node's ancestor 1, 2, 4, 8 ... steps up.
 
-    Each round joins the table with itself and doubles the steps, so the
-    number of rounds is the logarithm of the longest path. A leaf's score is
+    Each round joins the nodes that haven't reached a root yet with the table
+    and doubles their steps, so the number of rounds is the logarithm of the
+    longest path. A leaf's score is
     the mean over its path; ties go to the smaller node.
     """
     parents = nodes.select("tree_id", F.col("parent_id").alias("node_id")).dropna().distinct()
@@ -38,9 +39,10 @@ def best_leaves(nodes: DataFrame, branches: int) -> tuple[DataFrame, list[DataFr
         jumps.append(reach)
         above = reach.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
                              F.col("steps").alias("more"), F.col("total").alias("rest"))
-        reach = stored(reach.join(above, ["tree_id", "up"], "left").select(
+        further = reach.filter("up is not null").join(above, ["tree_id", "up"], "left").select(
             "tree_id", "node_id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")), "reply-reach")
+            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"))
+        reach = stored(reach.filter("up is null").unionByName(further), "reply-reach")
         rounds -= 1
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "node_id")
     leaves = (reach.filter("up is null").join(parents, ["tree_id", "node_id"], "left_anti")
