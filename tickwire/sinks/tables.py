@@ -41,8 +41,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str
         if "." in name:
             where = f" LOCATION '{database_location}'" if database_location else ""
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}{where}")
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
     return spark.read.schema(schema).parquet(path)
 
 
