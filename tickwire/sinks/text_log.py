@@ -38,9 +38,13 @@ def write_text_batch(decoded: DataFrame, path: str, writer: str, batch_id: int,
     """Write one batch under its hourly buckets.
 
     Record times follow offsets, so each task of a scan holds few hours and
-    writes its own files there, without a shuffle.
+    writes its own files there, without a shuffle. Only a batch with fewer
+    partitions than there are cores is dealt out, by hour.
     """
     rows = with_bucket(decoded)
+    cores = decoded.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, "bucket")
     write_batch(rows, path, writer, batch_id, fmt="text", partition_by=("bucket",),
                 max_records_per_file=max_records_per_file)
 
