@@ -87,9 +87,9 @@ def test_partial_put_keeps_other_cells(spark):
     assert looked.count() == 3
 
 
-def test_change_log_with_small_time_chunks_equals_plain_window(spark, folder):
+def test_change_log_with_small_chunks_equals_plain_window(spark, folder):
     puts = R.cell_puts(spark, folder)
-    assert bag(C.cell_change_log(puts, chunk_seconds=60).collect()) == bag(C.cell_change_log(puts, 10 ** 8).collect())
+    assert bag(C.cell_change_log(puts, chunk_rows=3).collect()) == bag(C.cell_change_log(puts, 10 ** 8).collect())
 
 
 def test_cell_rows_map_with_colliding_names(spark):

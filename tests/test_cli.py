@@ -1,8 +1,10 @@
 """The command-line runner."""
 
+import os
 import tempfile
 
 from tickwire import cli
+from tickwire.plans.pipelines import read_quote_history
 
 
 def test_lists_every_named_job(capsys):
@@ -18,3 +20,14 @@ def test_runs_a_job_and_writes_it(spark, sf001):
     written = spark.read.parquet(out)
     assert written.columns == ["symbol_id", "minute", "open", "high", "low", "close", "quotes"]
     assert written.count() > 0
+
+
+def test_pipeline_resumes_on_its_checkpoint(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tickwire-cli-")
+    arguments = ["quote_history", sf001, f"{run}/quotes", "--checkpoint", f"{run}/progress"]
+    assert cli.main(arguments) == 0
+    first = read_quote_history(spark, f"{run}/quotes").count()
+    assert cli.main(arguments) == 0
+    again = read_quote_history(spark, f"{run}/quotes")
+    assert again.count() == first > 0
+    assert os.listdir(f"{run}/progress/commits") and "1" not in os.listdir(f"{run}/progress/commits")

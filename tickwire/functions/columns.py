@@ -35,7 +35,8 @@ JUDGE_SCHEMA = T.StructType(
     + [T.StructField("ask_num", T.DoubleType()), T.StructField("bid_num", T.DoubleType()),
        T.StructField("seq_int", T.StringType()),
        T.StructField("price_num", T.DoubleType()), T.StructField("size_num", T.DoubleType()),
-       T.StructField("side", T.StringType())]
+       T.StructField("side", T.StringType()),
+       T.StructField("ask_size_num", T.DoubleType()), T.StructField("bid_size_num", T.DoubleType())]
 )
 
 FIELD_TYPES_SCHEMA = T.ArrayType(
@@ -62,7 +63,7 @@ def _judge_frame(values: pd.Series, key_field: str, default_key: str) -> pd.Data
     frame = pd.DataFrame.from_records(rows, columns=list(JUDGE_FIELDS))
     if frame.empty:
         frame = pd.DataFrame({name: pd.Series(dtype="object") for name in JUDGE_FIELDS})
-    for name in ("ask_num", "bid_num", "price_num", "size_num"):
+    for name in ("ask_num", "bid_num", "price_num", "size_num", "ask_size_num", "bid_size_num"):
         frame[name] = frame[name].astype("float64")
     return frame
 
@@ -104,6 +105,11 @@ normalize_json = F.pandas_udf(_normalize_batch, T.StringType()).asNondeterminist
 json_field_types = F.pandas_udf(_field_types_batch, FIELD_TYPES_SCHEMA).asNondeterministic()
 
 
+def finite(number: Column) -> Column:
+    """True for a number that is neither NaN nor infinite; False for NULL."""
+    return number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+
+
 def decode_utf8(col: Column | str) -> Column:
     """UTF-8 bytes to text; each invalid byte sequence becomes U+FFFD."""
     return F.make_valid_utf8(F.col(col).cast("string") if isinstance(col, str) else col.cast("string"))

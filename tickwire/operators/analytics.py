@@ -7,27 +7,23 @@ booleans, nulls and NaN are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire.config import materialize
-from tickwire.functions.columns import exchange_instant, floor_time, integer_sort_key, log_position
+from tickwire.functions.columns import exchange_instant, finite, floor_time, integer_sort_key, log_position
 from tickwire.operators.messages import POSITION, accepted
 from tickwire.operators.sequence import (
     DEFAULT_CHUNK_ROWS, offset_chunk, previous_value, running_max,
 )
 
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def numeric_quotes(inspected: DataFrame, finite: bool = True) -> DataFrame:
+def numeric_quotes(inspected: DataFrame, only_finite: bool = True) -> DataFrame:
     """Accepted messages of type 'quote' with a string symbol and numeric prices."""
     m = accepted(inspected)
     cond = (F.col("msg.type") == "quote") & F.col("msg.symbol").isNotNull()
-    if finite:
-        cond = cond & _finite(F.col("msg.ask_num")) & _finite(F.col("msg.bid_num"))
+    if only_finite:
+        cond = cond & finite(F.col("msg.ask_num")) & finite(F.col("msg.bid_num"))
     else:
         cond = cond & F.col("msg.ask_num").isNotNull() & F.col("msg.bid_num").isNotNull() \
             & ~F.isnan("msg.ask_num") & ~F.isnan("msg.bid_num")
@@ -39,7 +35,7 @@ def numeric_quotes(inspected: DataFrame, finite: bool = True) -> DataFrame:
 
 def crossed_quotes(inspected: DataFrame) -> DataFrame:
     """Quotes whose bid is not below the ask (spread zero or negative)."""
-    q = numeric_quotes(inspected, finite=False)
+    q = numeric_quotes(inspected, only_finite=False)
     return (q.where(F.col("bid_price") >= F.col("ask_price"))
             .select(*POSITION, "symbol_id", "ask_price", "bid_price",
                     (F.col("ask_price") - F.col("bid_price")).alias("spread")))
@@ -91,7 +87,7 @@ def trade_minute_volume(judged: DataFrame) -> DataFrame:
     """
     m = accepted(judged).where(
         (F.col("msg.type") == "trade") & F.col("msg.symbol").isNotNull()
-        & _finite(F.col("msg.price_num")) & _finite(F.col("msg.size_num")))
+        & finite(F.col("msg.price_num")) & finite(F.col("msg.size_num")))
     t = m.select(*POSITION, F.col("msg.symbol").alias("symbol_id"),
                  exchange_instant(F.col("msg.row_key")).alias("instant"),
                  F.col("msg.price_num").alias("price"), F.col("msg.size_num").alias("size"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.columns import log_position
 from tickwire.functions.jsontext import QUOTE_FIELDS
-from tickwire.operators.sequence import previous_value, time_chunk
+from tickwire.operators.sequence import DEFAULT_CHUNK_ROWS, previous_value, sized_time_chunk
 
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
 
@@ -64,10 +64,13 @@ def cell_rows_map(latest: DataFrame) -> DataFrame:
             .withColumn("n_cells", F.size("cells").cast("long")))
 
 
-def cell_change_log(puts: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    """Every cell write with the value it replaced and whether the cell changed."""
+def cell_change_log(puts: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every cell write with the value it replaced and whether the cell changed.
+
+    Cells written very often are worked on in chunks of at most ``chunk_rows`` writes.
+    """
     out = previous_value(puts, CELL_KEY, ["put_time", "put_id", "cell_id"], F.col("cell_value"),
-                         "previous_value", time_chunk("put_time", chunk_seconds))
+                         "previous_value", sized_time_chunk(puts, CELL_KEY, "put_time", chunk_rows))
     changed = F.col("previous_value").isNull() | (F.col("previous_value") != F.col("cell_value"))
     return out.select("cell_id", *CELL_KEY, "cell_value", "previous_value", changed.alias("changed"))
 
@@ -94,6 +97,24 @@ def merge_cells(existing: DataFrame, newer: DataFrame) -> DataFrame:
             .select(*key, F.coalesce(F.col("_new"), F.col("_old")).alias("value")))
 
 
+def store_differences(keyed: DataFrame, cells: DataFrame, family: str = "cf1") -> DataFrame:
+    """Rows on which a keyed table and a cell table disagree: (row_key, status, fields).
+
+    ``status`` is only_keyed, only_cells or differs; ``fields`` names the
+    quote fields whose values differ, a missing row or cell counting as NULL.
+    Cells of other families and qualifiers don't count.
+    """
+    counted = cells.where((F.col("family") == family) & F.col("qualifier").isin(list(QUOTE_FIELDS)))
+    rows = from_cells(counted, family=family).select("row_key", F.struct(*QUOTE_FIELDS).alias("cells"))
+    both = keyed.select("row_key", F.struct(*QUOTE_FIELDS).alias("keyed")).join(rows, "row_key", "full_outer")
+    fields = F.array_compact(F.array(*(F.when(~F.col(f"keyed.{f}").eqNullSafe(F.col(f"cells.{f}")), F.lit(f))
+                                       for f in sorted(QUOTE_FIELDS))))
+    status = (F.when(F.col("cells").isNull(), "only_keyed").when(F.col("keyed").isNull(), "only_cells")
+              .when(F.size("fields") > 0, "differs"))
+    return (both.withColumn("fields", fields).withColumn("status", status)
+            .where(F.col("status").isNotNull()).select("row_key", "status", "fields"))
+
+
 # Equivalent SQL (DuckDB dialect, tables as views) stating the same results.
 
 LATEST_CELLS_SQL = """

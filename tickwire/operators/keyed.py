@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwire.config import materialize
 from tickwire.functions.columns import integer_sort_key, log_position
 from tickwire.functions.jsontext import QUOTE_FIELDS
-from tickwire.operators.sequence import running_max, time_chunk
+from tickwire.operators.sequence import DEFAULT_CHUNK_ROWS, running_max, sized_time_chunk
 from tickwire.schemas import KEYED_COLUMNS
 
 VALUE_COLUMNS = list(QUOTE_FIELDS)
@@ -107,7 +107,7 @@ def lookup_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("r.row_key").alias("row_key"), *[F.col("s." + c).alias(c) for c in VALUE_COLUMNS])
 
 
-def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Answer each request with the keyed row as it stood at the request time:
     the last message (arrival order) with that key whose record time is at
     or before ``requested_at``.
@@ -115,8 +115,8 @@ def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_second
     An as-of join without pairing requests and messages: both are put on one
     time line per key (messages before requests at equal times), and each
     request takes the running maximum of (arrival position, row) over the
-    messages before it. The running maximum is chunked by hour, so a hot key
-    does not land in one task. Messages of keys that no request names are
+    messages before it. The running maximum works on chunks of at most
+    ``chunk_rows`` rows, so a hot key does not land in one task. Messages of keys that no request names are
     dropped first by a semi join.
     """
     req = requests.select("request_id", "row_key", "requested_at")
@@ -128,8 +128,9 @@ def lookup_as_of_request(projected: DataFrame, requests: DataFrame, chunk_second
     r = (req.where(F.col("row_key").isNotNull())
          .select("row_key", F.col("requested_at").alias("t"), F.lit(1).alias("kind"), "request_id",
                  F.lit(None).cast(m.schema["val"].dataType).alias("val")))
-    line = running_max(m.unionByName(r), ["row_key"], ["t", "kind", "request_id"], F.col("val"), "last",
-                       time_chunk("t", chunk_seconds), inclusive=True)
+    line = m.unionByName(r)
+    line = running_max(line, ["row_key"], ["t", "kind", "request_id"], F.col("val"), "last",
+                       sized_time_chunk(line, ["row_key"], "t", chunk_rows), inclusive=True)
     answers = line.where(F.col("kind") == 1).select("request_id", "last")
     out = req.join(answers, "request_id", "left")
     return out.select(

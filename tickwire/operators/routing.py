@@ -10,9 +10,12 @@ is compared with every subscription.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.config import materialize
 from tickwire.operators.joins import join_dimension
 from tickwire.operators.messages import POSITION, accepted
 
@@ -34,37 +37,58 @@ def symbol_suffixes(symbol):
                                       lambda i: F.array_join(F.slice(parts, i, n - i + 1), "_")))
 
 
-def route_by_subscription(inspected: DataFrame, subs: DataFrame) -> DataFrame:
-    """One row per (subscription, accepted message) that matches, labelled
-    'heartbeat' or 'data'; a message matches a subscription at most once,
-    as a heartbeat when both apply.
+def matching_subscriptions(what: DataFrame, subs: DataFrame) -> DataFrame:
+    """(what, subscription_id, matched_as) for every struct ``what`` of (type, symbol) that a subscription asks for.
 
-    Each message offers its match keys in one pass: ('heartbeat', '') when it
-    is a heartbeat, and (type, suffix) for every suffix of its symbol. One
-    join with the subscription rules (heartbeat rules and data rules in one
-    table) finds all matches.
+    Each kind of message offers its match keys: ('heartbeat', '') when it is
+    a heartbeat, and (type, suffix) for every suffix of its symbol. One join
+    with the subscription rules (heartbeat rules and data rules in one table)
+    finds all matches.
     """
-    m = accepted(inspected).select(*POSITION, F.col("msg.type").alias("type"), F.col("msg.symbol").alias("symbol"))
-    heartbeat_offer = F.when(F.col("type") == "heartbeat", F.array(
+    heartbeat_offer = F.when(F.col("what.type") == "heartbeat", F.array(
         F.struct(F.lit("heartbeat").alias("kind"), F.lit("heartbeat").alias("match_type"), F.lit("").alias("suffix"))))
-    data_offers = F.when(F.col("type").isNotNull(), F.transform(
-        symbol_suffixes(F.col("symbol")),
-        lambda sfx: F.struct(F.lit("data").alias("kind"), F.col("type").alias("match_type"), sfx.alias("suffix"))))
+    data_offers = F.when(F.col("what.type").isNotNull(), F.transform(
+        symbol_suffixes(F.col("what.symbol")),
+        lambda sfx: F.struct(F.lit("data").alias("kind"), F.col("what.type").alias("match_type"), sfx.alias("suffix"))))
     empty = F.array().cast("array<struct<kind:string,match_type:string,suffix:string>>")
-    offers = F.concat(F.coalesce(heartbeat_offer, empty), F.coalesce(data_offers, empty))
-    keyed = m.select(*POSITION, F.explode(offers).alias("o")).select(
-        *POSITION, F.col("o.kind").alias("kind"), F.col("o.match_type").alias("match_type"),
-        F.col("o.suffix").alias("suffix"))
+    offers = what.distinct().select("what", F.inline(F.concat(F.coalesce(heartbeat_offer, empty), F.coalesce(data_offers, empty))))
     hb_rules = subs.where(F.col("heartbeat") == F.lit(True)).select(
         "subscription_id", F.lit("heartbeat").alias("kind"), F.lit("heartbeat").alias("match_type"),
         F.lit("").alias("suffix"))
     data_rules = subscription_rules(subs).select(
         "subscription_id", F.lit("data").alias("kind"), F.col("type").alias("match_type"), "suffix")
-    rules = hb_rules.unionByName(data_rules)
-    matches = join_dimension(keyed, rules, ["kind", "match_type", "suffix"], salt_from=POSITION)
-    return (matches.groupBy("subscription_id", *POSITION)
-            .agg(F.max("kind").alias("matched_as"))
-            .select(*POSITION, "subscription_id", "matched_as"))
+    matches = offers.join(hb_rules.unionByName(data_rules), ["kind", "match_type", "suffix"])
+    return matches.groupBy("what", "subscription_id").agg(F.max("kind").alias("matched_as"))
+
+
+def _with_kind(inspected: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return accepted(inspected).select(*columns, F.struct("msg.type", "msg.symbol").alias("what"))
+
+
+def route_by_subscription(inspected: DataFrame, subs: DataFrame) -> DataFrame:
+    """One row per (subscription, accepted message) that matches, labelled
+    'heartbeat' or 'data'; a message matches a subscription at most once,
+    as a heartbeat when both apply.
+
+    Every distinct (type, symbol) is matched once; the messages are joined to
+    that result, so neither they nor their matches are shuffled while it is
+    small.
+    """
+    m = materialize(_with_kind(inspected, POSITION))
+    matched = materialize(matching_subscriptions(m.select("what"), subs))
+    return join_dimension(m, matched, ["what"], salt_from=POSITION).select(*POSITION, "subscription_id", "matched_as")
+
+
+def route_to_clients(inspected: DataFrame, subs: DataFrame) -> DataFrame:
+    """Every accepted message once for each client with a matching subscription, with all columns but ``msg``.
+
+    ``inspected`` is read twice: once for its distinct kinds of message, once for the messages.
+    """
+    m = _with_kind(inspected, [c for c in inspected.columns if c != "msg"])
+    clients = materialize(matching_subscriptions(m.select("what"), subs)
+                          .join(subs.select("subscription_id", "client_name"), "subscription_id")
+                          .select("what", "client_name").distinct())
+    return join_dimension(m, clients, ["what"], salt_from=POSITION).drop("what")
 
 
 def subscription_coverage(routes: DataFrame, subs: DataFrame) -> DataFrame:

@@ -38,6 +38,22 @@ def time_chunk(col: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def sized_time_chunk(df: DataFrame, group: Sequence[str], col: str, max_rows: int = DEFAULT_CHUNK_ROWS) -> Column:
+    """Chunk id for a timestamp column, with no chunk of any group above ``max_rows`` rows.
+
+    Starts with hours and narrows them by the fullest chunk, which one
+    aggregation of ``df`` measures. Only rows of one microsecond can't be
+    parted.
+    """
+    width = 3_600_000_000
+    while True:
+        chunk = F.floor(F.unix_micros(F.col(col)) / F.lit(width)).cast("long")
+        fullest = df.groupBy(*group, chunk.alias("_chunk")).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= max_rows or width == 1:
+            return chunk
+        width = max(1, width * max_rows // fullest)
+
+
 def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column,
                 out: str, chunk: Column, inclusive: bool = False) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows of the group in

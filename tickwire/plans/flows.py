@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tickwire.config import new_run_dir
 from tickwire.operators import analytics, messages as msgs
+from tickwire.operators.cells import store_differences
 from tickwire.operators.keyed import quotes_keyed_rows
 from tickwire.plans import pipelines as P
 from tickwire.plans import reports as R
@@ -24,7 +25,7 @@ from tickwire.sinks.cells import CellTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import read_text_log
-from tickwire.sinks.topic import read_published, stream_published
+from tickwire.sinks.topic import PUBLISHED, parquet_topic, read_published, stream_published
 from tickwire.sources import read_feed_frames, read_topic, table_path
 from tickwire.sources.tables import BATCH_FILES
 from tickwire.streaming.runner import run_pipeline
@@ -224,6 +225,30 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01, batch_file
     return analytics.frequent_symbols(counts, min_share)
 
 
+def typed_quote_history(spark, folder, batch_files: int = BATCH_FILES):
+    """Stream the topic into a typed history of all quotes, stored by exchange day."""
+    run = new_run_dir(spark, "typed_quote_history")
+    P.run_quote_history(_topic_stream(spark, folder, batch_files), f"{run}/quotes", f"{run}/_checkpoints/quotes")
+    return P.read_quote_history(spark, f"{run}/quotes")
+
+
+def publish_to_clients(spark, folder, batch_files: int = BATCH_FILES):
+    """Publish to each client's own topic the messages its subscriptions ask for."""
+    run = new_run_dir(spark, "publish_to_clients")
+    checkpoint = f"{run}/_checkpoints/clients"
+    P.run_client_topics(_topic_stream(spark, folder, batch_files), R.subscriptions(spark, folder),
+                        parquet_topic(f"{run}/topics", writer_id(checkpoint)), checkpoint)
+    return read_batches(spark, f"{run}/topics", PUBLISHED).select(
+        F.col("topic").alias("target_topic"), F.col("source_topic").alias("topic"), "partition_id",
+        F.col("source_offset").alias("log_offset"), "msg_key", F.col("payload").alias("value"))
+
+
+def reconcile_stores(spark, folder, batch_files: int = BATCH_FILES):
+    """Load the topic into the existing keyed and cell tables, then list the rows on which they disagree."""
+    return store_differences(upsert_stored_quotes(spark, folder, batch_files),
+                             merge_log_into_cells(spark, folder, batch_files=batch_files))
+
+
 def mirror_topic(spark, folder, target: str = "market-quotes-mirror", batch_files: int = BATCH_FILES):
     """Publish decoded messages to another topic, keeping per-partition order
     and no key; offsets follow the order of the source."""

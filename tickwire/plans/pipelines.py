@@ -25,14 +25,19 @@ from pyspark.sql import types as T
 
 from tickwire.config import materialize
 from tickwire.operators import messages as msgs
+from tickwire.operators.cells import latest_message_cells, to_cells
 from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames
+from tickwire.operators.keyed import quotes_keyed_rows
+from tickwire.operators.quotes import typed_quotes
+from tickwire.operators.routing import route_to_clients
+from tickwire.schemas import EXCHANGE_DAY, QUOTE_HISTORY
 from tickwire.sinks.cells import CellTable
 from tickwire.sinks.console import print_batch
 from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
-from tickwire.sinks.topic import PUBLISHED, publish_batch
+from tickwire.sinks.topic import PUBLISHED, parquet_topic
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
 QUARANTINE_COLUMNS = ["topic", "partition_id", "log_offset", "value", "reason"]
@@ -111,7 +116,7 @@ def both(*sinks: BatchSink) -> BatchSink:
 
 def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str | None,
                     checkpoint: str, trigger: dict | None = None, table_name: str | None = None,
-                    wait: bool = True, on_error: str = "quarantine") -> KeyedTable:
+                    wait: bool = True, on_error: str = "quarantine", write: BatchSink | None = None) -> KeyedTable:
     """Topic -> keyed quote table.
 
     ``on_error``: ``quarantine`` writes rejected messages with their reason
@@ -119,16 +124,22 @@ def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, qu
     the first batch holding one, before that batch writes anything. With
     ``wait=False`` the stream keeps running in the background (use a
     processing-time trigger); ``KeyedTable.read`` shows the table at any time.
+    ``write`` puts the rows into another store instead: it gets the last row
+    of each key in every batch, in order, and must replace rows whole.
     """
     table = KeyedTable(spark, table_path)
     table.ensure(table_name)
     w = writer_id(checkpoint)
+    store = keyed_sink(table, w)
+    if write:
+        def store(inspected: DataFrame, batch_id: int) -> None:
+            write(quotes_keyed_rows(msgs.project_quotes(inspected)), batch_id)
     if on_error == "quarantine":
-        sink = both(quarantine_sink(spark, quarantine_path, w), keyed_sink(table, w))
+        sink = both(quarantine_sink(spark, quarantine_path, w), store)
     elif on_error == "skip":
-        sink = keyed_sink(table, w)
+        sink = store
     elif on_error == "fail":
-        sink = both(fail_on_reject(), keyed_sink(table, w))
+        sink = both(fail_on_reject(), store)
     else:
         raise ValueError(f"on_error must be quarantine, skip or fail, not {on_error!r}")
     run_pipeline(records, judged(sink), checkpoint, trigger, wait=wait)
@@ -136,9 +147,9 @@ def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, qu
 
 
 def run_quarantine(spark: SparkSession, records: DataFrame, quarantine_path: str, checkpoint: str,
-                   trigger: dict | None = None) -> None:
+                   trigger: dict | None = None, wait: bool = True) -> None:
     run_pipeline(records, judged(quarantine_sink(spark, quarantine_path, writer_id(checkpoint))),
-                 checkpoint, trigger)
+                 checkpoint, trigger, wait=wait)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -147,11 +158,20 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_cell_table(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
-                   trigger: dict | None = None, family: str = "cf1") -> CellTable:
-    """Topic -> wide-column cell table with read-back of each batch."""
+                   trigger: dict | None = None, wait: bool = True, family: str = "cf1",
+                   write: BatchSink | None = None) -> CellTable:
+    """Topic -> wide-column cell table with read-back of each batch.
+
+    ``write`` puts the cells into another store instead: it gets the last
+    value of each cell in every batch, in order.
+    """
     table = CellTable(spark, table_path, families=(family,))
     table.ensure()
-    run_pipeline(records, judged(cell_sink(table, writer_id(checkpoint), family)), checkpoint, trigger)
+    store = cell_sink(table, writer_id(checkpoint), family)
+    if write:
+        def store(inspected: DataFrame, batch_id: int) -> None:
+            write(latest_message_cells(to_cells(msgs.project_quotes(inspected), family)), batch_id)
+    run_pipeline(records, judged(store), checkpoint, trigger, wait=wait)
     return table
 
 
@@ -169,16 +189,16 @@ def decoded(sink: BatchSink) -> BatchSink:
 
 
 def run_documents(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
-                  field: str = "message", trigger: dict | None = None) -> DocumentTable:
+                  field: str = "message", trigger: dict | None = None, wait: bool = True) -> DocumentTable:
     """Topic -> append-only document table, one document per message."""
     table = DocumentTable(spark, table_path, field)
     table.ensure()
-    run_pipeline(records, decoded(document_sink(table, writer_id(checkpoint))), checkpoint, trigger)
+    run_pipeline(records, decoded(document_sink(table, writer_id(checkpoint))), checkpoint, trigger, wait=wait)
     return table
 
 
 def run_text_log(records: DataFrame, path: str, checkpoint: str,
-                 max_records_per_file: int = DEFAULT_MAX_RECORDS, trigger: dict | None = None) -> None:
+                 max_records_per_file: int = DEFAULT_MAX_RECORDS, trigger: dict | None = None, wait: bool = True) -> None:
     """Topic -> hourly text log, each batch committed in its own partitions
     under the hour buckets (a replayed batch rewrites only its own files).
     ``text_log_stream`` is the alternative through Spark's file sink."""
@@ -187,7 +207,7 @@ def run_text_log(records: DataFrame, path: str, checkpoint: str,
     def sink(dec: DataFrame, batch_id: int) -> None:
         write_text_batch(dec, path, w, batch_id, max_records_per_file)
 
-    run_pipeline(records, decoded(sink), checkpoint, trigger)
+    run_pipeline(records, decoded(sink), checkpoint, trigger, wait=wait)
 
 
 def console_sink(prefix: str | None = "Received: ") -> BatchSink:
@@ -198,14 +218,14 @@ def console_sink(prefix: str | None = "Received: ") -> BatchSink:
 
 
 def run_console(records: DataFrame, checkpoint: str, prefix: str = "Received: ",
-                trigger: dict | None = None) -> None:
+                trigger: dict | None = None, wait: bool = True) -> None:
     """Topic -> console, every message printed in full (at least once)."""
-    run_pipeline(records, decoded(console_sink(prefix)), checkpoint, trigger)
+    run_pipeline(records, decoded(console_sink(prefix)), checkpoint, trigger, wait=wait)
 
 
 def run_archive_fan_out(spark: SparkSession, records: DataFrame, docs_path: str, log_path: str,
                         checkpoint: str, max_records_per_file: int = DEFAULT_MAX_RECORDS,
-                        trigger: dict | None = None) -> DocumentTable:
+                        trigger: dict | None = None, wait: bool = True) -> DocumentTable:
     """One read of the topic feeding a document table (field ``value``) and
     the hourly text log; both are written per batch under one checkpoint."""
     table = DocumentTable(spark, docs_path, "value")
@@ -215,7 +235,7 @@ def run_archive_fan_out(spark: SparkSession, records: DataFrame, docs_path: str,
     def log_sink(dec: DataFrame, batch_id: int) -> None:
         write_text_batch(dec, log_path, w, batch_id, max_records_per_file)
 
-    run_pipeline(records, decoded_cached(both(document_sink(table, w), log_sink)), checkpoint, trigger)
+    run_pipeline(records, decoded_cached(both(document_sink(table, w), log_sink)), checkpoint, trigger, wait=wait)
     return table
 
 
@@ -230,13 +250,13 @@ def decoded_cached(sink: BatchSink) -> BatchSink:
 
 
 def run_documents_console(spark: SparkSession, records: DataFrame, docs_path: str, checkpoint: str,
-                          trigger: dict | None = None) -> DocumentTable:
+                          trigger: dict | None = None, wait: bool = True) -> DocumentTable:
     """One read feeding the document table (field ``message``) and the
     console (source text, unprefixed)."""
     table = DocumentTable(spark, docs_path, "message")
     table.ensure()
     w = writer_id(checkpoint)
-    run_pipeline(records, decoded_cached(both(document_sink(table, w), console_sink(None))), checkpoint, trigger)
+    run_pipeline(records, decoded_cached(both(document_sink(table, w), console_sink(None))), checkpoint, trigger, wait=wait)
     return table
 
 
@@ -266,16 +286,17 @@ def run_store_fan_out(spark: SparkSession, make_records, root: str, trigger: dic
 
 
 def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, rejects_path: str,
-                      checkpoint: str, topic: str, trigger: dict | None = None,
+                      checkpoint: str, topic: str, trigger: dict | None = None, wait: bool = True,
                       types: Sequence[str] = ("quote",), pairs: Sequence[str] = ("BTC/USD",),
-                      heartbeat: bool = True) -> None:
+                      heartbeat: bool = True, send: BatchSink | None = None) -> None:
     """Landed frames -> topic: drop copies and non-objects (kept aside with
     their reason), keep the subscription's messages, normalise and publish.
 
     Frames may land late or again, in any batch. A frame is skipped if its id
     has been published or rejected before; only ids within the batch's own
     range are compared, so the stream keeps no state. Records keep their
-    frame id, which decides their offset.
+    frame id, which decides their offset. ``send`` gets the same records, for
+    instance to pass them on to a broker (``kafka_topic``).
     """
     ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
@@ -294,32 +315,73 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
         judged = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(frames_rejected(judged), rejects_path, w, batch_id)
-            publish_batch(normalized_frames(judged, types, pairs, heartbeat).select(
+            records = normalized_frames(judged, types, pairs, heartbeat).select(
                 F.lit(topic).alias("topic"), F.lit(0).alias("partition_id"), F.lit("").alias("source_topic"),
                 F.col("frame_id").alias("source_offset"), F.col("received_at").alias("log_time"),
-                F.lit(None).cast("binary").alias("msg_key"), F.encode("value", "UTF-8").alias("payload")),
-                topic_path, w, batch_id)
+                F.lit(None).cast("binary").alias("msg_key"), F.encode("value", "UTF-8").alias("payload"))
+            both(parquet_topic(topic_path, w), *filter(None, [send]))(records, batch_id)
         finally:
             judged.unpersist()
 
-    run_pipeline(frames, sink, checkpoint, trigger)
+    run_pipeline(frames, sink, checkpoint, trigger, wait=wait)
 
 
 def run_mirror(spark: SparkSession, records: DataFrame, topic_path: str, checkpoint: str, target: str,
-               trigger: dict | None = None) -> None:
+               trigger: dict | None = None, wait: bool = True, send: BatchSink | None = None) -> None:
     """Topic -> another topic: decoded text as the value, no key, the same
     partition, in the source's order within each partition (topics by name,
-    then offset). A replayed batch republishes nothing new."""
+    then offset). A replayed batch republishes nothing new. ``send`` gets the
+    same records, for instance to pass them on to a broker (``kafka_topic``)."""
     ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(msgs.decode_messages(batch, keep=("log_time",)).select(
+        records = msgs.decode_messages(batch, keep=("log_time",)).select(
             F.lit(target).alias("topic"), "partition_id", F.col("topic").alias("source_topic"),
             F.col("log_offset").alias("source_offset"), "log_time", F.lit(None).cast("binary").alias("msg_key"),
-            F.encode("value", "UTF-8").alias("payload")), topic_path, w, batch_id)
+            F.encode("value", "UTF-8").alias("payload"))
+        both(parquet_topic(topic_path, w), *filter(None, [send]))(records, batch_id)
+
+    run_pipeline(records, sink, checkpoint, trigger, wait=wait)
+
+
+def run_client_topics(records: DataFrame, subscriptions: DataFrame, publish: BatchSink, checkpoint: str,
+                      trigger: dict | None = None, wait: bool = True) -> None:
+    """Topic -> a topic for each client, named after it, with the messages its subscriptions ask for.
+
+    A message is published once to a client, however many of its
+    subscriptions match, with its bytes unchanged and no key. ``publish`` is
+    the target, such as ``parquet_topic`` or ``kafka_topic``.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        inspected = msgs.inspect_messages(msgs.decode_messages(batch, keep=("log_time", "payload")), light=True)
+        inspected = inspected.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            publish(route_to_clients(inspected, subscriptions).select(
+                F.col("client_name").alias("topic"), "partition_id", F.col("topic").alias("source_topic"),
+                F.col("log_offset").alias("source_offset"), "log_time", F.lit(None).cast("binary").alias("msg_key"),
+                "payload"), batch_id)
+        finally:
+            inspected.unpersist()
+
+    run_pipeline(records, sink, checkpoint, trigger, wait=wait)
+
+
+def run_quote_history(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                      wait: bool = True) -> None:
+    """Topic -> typed quotes, stored by exchange day."""
+    w = writer_id(checkpoint)
+
+    def sink(dec: DataFrame, batch_id: int) -> None:
+        write_batch(typed_quotes(msgs.inspect_messages(dec, light=True)), path, w, batch_id, partition_by=("exchange_day",))
+
+    run_pipeline(records, decoded(sink), checkpoint, trigger, wait=wait)
+
 
-    run_pipeline(records, sink, checkpoint, trigger)
+def read_quote_history(spark: SparkSession, path: str) -> DataFrame:
+    """The typed quotes; a condition on ``exchange_day`` reads only those days."""
+    return read_batches(spark, path, QUOTE_HISTORY, partition_schema=EXCHANGE_DAY).select(
+        *msgs.POSITION, "symbol_id", "exchange_time", "exchange_day", "sequence", "ask_price", "ask_size", "bid_price", "bid_size")
 
 
 def _published_schema() -> T.StructType:

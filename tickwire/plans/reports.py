@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.operators import analytics, cells, keyed, messages as msgs, offsets, routing
+from tickwire.operators import analytics, cells, keyed, messages as msgs, offsets, quotes, routing
 from tickwire.operators import feed as feed_ops
 from tickwire.schemas import (
     CELL_PUT, COMMITTED_OFFSET, KEYED_COLUMNS, KEYED_ROW, LOOKUP_REQUEST, SUBSCRIPTION,
@@ -256,6 +256,16 @@ def trade_minute_volume(spark, folder):
     return analytics.trade_minute_volume(judged_messages(spark, folder))
 
 
+def trades_with_prevailing_quote(spark, folder):
+    """Every trade beside the quote in force for its symbol, with the quote's age and the effective spread."""
+    return quotes.trades_with_prevailing_quote(judged_messages(spark, folder))
+
+
+def consolidated_best_quotes(spark, folder, pair: str = "BTC/USD", max_age_seconds: int = 300):
+    """Best bid and ask of a pair across all venues at the end of every minute, and who offered them."""
+    return quotes.consolidated_best_quotes(judged_messages(spark, folder), pair, max_age_seconds)
+
+
 def spread_by_hour(spark, folder):
     """Quoted spread statistics per symbol and hour of record time."""
     return analytics.spread_by_hour(judged_messages(spark, folder))

@@ -70,3 +70,12 @@ COMMITTED_OFFSET = T.StructType([
     T.StructField("committed_offset", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
+
+# Typed quotes, stored in folders by exchange day.
+QUOTE_HISTORY = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition_id", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()), T.StructField("symbol_id", T.StringType()),
+    T.StructField("exchange_time", T.TimestampType()), T.StructField("sequence", T.LongType()),
+    T.StructField("ask_price", T.DoubleType()), T.StructField("ask_size", T.DoubleType()),
+    T.StructField("bid_price", T.DoubleType()), T.StructField("bid_size", T.DoubleType())])
+EXCHANGE_DAY = T.StructType([T.StructField("exchange_day", T.DateType())])

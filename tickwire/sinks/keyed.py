@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tickwire.functions.columns import log_position
 from tickwire.operators.keyed import latest_by_key
 from tickwire.schemas import KEYED_COLUMNS, KEYED_ROW
-from tickwire.sinks.tables import ensure_table, read_batches, write_batch
+from tickwire.sinks.tables import ensure_table, read_batches, register_table, write_batch
 
 POSITION_TYPE = T.StructType([
     T.StructField("log_offset", T.LongType()), T.StructField("partition_id", T.IntegerType()),
@@ -33,6 +33,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.writes_name: str | None = None
 
     @property
     def base_path(self) -> str:
@@ -42,9 +43,21 @@ class KeyedTable:
     def delta_path(self) -> str:
         return self.path + "/delta"
 
-    def ensure(self, name: str | None = None) -> None:
-        """Create the table with its eight text columns if it is absent."""
-        ensure_table(self.spark, self.base_path, KEYED_ROW, name=name)
+    def ensure(self, name: str | None = None, database_location: str | None = None) -> None:
+        """Create the table with its eight text columns if it is absent.
+
+        With ``name``, the catalog gets a view of that name with the current
+        rows, over a table ``<name>_writes`` of all rows written.
+        """
+        ensure_table(self.spark, self.base_path, KEYED_ROW)
+        if name:
+            self.writes_name = f"{name}_writes"
+            register_table(self.spark, self.writes_name, DELTA_SCHEMA, self.path, database_location)
+            fields = ", ".join(KEYED_COLUMNS[1:])
+            self.spark.sql(f"""
+                CREATE VIEW IF NOT EXISTS {name} AS SELECT row_key, last.* FROM (
+                  SELECT row_key, max_by(struct({fields}), struct(pos IS NOT NULL AS arrived, pos)) AS last
+                  FROM {self.writes_name} GROUP BY row_key)""")
 
     def seed(self, rows: DataFrame) -> None:
         """Write existing rows as the base snapshot (older than any message)."""
@@ -56,6 +69,8 @@ class KeyedTable:
         with_pos = projected.withColumn("pos", log_position())
         reduced = latest_by_key(with_pos, values=[*KEYED_COLUMNS[1:], "pos"], order=F.col("pos"))
         write_batch(reduced.select(*KEYED_COLUMNS, "pos"), self.delta_path, writer, batch_id)
+        if self.writes_name:
+            self.spark.catalog.refreshTable(self.writes_name)
 
     def compact(self, new_path: str) -> "KeyedTable":
         """Write the current rows, with their arrival positions, as the base of a new table at ``new_path``.

@@ -25,6 +25,17 @@ def writer_id(checkpoint: str) -> str:
     return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
+def register_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
+                   database_location: str | None = None) -> None:
+    """Put all Parquet files below ``path`` into the catalog as ``name``, with its database, unless they are there."""
+    if "." in name:
+        where = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}{where}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None,
                  partition_by: Sequence[str] = (), database_location: str | None = None) -> DataFrame:
     """Create an empty table at ``path`` if nothing is there; leave an existing
@@ -38,11 +49,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if name:
-        if "." in name:
-            where = f" LOCATION '{database_location}'" if database_location else ""
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}{where}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+        register_table(spark, name, schema, path, database_location)
     return spark.read.schema(schema).parquet(path)
 
 
