@@ -161,8 +161,8 @@ def test_chunked_sequence_helpers_equal_plain_windows(spark, sf01):
                        (A.heartbeat_gaps(inspected, chunk_rows=100), A.heartbeat_gaps(inspected, chunk_rows=1 << 40))]:
         assert bag(small.collect()) == bag(big.collect())
     reqs = R.lookup_keys(spark, sf01)
-    assert bag(K.lookup_as_of_request(proj, reqs, chunk_seconds=60).collect()) == \
-        bag(K.lookup_as_of_request(proj, reqs, chunk_seconds=10 ** 9).collect())
+    assert bag(K.lookup_as_of_request(proj, reqs, chunk_rows=5).collect()) == \
+        bag(K.lookup_as_of_request(proj, reqs, chunk_rows=1 << 40).collect())
     pos = positions(proj, ["partition_id"], ["topic", "log_offset"], "rank",
                     F.struct("topic", (F.col("log_offset") / 97).cast("long")))
     rows = pos.select("partition_id", "topic", "log_offset", "rank").collect()

@@ -79,3 +79,25 @@ def test_named_keyed_table_shows_its_current_rows(spark, sf001):
         assert bag(shown.collect()) == bag(table.read().collect()) == bag(model.keyed_rows(sf001).values())
     spark.sql("DROP VIEW keyed_quotes_of_test")
     spark.sql("DROP TABLE keyed_quotes_of_test_writes")
+
+
+def test_scheduled_run_without_news_changes_nothing(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tickwire-scheduled-")
+
+    def scheduled():
+        return P.run_keyed_report(spark, read_topic(spark, sf001, topics=None, streaming=True), f"{run}/keyed", f"{run}/q", f"{run}/cp")
+
+    rows = len(model.keyed_rows(sf001))
+    rejected = sum(m["reason"] is not None for m in model.messages(sf001))
+    assert scheduled() == (len(model.rows(sf001, "quote_log")), rejected, rows, rows, rows)
+    assert scheduled() == (0, 0, 0, 0, rows)
+
+
+def test_stored_table_and_documents_enter_the_catalog(spark, sf001):
+    stored = flows.ensure_keyed_table(spark, sf001)
+    assert bag(stored.collect()) == bag(flows.ensure_keyed_table(spark, sf001).collect()) == bag(
+        tuple(r[c] for c in KEYED_ROW.fieldNames()) for r in model.rows(sf001, "stored_quotes"))
+    documents = flows.quotes_to_documents(spark, sf001).count()
+    shown = {t.name: spark.table(f"market_data.{t.name}").count() for t in spark.catalog.listTables("market_data")}
+    assert stored.count() in [n for name, n in shown.items() if name.startswith("stored_quotes")]
+    assert documents in [n for name, n in shown.items() if name.startswith("documents")]

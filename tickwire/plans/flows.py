@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwire.config import new_run_dir
+from tickwire.config import new_run_dir, shared_dir
 from tickwire.operators import analytics, messages as msgs
 from tickwire.operators.cells import store_differences
 from tickwire.operators.keyed import quotes_keyed_rows
@@ -36,6 +36,12 @@ def _topic_stream(spark: SparkSession, folder: str, batch_files: int) -> DataFra
     return read_topic(spark, folder, topics=None, streaming=True, max_files_per_trigger=batch_files)
 
 
+def _catalog_entry(spark: SparkSession, table: str, path: str) -> dict:
+    """Name and database location of a table in the catalog. The name has a hash of the
+    path, so that tables of several folders or runs don't share an entry."""
+    return {"name": f"market_data.{table}_{writer_id(path)}", "database_location": f"{shared_dir(spark)}/tickwire/market_data.db"}
+
+
 def quotes_to_keyed_table(spark, folder, table_name: str | None = None, batch_files: int = BATCH_FILES):
     """Stream the topic into the keyed quote table (rejects to quarantine)."""
     run = new_run_dir(spark, "quotes_to_keyed_table")
@@ -101,8 +107,9 @@ def rebuild_keyed_from_archive(spark, folder, batch_files: int = BATCH_FILES):
 def quotes_to_documents(spark, folder, batch_files: int = BATCH_FILES):
     """Append every raw message to the document table (field ``message``)."""
     run = new_run_dir(spark, "quotes_to_documents")
-    return P.run_documents(spark, _topic_stream(spark, folder, batch_files), f"{run}/documents",
-                           f"{run}/_checkpoints/docs").read()
+    entry = _catalog_entry(spark, "documents", f"{run}/documents")
+    return P.run_documents(spark, _topic_stream(spark, folder, batch_files), f"{run}/documents", f"{run}/_checkpoints/docs",
+                           table_name=entry["name"], database_location=entry["database_location"]).read()
 
 
 def archive_fan_out(spark, folder, batch_files: int = BATCH_FILES):
@@ -147,9 +154,11 @@ def store_fan_out(spark, folder, batch_files: int = BATCH_FILES):
 
 
 def ensure_keyed_table(spark, folder, name: str | None = None):
-    """Create the keyed table if absent (here: the stored table, which exists)
-    and return its contents."""
-    return ensure_table(spark, table_path(folder, "stored_quotes"), KEYED_ROW, name=name)
+    """Create the keyed table, its database and its catalog entry if absent
+    (the stored table's files exist already) and return its contents."""
+    path = table_path(folder, "stored_quotes")
+    entry = {"name": name} if name else _catalog_entry(spark, "stored_quotes", path)
+    return ensure_table(spark, path, KEYED_ROW, **entry)
 
 
 def feed_to_topic(spark, folder, topic: str = "market_quotes_alt", batch_files: int = BATCH_FILES):

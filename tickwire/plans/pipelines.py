@@ -17,6 +17,7 @@ earliest offset into the same (converging) tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
 from tickwire.sinks.topic import PUBLISHED, parquet_topic
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
-QUARANTINE_COLUMNS = ["topic", "partition_id", "log_offset", "value", "reason"]
+QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition_id", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()), T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
 
 
 class ReadBackError(RuntimeError):
@@ -146,6 +149,37 @@ def run_keyed_table(spark: SparkSession, records: DataFrame, table_path: str, qu
     return table
 
 
+class RunReport(NamedTuple):
+    """What one run read and changed."""
+
+    records: int
+    rejected: int
+    keys_written: int
+    keys_new: int
+    table_rows: int
+
+
+def run_keyed_report(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str,
+                     checkpoint: str) -> RunReport:
+    """Topic -> keyed quote table, as a scheduled run: resume, read what has arrived, end and report.
+
+    A run that finds nothing new reads nothing and changes nothing.
+    """
+    table = KeyedTable(spark, table_path)
+    table.ensure()
+    w, before, sizes = writer_id(checkpoint), table.read().count(), {}
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        sizes[batch_id] = batch.count()
+
+    run_pipeline(records, both(count, judged(both(quarantine_sink(spark, quarantine_path, w), keyed_sink(table, w)))), checkpoint)
+    own = (F.col("writer") == w) & (F.col("batch") >= min(sizes)) if sizes else F.lit(False)
+    rejected = read_batches(spark, quarantine_path, QUARANTINE).where(own).count()
+    written = table.read_writes().where(own).select("row_key").distinct().count()
+    after = table.read().count()
+    return RunReport(sum(sizes.values()), rejected, written, after - before, after)
+
+
 def run_quarantine(spark: SparkSession, records: DataFrame, quarantine_path: str, checkpoint: str,
                    trigger: dict | None = None, wait: bool = True) -> None:
     run_pipeline(records, judged(quarantine_sink(spark, quarantine_path, writer_id(checkpoint))),
@@ -153,8 +187,7 @@ def run_quarantine(spark: SparkSession, records: DataFrame, quarantine_path: str
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    schema = spark.createDataFrame([], "topic string, partition_id int, log_offset long, value string, reason string").schema
-    return read_batches(spark, path, schema).select(*QUARANTINE_COLUMNS)
+    return read_batches(spark, path, QUARANTINE).select(*QUARANTINE.fieldNames())
 
 
 def run_cell_table(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
@@ -189,10 +222,11 @@ def decoded(sink: BatchSink) -> BatchSink:
 
 
 def run_documents(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
-                  field: str = "message", trigger: dict | None = None, wait: bool = True) -> DocumentTable:
+                  field: str = "message", trigger: dict | None = None, wait: bool = True,
+                  table_name: str | None = None, database_location: str | None = None) -> DocumentTable:
     """Topic -> append-only document table, one document per message."""
     table = DocumentTable(spark, table_path, field)
-    table.ensure()
+    table.ensure(table_name, database_location)
     run_pipeline(records, decoded(document_sink(table, writer_id(checkpoint))), checkpoint, trigger, wait=wait)
     return table
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch
+from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, register_table, write_batch
 
 POSITION_FIELDS = [T.StructField("topic", T.StringType()), T.StructField("partition_id", T.IntegerType()),
                    T.StructField("log_offset", T.LongType())]
@@ -28,10 +28,12 @@ class DocumentTable:
         self.path = path.rstrip("/")
         self.field = field
 
-    def ensure(self) -> None:
-        """Create the table if absent."""
+    def ensure(self, name: str | None = None, database_location: str | None = None) -> None:
+        """Create the table if absent; with ``name`` (``db.table``), the database and the catalog entry too."""
         schema = T.StructType(list(document_schema(self.field).fields) + list(BATCH_COLUMNS.fields))
         ensure_table(self.spark, self.path, schema, partition_by=("writer", "batch"))
+        if name:
+            register_table(self.spark, name, document_schema(self.field), self.path, database_location)
 
     def append_batch(self, docs: DataFrame, writer: str, batch_id: int) -> None:
         """``docs`` has id, the body field and the position columns."""

@@ -82,9 +82,13 @@ class KeyedTable:
         self._latest().write.mode("errorifexists").parquet(target.base_path)
         return target
 
+    def read_writes(self) -> DataFrame:
+        """What each batch wrote: rows with their arrival position, writer and batch."""
+        return read_batches(self.spark, self.delta_path, DELTA_SCHEMA)
+
     def _latest(self) -> DataFrame:
         base = self.spark.read.schema(DELTA_SCHEMA).parquet(self.base_path)
-        deltas = read_batches(self.spark, self.delta_path, DELTA_SCHEMA).select(*DELTA_SCHEMA.fieldNames())
+        deltas = self.read_writes().select(*DELTA_SCHEMA.fieldNames())
         return latest_by_key(base.unionByName(deltas), values=[*KEYED_COLUMNS[1:], "pos"], order=arrival_order())
 
     def read(self) -> DataFrame:
