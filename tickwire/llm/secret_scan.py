@@ -29,8 +29,8 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
 )
-# Change it with the rules: texts scanned under another version are scanned again.
-RULES_VERSION = "1"
+# Change it with the rules or the places they give: texts scanned under another version are scanned again.
+RULES_VERSION = "2"
 LEDGER_SCHEMA = "blob string, rules string, spans array<struct<start:bigint,kind_no:int,kind:string,end:bigint>>"
 
 
@@ -40,10 +40,12 @@ def blob_id(text: Column) -> Column:
 
 
 def find_secrets(texts: DataFrame) -> DataFrame:
-    """(blob, spans) for each row of (blob, text) with secrets; spans in code points, end exclusive.
+    """(blob, spans) for each blob in (blob, text) with secrets; spans in code points, end exclusive.
 
     Spark finds matches without their places. The text between them gives the
-    places: a match starts where all that comes before it ends.
+    places: a match starts where all that comes before it ends. Of a blob with
+    several rows the matches of one count; they are reduced here and not
+    before the search, so that no text is shuffled for it.
     """
     lower = F.lower("text")
     found = []
@@ -61,7 +63,8 @@ def find_secrets(texts: DataFrame) -> DataFrame:
                               F.when(likely if rule.hints else F.col("text").rlike(rule.pattern), matches).alias("matches")))
     before = Window.partitionBy("blob", "kind_no").orderBy("pos")
     rows = (texts.select("blob", F.explode(F.array(*found)).alias("found")).select("blob", "found.*")
-            .filter(F.size("matches") > 1).select("blob", "kind_no", "kind", "least", F.posexplode("matches").alias("pos", "m"))
+            .filter(F.size("matches") > 1).dropDuplicates(["blob", "kind_no"])
+            .select("blob", "kind_no", "kind", "least", F.posexplode("matches").alias("pos", "m"))
             .withColumn("end", F.sum(F.col("m.gap") + F.coalesce("m.size", F.lit(0))).over(before).cast("long"))
             .filter("m.value >= least"))
     span = F.struct((F.col("end") - F.col("m.size")).alias("start"), "kind_no", "kind", "end")
@@ -82,8 +85,8 @@ def scan_versions(versions: DataFrame, ledger_path: str) -> DataFrame:
     """Scan texts not yet scanned under these rules, add them to the ledger and return (doc_id, blob, spans) for every row.
 
     ``versions`` holds doc_id and text, one row for each version of a
-    document. Equal texts are one blob and are scanned once, in whichever run
-    first sees them. Every scanned blob enters the ledger, with null spans if
+    document. Equal texts are one blob and are scanned in whichever run first
+    sees them, in the rows with the smallest id that has the text. Every scanned blob enters the ledger, with null spans if
     it holds no secret. A run that fails before its write adds nothing; of a
     blob that two simultaneous runs add, either entry serves. Null texts
     count as empty, repeated rows return repeated.
