@@ -20,17 +20,23 @@ class Rule(NamedTuple):
     min_length: int = 1     # shorter matches are dropped, but what follows starts after them
 
 
+# A private key goes on to its END line. Where that is missing, it takes the lines of base64 that follow, with the headers of
+# encrypted keys; line breaks can be written as \n. Possessive repeats keep Java's matcher from recursing on long texts.
+_KEY_TO_END = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_LINES = (r"""(?:(?:[\s>"',|]|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{40,}+"""
+              r"""|[A-Za-z0-9+/=]++(?=[\x20\t"',|]*+(?:[\r\n\\]|\z))))*+""")
+
 # In the order in which kinds are listed.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          ("passw", "secret", "token", "api"), 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", ("akia",)),
     Rule("hex", r"[0-9a-f]{24,}", ()),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key",)),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})", ("private key",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
 )
 # Change it with the rules or the places they give: texts scanned under another version are scanned again.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 LEDGER_SCHEMA = "blob string, rules string, spans array<struct<start:bigint,kind_no:int,kind:string,end:bigint>>"
 
 
