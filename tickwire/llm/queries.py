@@ -66,7 +66,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, read them back from the result and sum up what was read."""
-    back = reply_trees.read_back(reply_trees.format_replies(reply_trees.as_replies(conversations)))
+    back = reply_trees.read_back(reply_trees.format_conversations(conversations))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")
     return back.select(F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),

@@ -58,8 +58,23 @@ def format_replies(nodes: DataFrame, branches: int = 1, trained_role: str = "ass
     turn the place of its text in ``formatted`` (start and length in code
     points) and whether the loss counts there. A node whose parent is missing
     is a root; nodes on or below a cycle belong to no path. Null roles, texts
-    and scores count as empty and 0; line breaks in roles become spaces.
+    and scores count as empty and 0; line breaks in roles become spaces. Nodes
+    with a null tree_id form one tree. Of rows with the same tree_id and
+    node_id the smallest by parent, role, text and score counts.
     """
+    first = F.min(F.struct("parent_id", "role", "text", "score")).alias("first")
+    once = nodes.groupBy("tree_id", "node_id").agg(first).select("tree_id", "node_id", "first.*")
+    return _format_nodes(stored(once, "reply-nodes"), branches, trained_role)
+
+
+def format_conversations(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """``format_replies`` for plain conversations (conv_id, turn, role, text); rows with a null conv_id are one conversation."""
+    return _format_nodes(as_replies(conversations), 1, trained_role)
+
+
+def _format_nodes(nodes: DataFrame, branches: int, trained_role: str) -> DataFrame:
+    """``format_replies`` for nodes that have one row each."""
+    nodes = nodes.withColumn("tree_id", F.struct("tree_id"))  # unlike a null, a struct that holds one equals itself in joins
     leaves, jumps = best_leaves(nodes, branches)
     path = stored(leaves.withColumnRenamed("steps", "place"), "reply-paths")
     for power in reversed(range(len(jumps))):
@@ -77,7 +92,7 @@ def format_replies(nodes: DataFrame, branches: int = 1, trained_role: str = "ass
     turn = F.struct("place", F.concat("head", "said", F.lit(END)).alias("turn"), "start",
                     F.length("said").cast("long").alias("length"), "loss")
     return (placed.groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(turn)).alias("all"))
-            .select("tree_id", "branch", F.array_join(F.col("all.turn"), "").alias("formatted"),
+            .select("tree_id.tree_id", "branch", F.array_join(F.col("all.turn"), "").alias("formatted"),
                     F.transform("all", lambda t: F.struct(t["start"], t["length"], t["loss"])).alias("turns")))
 
 
