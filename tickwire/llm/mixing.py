@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwire.llm.storage import stored
 
 _ROW = ["row_hash", "doc_id"]
+_COPY = [*_ROW, "copy"]  # rows equal in doc_id, source and text are numbered
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 WORD = r"[^\x20\x09-\x0D]+"
 # Slots whose draws one task makes.
@@ -93,11 +94,11 @@ def _positions(rows: DataFrame, chunk_rows: int) -> DataFrame:
     Sources are cut into chunks by the hash, so that none is sorted by a single task.
     """
     chunks = max(1, rows.count() // chunk_rows)
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(F.lit(1), *_ROW), F.lit(chunks)))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64(F.lit(1), *_COPY), F.lit(chunks)))
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = (rows.groupBy("source_no", "chunk").agg(F.sum("size").alias("words"))
               .select("source_no", "chunk", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")))
-    inside = Window.partitionBy("source_no", "chunk").orderBy(*_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_no", "chunk").orderBy(*_COPY).rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(totals, ["source_no", "chunk"]).withColumn("start", F.col("base") + F.col("inside"))
             .drop("chunk", "inside", "base"))
@@ -131,13 +132,15 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     source's documents are packed into blocks of ``block_words`` words, and no
     block is taken more than ``most`` times, rounded up. ``blocks`` has a row
     for each place in the mix: shard, slot, source, block, n_words, pieces
-    (doc_id, row_hash, words) and text. Null texts have no words. Rows that are
-    equal in doc_id, source and text count once. The table of sources, two
-    numbers each, is all that the Spark driver holds.
+    (doc_id, row_hash, copy, words) and text. Null texts have no words. Rows
+    that are equal in doc_id, source and text are copies numbered from 1, each
+    with a place of its own. The table of sources, two numbers each, is all
+    that the Spark driver holds.
     """
     texts = documents.select("doc_id", "source", "text").withColumn("row_hash", F.xxhash64("doc_id", "source", "text"))
     sizes = stored(texts.select(*_ROW, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                   .groupBy(*_ROW, "source").agg(F.max("size").alias("size")), "mix-sizes")
+                   .groupBy(*_ROW, "source").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
+                   .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))), "mix-sizes")
     rows = sorted(sizes.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                   key=lambda row: (row.source is None, row.source or ""))
     counts = [row["size"] for row in rows]
@@ -153,30 +156,38 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pieces = [(source_no, block, start, doc_id, row_hash, words, text)
-                      for source_no, start, doc_id, row_hash, whole in
-                      zip(batch["source_no"], batch["start"], batch["doc_id"], batch["row_hash"], batch["text"])
+            pieces = [(source_no, block, start, doc_id, row_hash, copy, words, text)
+                      for source_no, start, doc_id, row_hash, copy, whole in
+                      zip(batch["source_no"], batch["start"], batch["doc_id"], batch["row_hash"], batch["copy"], batch["text"])
                       for block, words, text in cut_text(whole, start, block_words)]
-            yield pd.DataFrame(pieces, columns=["source_no", "block", "start", "doc_id", "row_hash", "words", "text"])
-
-    places = placed.filter("size > 0").select(F.col("row_hash").alias("hash"), F.col("doc_id").alias("id"), "source_no", "start")
-    pieces = (texts.join(places.hint("shuffle_hash"), (F.col("row_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")))
-              .select("source_no", "start", *_ROW, "text").mapInPandas(
-        cut, f"source_no long, block long, start long, doc_id {dict(texts.dtypes)['doc_id']}, row_hash long, words long, text string"))
+            yield pd.DataFrame(pieces, columns=["source_no", "block", "start", "doc_id", "row_hash", "copy", "words", "text"])
+
+    places = placed.filter("size > 0").select(F.col("row_hash").alias("hash"), F.col("doc_id").alias("id"), "copies", "copy", "source_no", "start")
+    same = (F.col("row_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    columns = ["source_no", "start", *_COPY, "text"]
+    located = texts.join(places.filter("copies = 1").hint("shuffle_hash"), same).select(columns)
+    repeated = places.filter("copies > 1")
+    if repeated.head(1):  # one of the equal texts takes the places of all
+        keys = repeated.filter("copy = 1").select("hash", "id").hint("shuffle_hash")
+        once = stored(texts.join(keys, same, "left_semi").dropDuplicates(_ROW), "mix-repeated")
+        located = located.unionByName(once.join(repeated, same).select(columns))
+    pieces = located.mapInPandas(cut, f"source_no long, block long, start long, doc_id {dict(texts.dtypes)['doc_id']}, row_hash long, "
+                                    "copy long, words long, text string")
     packed = (pieces.groupBy("source_no", "block")
-              .agg(F.array_sort(F.collect_set(F.struct("start", "doc_id", "row_hash", "words", "text"))).alias("pieces")))
+              .agg(F.array_sort(F.collect_set(F.struct("start", "doc_id", "row_hash", "copy", "words", "text"))).alias("pieces")))
     drawn = draw_slots(spark, quotas, blocks, shard_slots, seed).hint("merge")  # Spark takes it for a few rows
     mixed = (packed.join(drawn, ["source_no", "block"]).join(F.broadcast(sources.select("source_no", "source")), "source_no")
              .select("shard", "slot", "source", "block",
                      F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + piece["words"]).alias("n_words"),
-                     F.transform("pieces", lambda piece: F.struct(piece["doc_id"], piece["row_hash"], piece["words"])).alias("pieces"),
+                     F.transform("pieces", lambda piece: F.struct(piece["doc_id"], piece["row_hash"], piece["copy"], piece["words"])).alias("pieces"),
                      F.array_join(F.transform("pieces", lambda piece: piece["text"]), "\n").alias("text")))
     return Mix(placed, mixed)
 
 
 def words_taken(mix: Mix) -> DataFrame:
     """(doc_id, size, source_size, target, taken): how many words of each document the mix holds, repeats counted."""
-    taken = (mix.blocks.select(F.explode("pieces").alias("piece")).groupBy("piece.row_hash", "piece.doc_id")
-             .agg(F.sum("piece.words").alias("taken")).withColumnsRenamed({"row_hash": "hash", "doc_id": "id"}))
-    return (mix.documents.join(taken, (F.col("row_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    taken = (mix.blocks.select(F.explode("pieces").alias("piece")).groupBy("piece.row_hash", "piece.doc_id", "piece.copy")
+             .agg(F.sum("piece.words").alias("taken")).withColumnsRenamed({"row_hash": "hash", "doc_id": "id", "copy": "number"}))
+    same = (F.col("row_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("number"))
+    return (mix.documents.join(taken, same, "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
