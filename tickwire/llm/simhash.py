@@ -111,11 +111,11 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 3, max_
 def one_of_each_group(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all its columns.
 
-    Of rows equal in id and text one stays. Documents without an id can't be
-    named as duplicates and stay.
+    Documents without an id come after those with one; among them, and among
+    texts with the same id, the smallest hash of the text decides.
     """
-    groups = near_duplicate_groups(documents, words_per_shingle, max_bits)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    return (rows.join(first, F.col("id") == F.col("first_id"), "left_semi").unionByName(rows.filter("id is null"))
-            .dropDuplicates(["id", "text_hash"]).select("row.*"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(documents.select(key.alias("key"), "text"), words_per_shingle, max_bits, id_column="key")
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("first_key")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(first, F.col("key") == F.col("first_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
