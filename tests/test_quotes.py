@@ -104,3 +104,16 @@ def test_committed_offsets_reach_the_scan(spark, sf001):
     joined = offsets.resume_from_committed(commits, records, "g", max_conditions=0)
     want = records.where("topic <> 'market-quotes' OR partition_id <> 0 OR log_offset >= 30").count()
     assert bag(pushed.collect()) == bag(joined.collect()) and pushed.count() == want < records.count()
+
+
+def test_missing_offsets_and_names_resume_alike_on_both_paths(spark):
+    day = dt.datetime(2026, 3, 3)
+    commits = spark.createDataFrame(
+        [(1, "g", "a", 0, None, day), (2, "g", "a", 1, 2, day), (3, "g", None, 0, 2, day), (4, "g", "a", None, 2, day)],
+        "commit_id long, group_id string, topic string, partition_id int, committed_offset long, committed_at timestamp")
+    keys = [("a", 0), ("a", 1), ("b", 0), (None, 0), (None, 1), ("a", None)]
+    records = spark.createDataFrame([(*key, n, "x") for key in keys for n in (0, 1, 2, None)],
+                                    "topic string, partition_id int, log_offset long, payload string")
+    want = bag((*key, n, "x") for key in keys for n in (0, 1, 2) if key != ("a", 1) or n == 2)
+    for most in (500, 0):
+        assert bag(offsets.resume_from_committed(commits, records, "g", max_conditions=most).collect()) == want

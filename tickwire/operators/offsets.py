@@ -50,18 +50,20 @@ def offset_resets(commits: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
 def resume_from_committed(commits: DataFrame, records: DataFrame, group: str = "keyed-writer",
                           max_conditions: int = 500) -> DataFrame:
     """Records a group still has to read: at or above its current commit;
-    partitions it never committed start at 0.
+    partitions it never committed, or committed without an offset, start at 0.
 
     The group's current commits have one row per partition. Up to
     ``max_conditions`` of them become conditions that reach the scan, which
     skips files and row groups already read; more are joined.
     """
-    cur = current_commits(commits.where(F.col("group_id") == group)).select(*PARTITION, "committed_offset")
+    cur = (current_commits(commits.where(F.col("group_id") == group)).dropna(subset=PARTITION)
+           .select(*PARTITION, F.coalesce("committed_offset", F.lit(0)).alias("committed_offset")))
     starts = cur.limit(max_conditions + 1).collect()
     if len(starts) <= max_conditions:
+        records = records.where(F.col("log_offset").isNotNull())
         for row in starts:
-            records = records.where((F.col("topic") != row.topic) | (F.col("partition_id") != row.partition_id)
-                                    | (F.col("log_offset") >= row.committed_offset))
+            records = records.where((F.col("log_offset") >= row.committed_offset) | ~F.col("topic").eqNullSafe(row.topic)
+                                    | ~F.col("partition_id").eqNullSafe(row.partition_id))
         return records.select("topic", "partition_id", "log_offset", "payload")
     j = join_dimension(records, cur, PARTITION, "left", salt_from=["log_offset"])
     return (j.where(F.col("log_offset") >= F.coalesce(F.col("committed_offset"), F.lit(0)))
