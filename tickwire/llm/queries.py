@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.config import new_run_dir
-from tickwire.llm import cleaning, decontamination, mixing, quality, reply_trees, secret_scan, simhash, substrings, toxicity
-from tickwire.llm import url_filter
+from tickwire.llm import cleaning, decontamination, lexical_search, mixing, quality, reply_trees, secret_scan, simhash, substrings
+from tickwire.llm import toxicity, url_filter, web_archive, whitening
+from tickwire.llm.storage import stored
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -91,3 +92,40 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by fingerprints of three-word shingles at most two bits apart."""
     groups = simhash.near_duplicate_groups(read(spark, folder, "documents"), words_per_shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, each payload once, and say what the archives hold of it."""
+    path = new_run_dir(spark, "web-archives")
+    web_archive.write_archives(read(spark, folder, "pages"), path)
+    return web_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its first eight whitened coordinates, one row for each, with what the fit says about them.
+
+    Entries are whole 1024ths, moved to positive numbers: their sums are
+    exact, and so is ``deviation``, the squared distance from the mean times
+    the squared count (null beyond 64 bits).
+    """
+    whole = F.transform("vector", lambda c: (F.floor(1024 * c) + 100_000).cast("long"))
+    exact = stored(whitening.usable_vectors(read(spark, folder, "embeddings")).select("vec_id", whole.alias("exact")), "whole-embeddings")
+    found = whitening.fit_whitening(exact.select(F.col("exact").cast("array<double>").alias("vector")))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                                         "identity_error double")
+    n, *sums = exact.agg(F.count("*"), *(F.sum(F.col("exact")[k]) for k in range(len(found.mean)))).first()
+    squares = F.transform(F.zip_with("exact", F.array(*map(F.lit, sums)), lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(n)), total)),
+                          lambda d: F.try_multiply(d, d))
+    shares = F.array(*(F.lit(float(e / found.total_variance)) for e in found.eigenvalues))
+    rows = found.apply(exact.select("vec_id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+                                    F.col("exact").cast("array<double>").alias("vector")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+        F.col("value").alias("whitened"), F.get(shares, F.col("place")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
