@@ -94,7 +94,7 @@ def bag_classes(bags: DataFrame, length_factor: Column, keep: int) -> DataFrame:
             .select("bag", "m", F.transform("members", lambda member: member["doc_id"]).alias("members")))
 
 
-def _best(classes: DataFrame, queries: Queries, weights: np.ndarray, keep: int, cells: int = 1 << 22) -> DataFrame:
+def _best(classes: DataFrame, queries: Queries, weights: np.ndarray, keep: int, cells: int = 1 << 18) -> DataFrame:
     """Each task's ``keep`` best documents for every query."""
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: list[list[tuple]] = [[] for _ in queries.ids]
