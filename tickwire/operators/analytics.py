@@ -7,7 +7,7 @@ booleans, nulls and NaN are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire.config import materialize
@@ -202,16 +202,39 @@ def approx_payload_size_quantiles(records: DataFrame, accuracy: int = 10_000) ->
                     F.col("q")[2].cast("long").alias("p99")))
 
 
-def symbol_counts(inspected: DataFrame) -> DataFrame:
-    """Accepted messages per string symbol (the state of the frequency sketch)."""
-    m = accepted(inspected).where(F.col("msg.symbol").isNotNull())
-    return m.groupBy(F.col("msg.symbol").alias("symbol_id")).agg(F.count(F.lit(1)).alias("messages"))
+def row_key_sets(keys: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """One summary (Theta sketch) of each topic's distinct row keys, at most half a megabyte however many there are."""
+    return keys.groupBy("topic").agg(F.theta_sketch_agg("row_key", lg_entries).alias("keys"))
 
 
-def frequent_symbols(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Symbols holding at least ``min_share`` of all counted messages."""
-    total = counts.agg(F.sum("messages")).scalar()
-    return counts.where(F.col("messages") >= total * F.lit(min_share)).select("symbol_id", "messages")
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """For every two topics, how many row keys both have and how many only one has, estimated from their summaries."""
+    first, second = (sets.select(F.col("topic").alias(f"{side}_topic"), F.col("keys").alias(side)) for side in ("first", "second"))
+    def size(keys: Column) -> Column:
+        return F.round(F.theta_sketch_estimate(keys)).cast("long")
+
+    return first.join(second, F.col("first_topic") < F.col("second_topic")).select(
+        "first_topic", "second_topic", size(F.theta_intersection("first", "second")).alias("shared"),
+        size(F.theta_difference("first", "second")).alias("only_first"), size(F.theta_difference("second", "first")).alias("only_second"))
+
+
+def symbol_frequencies(inspected: DataFrame, max_symbols: int = 10_000) -> DataFrame:
+    """One row that sums up how often symbols occur: accepted messages with a symbol, and a summary of the frequent ones.
+
+    The summary has counters for at most ``max_symbols`` symbols; counts are
+    off by at most five messages in that many.
+    """
+    symbols = accepted(inspected).where(F.col("msg.symbol").isNotNull()).select(F.col("msg.symbol").alias("symbol"))
+    return symbols.agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(symbol, {max_symbols})").alias("frequent"))
+
+
+def frequent_symbols(summaries: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Symbols holding about ``min_share`` of all messages or more, by merged summaries; none with less than half of that."""
+    most = 2 * round(1 / min_share)
+    merged = summaries.where("messages > 0").agg(F.sum("messages").alias("total"), F.expr("approx_top_k_combine(frequent)").alias("frequent"))
+    found = merged.where("total > 0").select("total", F.explode(F.expr(f"approx_top_k_estimate(frequent, {most})")).alias("found"))
+    return found.where(F.col("found.count") >= F.col("total") * F.lit(0.9 * min_share)).select(
+        F.col("found.item").alias("symbol_id"), F.col("found.count").alias("messages"))
 
 
 # Equivalent SQL (DuckDB dialect, tables as views) stating the same result.

@@ -31,6 +31,14 @@ def typed_quotes(judged: DataFrame) -> DataFrame:
         number("bid_num").alias("bid_price"), number("bid_size_num").alias("bid_size"))
 
 
+def timed_quotes(judged: DataFrame) -> DataFrame:
+    """Accepted quotes with a symbol, finite prices and a well-formed exchange time: position, symbol_id, instant, bid, ask."""
+    return accepted(judged).where((F.col("msg.type") == "quote") & F.col("msg.symbol").isNotNull()
+                                  & finite(F.col("msg.ask_num")) & finite(F.col("msg.bid_num"))).select(
+        *POSITION, F.col("msg.symbol").alias("symbol_id"), exchange_instant(F.col("msg.row_key")).alias("instant"),
+        F.col("msg.bid_num").alias("bid"), F.col("msg.ask_num").alias("ask")).where("instant is not null")
+
+
 def trades_with_prevailing_quote(judged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every trade with the last quote of its symbol at or before its instant, however old.
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 1 << 18
+PERIODS = (3600, 600, 60, 10, 1)  # seconds
 
 
 def offset_chunk(col: str = "log_offset", rows: int = DEFAULT_CHUNK_ROWS) -> Column:
@@ -39,19 +40,21 @@ def time_chunk(col: str, seconds: int = 3600) -> Column:
 
 
 def sized_time_chunk(df: DataFrame, group: Sequence[str], col: str, max_rows: int = DEFAULT_CHUNK_ROWS) -> Column:
-    """Chunk id for a timestamp column, with no chunk of any group above ``max_rows`` rows.
+    """Chunk id for a timestamp column: the longest periods, an hour at most, in which no group has over ``max_rows`` rows.
 
-    Starts with hours and narrows them by the fullest chunk, which one
-    aggregation of ``df`` measures. Only rows of one microsecond can't be
-    parted.
+    ``df`` is counted once, per group and second; all lengths are tried on
+    these counts. Where even seconds are too full they are cut further, as if
+    their rows were spread evenly.
     """
-    width = 3_600_000_000
-    while True:
-        chunk = F.floor(F.unix_micros(F.col(col)) / F.lit(width)).cast("long")
-        fullest = df.groupBy(*group, chunk.alias("_chunk")).count().agg(F.max("count")).first()[0] or 0
-        if fullest <= max_rows or width == 1:
-            return chunk
-        width = max(1, width * max_rows // fullest)
+    seconds = F.floor(F.unix_micros(F.col(col)) / F.lit(1_000_000)).cast("long")
+    counts = df.groupBy(*group, seconds.alias("_second")).agg(F.count("*").alias("_n"))
+    lengths = F.explode(F.array(*map(F.lit, PERIODS)))
+    periods = counts.select(*group, "_second", "_n", lengths.alias("_length")).groupBy(
+        *group, "_length", F.floor(F.col("_second") / F.col("_length"))).agg(F.sum("_n").alias("_n"))
+    fullest = {length: n for length, n in periods.groupBy("_length").agg(F.max("_n")).collect()}
+    fitting = [length for length in PERIODS if fullest.get(length, 0) <= max_rows]
+    width = 1_000_000 * fitting[0] if fitting else max(1, 1_000_000 * max_rows // fullest[1])
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(width)).cast("long")
 
 
 def running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], value: Column,

@@ -220,18 +220,24 @@ def approx_distinct_row_keys_stream(spark, folder, batch_files: int = BATCH_FILE
 
 
 def approx_symbol_frequencies(spark, folder, min_share: float = 0.01, batch_files: int = BATCH_FILES):
-    """Symbols with at least ``min_share`` of accepted messages, from a
-    mergeable per-batch count summary kept by a stream."""
+    """Symbols with about ``min_share`` of accepted messages or more, from
+    mergeable summaries of bounded size, one for each micro-batch."""
     run = new_run_dir(spark, "approx_symbol_frequencies")
     cp = f"{run}/_checkpoints/counts"
 
     def aggregate(batch: DataFrame) -> DataFrame:
-        return analytics.symbol_counts(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
+        return analytics.symbol_frequencies(msgs.inspect_messages(msgs.decode_messages(batch), light=True))
 
     run_pipeline(_topic_stream(spark, folder, batch_files), partial_aggregate_sink(spark, f"{run}/counts", writer_id(cp), aggregate), cp)
-    schema = T.StructType([T.StructField("symbol_id", T.StringType()), T.StructField("messages", T.LongType())])
-    counts = read_batches(spark, f"{run}/counts", schema).groupBy("symbol_id").agg(F.sum("messages").alias("messages"))
-    return analytics.frequent_symbols(counts, min_share)
+    return analytics.frequent_symbols(spark.read.parquet(f"{run}/counts"), min_share)
+
+
+def stalled_feed_alerts(spark, folder, max_silence_seconds: float = 60, batch_files: int = BATCH_FILES):
+    """An alert for every feed connection that went silent, given while it still was."""
+    run = new_run_dir(spark, "stalled_feed_alerts")
+    frames = read_feed_frames(spark, folder, streaming=True, dedupe=False, max_files_per_trigger=batch_files)
+    P.run_stall_alerts(frames, f"{run}/alerts", f"{run}/_checkpoints/alerts", max_silence_seconds)
+    return P.read_stall_alerts(spark, f"{run}/alerts")
 
 
 def typed_quote_history(spark, folder, batch_files: int = BATCH_FILES):

@@ -29,6 +29,7 @@ from tickwire.operators import messages as msgs
 from tickwire.operators.cells import latest_message_cells, to_cells
 from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames
 from tickwire.operators.keyed import quotes_keyed_rows
+from tickwire.operators.liveness import STALL, stalled_connections
 from tickwire.operators.quotes import typed_quotes
 from tickwire.operators.routing import route_to_clients
 from tickwire.schemas import EXCHANGE_DAY, QUOTE_HISTORY
@@ -360,6 +361,22 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     run_pipeline(frames, sink, checkpoint, trigger, wait=wait)
 
 
+def run_stall_alerts(frames: DataFrame, path: str, checkpoint: str, max_silence_seconds: float = 60.0,
+                     trigger: dict | None = None, wait: bool = True, send: BatchSink | None = None) -> None:
+    """Frames -> alerts for connections that are silent; a restart repeats none. ``send`` can pass them on to a pager."""
+    w = writer_id(checkpoint)
+
+    def sink(alerts: DataFrame, batch_id: int) -> None:
+        both(lambda rows, n: write_batch(rows, path, w, n), *filter(None, [send]))(alerts, batch_id)
+
+    run_pipeline(stalled_connections(frames, max_silence_seconds), sink, checkpoint, trigger, wait=wait)
+
+
+def read_stall_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """All alerts given so far."""
+    return read_batches(spark, path, T.StructType.fromDDL(STALL)).select("connection_id", "silent_since", "alert_at")
+
+
 def run_mirror(spark: SparkSession, records: DataFrame, topic_path: str, checkpoint: str, target: str,
                trigger: dict | None = None, wait: bool = True, send: BatchSink | None = None) -> None:
     """Topic -> another topic: decoded text as the value, no key, the same

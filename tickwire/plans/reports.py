@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.operators import analytics, cells, keyed, messages as msgs, offsets, quotes, routing
+from tickwire.config import new_run_dir
+from tickwire.operators import analytics, cells, keyed, liveness, messages as msgs, offsets, prices, quotes, routing, venues
 from tickwire.operators import feed as feed_ops
 from tickwire.schemas import (
     CELL_PUT, COMMITTED_OFFSET, KEYED_COLUMNS, KEYED_ROW, LOOKUP_REQUEST, SUBSCRIPTION,
@@ -266,6 +267,36 @@ def consolidated_best_quotes(spark, folder, pair: str = "BTC/USD", max_age_secon
     return quotes.consolidated_best_quotes(judged_messages(spark, folder), pair, max_age_seconds)
 
 
+def crossed_venues(spark, folder, pair: str = "BTC/USD", max_age_seconds: float = 300):
+    """Stretches in which one venue's bid for a pair stood above another venue's ask, and by how much."""
+    return venues.crossed_venues(quotes.timed_quotes(judged_messages(spark, folder)), pair, max_age_seconds)
+
+
+def price_volatility(spark, folder, decay: float = 0.94):
+    """Volatility of each symbol minute by minute, recent moves weighing more than old ones."""
+    return prices.price_volatility(quote_minute_bars(spark, folder), decay)
+
+
+def spread_quantile_rollup(spark, folder):
+    """Daily quantiles of each symbol's quoted spread, from stored summaries of its minutes."""
+    path = new_run_dir(spark, "spread-summaries")
+    prices.spread_sketches(quotes.timed_quotes(judged_messages(spark, folder))).write.parquet(path)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("minute") / 86_400).cast("int")).alias("day")
+    return prices.spread_quantiles(spark.read.parquet(path), day)
+
+
+def quoting_sessions(spark, folder, max_pause_seconds: float = 300):
+    """When each symbol was being quoted, and how long it was away in between."""
+    return liveness.quoting_sessions(quotes.timed_quotes(judged_messages(spark, folder)), max_pause_seconds)
+
+
+def approx_shared_keys(spark, folder):
+    """Estimated number of keyed rows that every two topics would overwrite for each other, from a summary of each topic."""
+    path = new_run_dir(spark, "topic-keys")
+    analytics.row_key_sets(msgs.derive_row_keys(judged_messages(spark, folder))).write.parquet(path)
+    return analytics.shared_keys(spark.read.parquet(path))
+
+
 def spread_by_hour(spark, folder):
     """Quoted spread statistics per symbol and hour of record time."""
     return analytics.spread_by_hour(judged_messages(spark, folder))
