@@ -25,21 +25,22 @@ def quotes_in_force(quotes: DataFrame, max_age_seconds: float, chunk_rows: int =
     return held.select("symbol_id", F.col("instant").alias("start"), F.least("next", age).alias("end"), "quote.bid", "quote.ask")
 
 
-def overlapping_quotes(held: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Every overlap of two symbols' quotes in force: (start, end, one, other), both structs of symbol, bid and ask.
+def overlapping_quotes(held: DataFrame, period_seconds: int = 600, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Overlaps of two symbols' quotes in force that could be crossed: (start, end, one, other), both structs of symbol, bid and ask.
 
     Of two overlapping quotes one begins while the other is in force. So each
-    quote looks up, at its start, the latest quote of every other symbol that
-    is quoted in that hour or the one before: the work grows with quotes times symbols,
-    not with the pairs of quotes in any stretch of time.
+    quote looks up, at its start, the latest quote of every other symbol whose
+    prices reach its own in that period: the work grows with quotes times
+    symbols at most, not with the pairs of quotes in any stretch of time.
     """
-    hour = time_chunk("start")
-    near = F.explode(F.sequence(hour, time_chunk("end")))
-    active = held.select("symbol_id", near.alias("hour")).distinct().withColumnRenamed("symbol_id", "target")
+    period = time_chunk("start", period_seconds)
+    reach = (held.select(F.col("symbol_id").alias("target"), "bid", "ask",
+                         F.explode(F.sequence(period, time_chunk("end", period_seconds))).alias("period"))
+             .groupBy("target", "period").agg(F.max("bid").alias("highest_bid"), F.min("ask").alias("lowest_ask")))
     quote = F.struct("start", "end", F.col("symbol_id").alias("symbol"), "bid", "ask")
     own = held.select(F.col("symbol_id").alias("target"), "start", F.lit(False).alias("asks"), quote.alias("quote"))
-    asking = (join_dimension(held.withColumn("hour", hour), active, ["hour"], salt_from=["symbol_id", "start"])
-              .where("target <> symbol_id")
+    asking = (join_dimension(held.withColumn("period", period), reach, ["period"], salt_from=["symbol_id", "start"])
+              .where("target <> symbol_id and (bid > lowest_ask or highest_bid > ask)")
               .select("target", "start", F.lit(True).alias("asks"), quote.alias("quote")))
     line = materialize(own.unionByName(asking))
     line = running_max(line, ["target"], ["start", "asks"], F.when(~F.col("asks"), F.col("quote")), "other",
@@ -60,7 +61,7 @@ def crossed_venues(quotes: DataFrame, pair: str = "BTC/USD", max_age_seconds: fl
         return F.struct(F.col(f"{bid}.symbol").alias("bid_symbol"), F.col(f"{ask}.symbol").alias("ask_symbol"),
                         (F.col(f"{bid}.bid") - F.col(f"{ask}.ask")).alias("gain"))
 
-    crossed = materialize(overlapping_quotes(held, chunk_rows)
+    crossed = materialize(overlapping_quotes(held, chunk_rows=chunk_rows)
                           .select("start", "end", F.explode(F.array(side("one", "other"), side("other", "one"))).alias("side"))
                           .select("side.*", "start", "end").where("gain > 0"))
     symbols, order = ["bid_symbol", "ask_symbol"], ["start", "end", "gain"]

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from tickwire.config import materialize
 from tickwire.operators import messages as msgs
 from tickwire.operators.cells import latest_message_cells, to_cells
+from tickwire.operators.delivery import DELIVERY_OUTCOME, delivery_outcomes
 from tickwire.operators.feed import frames_rejected, judge_frames, normalized_frames
 from tickwire.operators.keyed import quotes_keyed_rows
 from tickwire.operators.liveness import STALL, stalled_connections
@@ -39,7 +40,7 @@ from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
-from tickwire.sinks.topic import PUBLISHED, parquet_topic
+from tickwire.sinks.topic import PUBLISHED, note_frames, noted_frames, parquet_topic
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
 QUARANTINE = T.StructType([
@@ -235,8 +236,7 @@ def run_documents(spark: SparkSession, records: DataFrame, table_path: str, chec
 def run_text_log(records: DataFrame, path: str, checkpoint: str,
                  max_records_per_file: int = DEFAULT_MAX_RECORDS, trigger: dict | None = None, wait: bool = True) -> None:
     """Topic -> hourly text log, each batch committed in its own partitions
-    under the hour buckets (a replayed batch rewrites only its own files).
-    ``text_log_stream`` is the alternative through Spark's file sink."""
+    under the hour buckets (a replayed batch rewrites only its own files)."""
     w = writer_id(checkpoint)
 
     def sink(dec: DataFrame, batch_id: int) -> None:
@@ -323,29 +323,27 @@ def run_store_fan_out(spark: SparkSession, make_records, root: str, trigger: dic
 def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, rejects_path: str,
                       checkpoint: str, topic: str, trigger: dict | None = None, wait: bool = True,
                       types: Sequence[str] = ("quote",), pairs: Sequence[str] = ("BTC/USD",),
-                      heartbeat: bool = True, send: BatchSink | None = None) -> None:
+                      heartbeat: bool = True, send: BatchSink | None = None, seen_path: str | None = None,
+                      id_range: int = 1 << 20) -> None:
     """Landed frames -> topic: drop copies and non-objects (kept aside with
     their reason), keep the subscription's messages, normalise and publish.
 
-    Frames may land late or again, in any batch. A frame is skipped if its id
-    has been published or rejected before; only ids within the batch's own
-    range are compared, so the stream keeps no state. Records keep their
+    Frames may land late or again, in any batch. A frame is skipped if an
+    earlier batch had its id. The ids are kept under ``seen_path`` (by default
+    beside the topic) in a folder for every ``id_range`` of them, and a batch
+    opens only the folders in which its own ids lie: its cost doesn't grow
+    with the age of the topic, and the stream keeps no state. Records keep their
     frame id, which decides their offset. ``send`` gets the same records, for
     instance to pass them on to a broker (``kafka_topic``).
     """
+    seen = seen_path or f"{topic_path.rstrip('/')}-frames"
     ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
-    frame_ids = T.StructType([T.StructField("frame_id", T.LongType())])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         earlier = (F.col("writer") != w) | (F.col("batch") < batch_id)
-        first, last = batch.agg(F.min("frame_id"), F.max("frame_id")).first()
-        published = read_batches(spark, topic_path, PUBLISHED).withColumnRenamed("source_offset", "frame_id")
         # Stored, because the batch below is cached and Spark refreshes what is cached from the paths written to.
-        known = materialize(
-            published.where(earlier).select("frame_id")
-            .unionByName(read_batches(spark, rejects_path, frame_ids).where(earlier).select("frame_id"))
-            .where(F.col("frame_id").between(F.lit(first), F.lit(last))))
+        known = materialize(noted_frames(batch, seen, id_range).where(earlier).select("frame_id"))
         fresh = judge_frames(batch).dropDuplicates(["frame_id"]).join(known, "frame_id", "left_anti")
         judged = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -355,12 +353,30 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
                 F.col("frame_id").alias("source_offset"), F.col("received_at").alias("log_time"),
                 F.lit(None).cast("binary").alias("msg_key"), F.encode("value", "UTF-8").alias("payload"))
             both(parquet_topic(topic_path, w), *filter(None, [send]))(records, batch_id)
+            note_frames(judged, seen, w, batch_id, id_range)
         finally:
             judged.unpersist()
 
     run_pipeline(frames, sink, checkpoint, trigger, wait=wait)
 
 
+def run_delivery_audit(frames: DataFrame, records: DataFrame, path: str, checkpoint: str, max_delay_seconds: float = 5.0,
+                       trigger: dict | None = None, wait: bool = True) -> None:
+    """Frames and topic records, two streams -> the outcome of every frame, with the text of those that were missed."""
+    w = writer_id(checkpoint)
+
+    def sink(outcomes: DataFrame, batch_id: int) -> None:
+        write_batch(outcomes, path, w, batch_id, partition_by=("missed",))
+
+    run_pipeline(delivery_outcomes(frames, records, max_delay_seconds), sink, checkpoint, trigger, wait=wait)
+
+
+def read_delivery_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """What ``run_delivery_audit`` has decided so far; ``where("missed")`` reads only the frames to send again."""
+    missed = T.StructType([T.StructField("missed", T.BooleanType())])
+    return read_batches(spark, path, DELIVERY_OUTCOME, partition_schema=missed).drop("writer", "batch")
+
+
 def run_stall_alerts(frames: DataFrame, path: str, checkpoint: str, max_silence_seconds: float = 60.0,
                      trigger: dict | None = None, wait: bool = True, send: BatchSink | None = None) -> None:
     """Frames -> alerts for connections that are silent; a restart repeats none. ``send`` can pass them on to a pager."""

@@ -35,15 +35,6 @@ class CellTable:
         fam = self.spark.createDataFrame([(f,) for f in self.families], "family string")
         fam.write.mode("ignore").parquet(self.path + "/families")
 
-    def put_batch(self, cells: DataFrame, writer: str, batch_id: int) -> DataFrame:
-        """Write one batch of cells (NULL values write nothing); returns the
-        cells written, reduced to the last value per cell."""
-        reduced = (cells.where(F.col("value").isNotNull()).withColumn("pos", log_position())
-                   .groupBy(*CELL_KEY).agg(F.max(F.struct("pos", "value")).alias("w"))
-                   .select(*CELL_KEY, "w.value", "w.pos"))
-        write_batch(reduced, self.path + "/delta", writer, batch_id)
-        return reduced.select(*CELL.fieldNames())
-
     def put_rows(self, rows: DataFrame, writer: str, batch_id: int, family: str = "cf1",
                  columns=QUOTE_FIELDS) -> DataFrame:
         """Put one cell per column of each row (NULL values write nothing).
@@ -90,7 +81,3 @@ class CellTable:
         families = self.spark.createDataFrame([(f,) for f in self.families], "family string")
         families.write.mode("errorifexists").parquet(target.path + "/families")
         return target
-
-    def get_rows(self, keys: DataFrame) -> DataFrame:
-        """Cells of the rows whose key appears in ``keys`` (column row_key)."""
-        return self.read().join(keys.select("row_key").distinct(), "row_key", "left_semi")

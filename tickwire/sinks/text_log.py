@@ -2,9 +2,8 @@
 
 Buckets are the UTC hour of the record time, 'yyyy-MM-dd--HH'. Files roll
 at ``max_records_per_file`` lines and at every micro-batch (the trigger
-interval), so none grows without bound. Files are committed with the
-checkpoint: either through Spark's file sink log (``text_log_stream``), or
-per batch partition inside a fan-out (``write_text_batch``).
+interval), so none grows without bound. Each batch has its own partition
+under every hour, so a replayed batch rewrites only its own files.
 """
 
 from __future__ import annotations
@@ -23,16 +22,6 @@ def with_bucket(decoded: DataFrame, time_col: str = "log_time") -> DataFrame:
     return decoded.select("value", utc_hour_bucket(F.col(time_col)).alias("bucket"))
 
 
-def text_log_stream(decoded: DataFrame, path: str, checkpoint: str,
-                    max_records_per_file: int = DEFAULT_MAX_RECORDS, trigger: dict | None = None):
-    """Start a stream writing each message as a line under ``bucket=<hour>``."""
-    w = (with_bucket(decoded).writeStream.format("text").partitionBy("bucket")
-         .option("checkpointLocation", checkpoint).option("maxRecordsPerFile", max_records_per_file)
-         .outputMode("append"))
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start(path)
-
-
 def write_text_batch(decoded: DataFrame, path: str, writer: str, batch_id: int,
                      max_records_per_file: int = DEFAULT_MAX_RECORDS) -> None:
     """Write one batch under its hourly buckets.
