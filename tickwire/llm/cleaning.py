@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ BOILERPLATE = (
     b"log in", b"lorem ipsum", b"privacy policy", b"read more", b"share this", b"sign up", b"subscribe to our",
     b"terms of service", b"terms of use", b"we use cookies",
 )
+# Sentences end in one of these in most scripts; Thai, Lao and Tibetan are written without them.
+_SENTENCE_END = regex.compile(r"[\p{Sentence_Terminal}\p{Thai}\p{Lao}\p{Tibetan}]")
 BOILERPLATE_WORDS = 30
 NAVIGATION_MARKS = (b"|", "»".encode(), "›".encode(), "•".encode(), "·".encode())
 REMOVED = ("boilerplate", "navigation", "symbols", "shouting", "punctuation")
@@ -31,7 +34,8 @@ def failed_rule(line: bytes) -> str | None:
     boilerplate: a line of up to 30 words with a phrase of page furniture;
     navigation: a separator for every five words or fewer, two at least;
     symbols: over a tenth of its bytes are symbols; shouting: a third of its
-    words end in an exclamation mark; punctuation: no sentence ends in it.
+    words end in an exclamation mark; punctuation: no sentence ends in it, by
+    the marks of whatever script it is in.
     """
     words = line.split()
     lower = line.lower()
@@ -44,7 +48,7 @@ def failed_rule(line: bytes) -> str | None:
         return "symbols"
     if len(words) > 2 and 3 * (line.count(b"! ") + line.rstrip().endswith(b"!")) > len(words):
         return "shouting"
-    if not any(mark in line for mark in (b".", b"!", b"?", "。".encode(), "؟".encode(), "।".encode())):
+    if not (b"." in line or b"!" in line or b"?" in line or _SENTENCE_END.search(line.decode("utf-8"))):
         return "punctuation"
     return None
 

@@ -62,10 +62,19 @@ class Lexicon:
 def measure(text: str | None, machine: ahocorasick.Automaton | None) -> tuple[float, float]:
     """Total weight of the terms found, plain and per hundred words, both on a log scale."""
     folded = fold(text)
-    found = list(machine.iter(folded)) if machine else []
-    hidden = [(end - length + 1, end) for end, (length, weight) in found if weight is None]
-    total = sum(weight for end, (length, weight) in found if weight is not None and not any(
-        first <= end - length + 1 and end <= last for first, last in hidden))
+    terms, weights, hiding = [], [], []
+    for end, (length, weight) in machine.iter(folded) if machine else ():  # by rising end
+        if weight is None:
+            hiding.append((end - length + 1, end))
+        else:
+            terms.append((end - length + 1, end))
+            weights.append(weight)
+    total = sum(weights)
+    if terms and hiding:
+        first, last = np.array(hiding).T
+        first = np.append(np.minimum.accumulate(first[::-1])[::-1], len(folded))  # the earliest start of all that end here or later
+        start, end = np.array(terms).T
+        total = float(np.array(weights)[first[np.searchsorted(last, end)] > start].sum())
     return np.log1p(total), np.log1p(100 * total / max(1, folded.count(" ") - 1))
 
 
@@ -96,7 +105,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
 
 def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000,
-                max_terms: int = 5_000, min_evidence: float = 24.0, exceptions: list[str] | None = None) -> Lexicon:
+                min_evidence: float = 24.0, exceptions: list[str] | None = None) -> Lexicon:
     """Learn terms, weights and calibration from at most ``max_rows`` labelled documents outside the held-out fifth.
 
     A term enters if toxic documents hold it more often than chance explains
@@ -105,8 +114,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", m
     longer terms it covers if it is as telling and reaches more documents than
     any one of them. Words that begin like a term
     but occur mostly in clean documents become exceptions, beside the
-    phrases given. The lexicon holds the ``max_terms`` strongest terms, so it
-    stays small however large the corpus is.
+    phrases given. All of them come from the sample, so the lexicon stays
+    small however large the corpus is.
     """
     sample = stored(labelled_texts(documents, labels, label, max_rows), "toxicity-sample")
     totals = {int(row.label > 0): row["count"] for row in sample.groupBy("label").count().collect()}
@@ -121,7 +130,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", m
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0))
     strong = (counts.filter((F.col("toxic") > 0) & (F.col("toxic") / seen > (1 + share) / 2))
               .withColumn("evidence", evidence).filter(F.col("evidence") >= min_evidence)
-              .orderBy(F.desc("evidence"), "term").limit(max_terms).toPandas())
+              .orderBy(F.desc("evidence"), "term").toPandas())
     held = Counter()  # for a word beginning: the most toxic documents that one of its continuations covers
     for row in strong.itertuples():
         for n in PREFIX_LENGTHS:
@@ -137,7 +146,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", m
     beginnings = [term for term in weights if not term.endswith(" ")]
     harmless = (counts.filter(F.col("term").endswith(" ") & (F.col("clean") > 1) & (F.col("toxic") / seen <= share))
                 .filter(F.substring("term", 1, PREFIX_LENGTHS[-1] + 1).rlike("^(" + "|".join(beginnings or ["$^"]) + ")"))
-                .orderBy(F.desc("clean"), "term").limit(max_terms))
+                .orderBy("term"))
     lexicon = Lexicon(weights, given + [row.term for row in harmless.select("term").collect()])
 
     def measures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
