@@ -7,10 +7,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from conftest import bag, data_root
 
-from tickwire.llm import cleaning, decontamination, queries, toxicity
+from tickwire.llm import cleaning, decontamination, queries, substrings, toxicity
 
 OPENING = "which of the following statements is true about"
 
@@ -147,3 +148,15 @@ def test_mix_comes_near_its_targets(spark, sf01):
         assert (row.size, row.source_size) == (sizes[d.doc_id], sources[d.source])
         assert row.target == pytest.approx(share[d.source]) and row.taken <= 2 * row.size
     assert all(abs(taken[s] - share[s]) <= 0.05 * share[s] + 2000 for s in names)
+
+
+def test_buckets_are_never_cut():
+    keys = np.sort(np.random.default_rng(3).integers(0, 60, 900) ** 2 // 40)
+    rows = pd.DataFrame({"gram": keys, "n": range(900)})
+    batches = [rows.iloc[a:b] for a, b in ((0, 1), (1, 400), (400, 407), (407, 900))]
+    for size in (1, 10, 2000):
+        parts = list(substrings.whole_buckets(iter(batches), "gram", size))
+        assert pd.concat(parts)["n"].tolist() == list(range(900))
+        assert all(a["gram"].iloc[-1] < b["gram"].iloc[0] for a, b in zip(parts, parts[1:]))
+        assert max(map(len, parts)) <= size + 2 * np.bincount(keys).max()
+    assert list(substrings.whole_buckets(iter([]), "gram")) == []

@@ -1,17 +1,15 @@
-"""Removal of long strings that occur more than once, by sorting suffixes bucket by bucket.
-
-A suffix sort of all positions would need many times the corpus in memory and
-on disk. As in blockwise suffix sorting, a sample of positions is ranked first
-and the suffixes are then compared one bucket at a time. The sample has the
-property of a difference cover that matters here: two equal strings of the
-given length always hold a sampled position at the same distance from their
-starts. It is chosen by content instead of by position modulo a period, which
-takes one position in 185 instead of one in 15.
-
-A bucket holds the suffixes whose sampled positions begin alike. Long ties
-(whole passages copied) are settled by the ranks of the sample, here hashes of
-everything that the windows around a sampled position cover; only the edges of
-copied passages are compared byte for byte.
+"""Removal of long strings that occur more than once anywhere.
+
+Comparing all positions would need many times the corpus in memory and on
+disk, so a sample of positions stands for the rest. A position is sampled if
+its next bytes have the lowest hash in some window of the length looked for.
+That choice depends on the content alone, so two equal strings hold a sampled
+position at the same distance from their starts; one position in 185 is enough.
+
+The windows that share a sampled position form a span. Spans that begin alike
+at that position form a bucket. Spans whose 64-bit hashes are equal are copies
+as a whole; of the others in a bucket, where copied passages begin and end,
+single windows are compared by rolling hashes, a few buckets at a time.
 """
 
 from __future__ import annotations
@@ -67,13 +65,27 @@ def window_hashes(spans: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
 
 
+def whole_buckets(batches: Iterator[pd.DataFrame], key: str, size: int = 2_000) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key`` in parts of about ``size`` rows that never cut a key in two."""
+    held: list[pd.DataFrame] = []
+    for batch in (part.iloc[k:k + size] for part in batches for k in range(0, len(part), size)):
+        values = batch[key].to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))  # the last key may go on
+        if cut or (held and held[-1][key].iloc[-1] != values[0]):
+            yield pd.concat([*held, batch.iloc[:cut]])
+            held = []
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held)
+
+
 def _shared_edges(spans: DataFrame, length: int, id_type: str) -> DataFrame:
     """Windows of otherwise unique spans that occur in another span of their bucket: (row_hash, doc_id, first, last)."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
-        if not batches:
-            return
-        rows = pd.concat(batches).drop_duplicates(["gram", "span"])
+        for rows in whole_buckets(batches, "gram"):
+            yield shared_windows(rows.drop_duplicates(["gram", "span"]))
+
+    def shared_windows(rows: pd.DataFrame) -> pd.DataFrame:
         hashes, owners, places = window_hashes(rows["data"].tolist(), length)
         order = np.argsort(hashes)
         same = hashes[order[1:]] == hashes[order[:-1]]
@@ -85,10 +97,10 @@ def _shared_edges(spans: DataFrame, length: int, id_type: str) -> DataFrame:
                                                 (np.diff(owners) != 0) | (np.diff(places) != 1))))
         ends = np.append(starts[1:], len(owners)) - 1 if len(starts) else starts
         base = rows["first"].to_numpy(np.int64)[owners[starts]]
-        yield pd.DataFrame({name: rows[name].array[owners[starts]] for name in _ROW}
-                           | {"first": base + places[starts], "last": base + places[ends]})
+        return pd.DataFrame({name: rows[name].array[owners[starts]] for name in _ROW}
+                            | {"first": base + places[starts], "last": base + places[ends]})
 
-    return spans.repartition("gram").mapInPandas(compare, f"row_hash long, doc_id {id_type}, first long, last long")
+    return spans.repartition("gram").sortWithinPartitions("gram").mapInPandas(compare, f"row_hash long, doc_id {id_type}, first long, last long")
 
 
 def _shared_edges_of_large_buckets(spans: DataFrame, length: int, id_type: str) -> DataFrame:
