@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickwire.operators.delivery import delivery_by_minute
 from tickwire.plans import pipelines as P
 from tickwire.schemas import FEED_FRAME
-from tickwire.sinks.topic import note_frames, noted_frames, read_published
+from tickwire.sinks.topic import note_keys, noted_keys, read_published
 from tickwire.sources.tables import stream_dir
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -24,13 +24,16 @@ def frames(spark, ids):
     return spark.createDataFrame(rows, FEED_FRAME).coalesce(1)
 
 
-def test_a_batch_reads_only_the_frame_ids_of_its_own_range(spark):
+def test_a_batch_reads_only_the_keys_of_its_own_range(spark):
+    def keys(ids):
+        return spark.createDataFrame([(i, i // 20) for i in ids], "key long, key_range long").coalesce(1)
+
     path = tempfile.mkdtemp(prefix="seen-") + "/frames"
     for batch in range(50):
-        note_frames(frames(spark, range(10 * batch, 10 * batch + 10)), path, "w", batch, width=20)
-    known = noted_frames(frames(spark, [505, 490, 3]), path, width=20)
-    assert {name.split("id_range=")[1].split("/")[0] for name in known.inputFiles()} == {"0", "24"}
-    assert bag(known.select("frame_id", "batch").collect()) == bag((i, i // 10) for i in [*range(20), *range(480, 500)])
+        note_keys(keys(range(10 * batch, 10 * batch + 10)), path, "w", batch)
+    known = noted_keys(keys([505, 490, 3]), path)
+    assert {name.split("key_range=")[1].split("/")[0] for name in known.inputFiles()} == {"0", "24"}
+    assert bag(known.select("key", "batch").collect()) == bag((i, i // 10) for i in [*range(20), *range(480, 500)])
 
 
 def test_late_and_copied_frames_are_published_once_over_many_ranges(spark):

@@ -9,6 +9,7 @@ the parse into pushed-down filters; the parse itself is deterministic.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -101,6 +102,19 @@ def inspect_json_keyed(key_field: str, default_key: str, light: bool = False):
         return _inspect_frame(values, key_field, default_key)
 
     return F.pandas_udf(batch, INSPECT_SCHEMA).asNondeterministic()
+
+
+def content_digest(text: Column, without: Sequence[str] = ()) -> Column:
+    """A digest shared by messages whose JSON values are equal, apart from the top-level fields in ``without``;
+    NULL without an exchange time."""
+    left_out = tuple(without)
+
+    def batch(values: pd.Series) -> pd.Series:
+        return pd.Series([jsontext.content_digest(v, left_out) for v in values], dtype="object")
+
+    return F.pandas_udf(batch, T.StringType()).asNondeterministic()(text)
+
+
 normalize_json = F.pandas_udf(_normalize_batch, T.StringType()).asNondeterministic()
 json_field_types = F.pandas_udf(_field_types_batch, FIELD_TYPES_SCHEMA).asNondeterministic()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickwire.config import spread_for_python
 from tickwire.functions import jsontext
 from tickwire.functions.columns import (
-    decode_utf8, document_id, inspect_json_keyed, json_field_types, normalize_json,
+    content_digest, decode_utf8, exchange_instant, document_id, inspect_json_keyed, json_field_types, normalize_json,
 )
 
 POSITION = ["topic", "partition_id", "log_offset"]
@@ -184,6 +184,20 @@ def dedupe_messages(decoded: DataFrame) -> DataFrame:
                     F.col("first.log_offset").alias("log_offset"), "value", "copies"))
 
 
+def first_of_same_content(accepted: DataFrame, ignore_fields: Sequence[str] = (), range_seconds: int = 86_400) -> DataFrame:
+    """Of accepted messages with equal JSON values, the first by log time; those without an exchange time all stay.
+
+    Adds ``key``, a digest of the value, and ``key_range``, the period of exchange
+    time in which all messages with that key lie (-1 where the time isn't well formed).
+    """
+    columns = [*POSITION, "log_time", "value"]
+    period = F.coalesce(F.floor(F.unix_seconds(exchange_instant(F.col("msg.row_key"))) / range_seconds).cast("long"), F.lit(-1).cast("long"))
+    keyed = accepted.select(*columns, period.alias("key_range"), content_digest(F.col("value"), ignore_fields).alias("key"))
+    same = F.coalesce("key", F.concat_ws(":", *POSITION))
+    first = F.min_by(F.struct(*columns, "key_range", "key"), F.struct("log_time", "topic", "partition_id", "log_offset"))
+    return keyed.groupBy(same.alias("same")).agg(first.alias("first")).select("first.*")
+
+
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Payloads delivered more than once within a partition, grouped by exact bytes.
 

@@ -232,6 +232,16 @@ def approx_symbol_frequencies(spark, folder, min_share: float = 0.01, batch_file
     return analytics.frequent_symbols(spark.read.parquet(f"{run}/counts"), min_share)
 
 
+def merge_producer_topics(spark, folder, target: str = "market-quotes-merged", ignore_fields: tuple[str, ...] = (),
+                          batch_files: int = BATCH_FILES):
+    """Merge all topics into one with each market message once, however its producer spelled the JSON."""
+    run = new_run_dir(spark, "merge_producer_topics")
+    P.run_topic_merge(_topic_stream(spark, folder, batch_files), f"{run}/topic", f"{run}/_checkpoints/merge", target, ignore_fields)
+    return read_batches(spark, f"{run}/topic", PUBLISHED).select(
+        F.col("source_topic").alias("topic"), "partition_id", F.col("source_offset").alias("log_offset"),
+        F.col("payload").cast("string").alias("value"))
+
+
 def stalled_feed_alerts(spark, folder, max_silence_seconds: float = 60, batch_files: int = BATCH_FILES):
     """An alert for every feed connection that went silent, given while it still was."""
     run = new_run_dir(spark, "stalled_feed_alerts")

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,7 @@ from tickwire.sinks.documents import DocumentTable
 from tickwire.sinks.keyed import KeyedTable
 from tickwire.sinks.tables import BATCH_COLUMNS, ensure_table, read_batches, write_batch, writer_id
 from tickwire.sinks.text_log import DEFAULT_MAX_RECORDS, write_text_batch
-from tickwire.sinks.topic import PUBLISHED, note_frames, noted_frames, parquet_topic
+from tickwire.sinks.topic import PUBLISHED, note_keys, noted_keys, parquet_topic
 from tickwire.streaming.runner import BatchSink, run_pipeline
 
 QUARANTINE = T.StructType([
@@ -101,10 +101,10 @@ def cell_sink(table: CellTable, writer: str, family: str = "cf1") -> BatchSink:
     return sink
 
 
-def judged(sink: BatchSink) -> BatchSink:
+def judged(sink: BatchSink, light: bool = False) -> BatchSink:
     """Decode and judge a batch of topic records once, then hand it to ``sink``."""
     def run(records: DataFrame, batch_id: int) -> None:
-        inspected = msgs.inspect_messages(msgs.decode_messages(records)).persist(StorageLevel.MEMORY_AND_DISK)
+        inspected = msgs.inspect_messages(msgs.decode_messages(records), light=light).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sink(inspected, batch_id)
         finally:
@@ -320,6 +320,44 @@ def run_store_fan_out(spark: SparkSession, make_records, root: str, trigger: dic
     return {"keyed": keyed, "cells": cells, "documents": docs}
 
 
+def _earlier(writer: str, batch_id: int) -> Column:
+    """Rows of the batches before this one; a replayed batch doesn't count its own first attempt."""
+    return (F.col("writer") != writer) | (F.col("batch") < batch_id)
+
+
+def run_topic_merge(records: DataFrame, topic_path: str, checkpoint: str, target: str, ignore_fields: Sequence[str] = (),
+                    trigger: dict | None = None, wait: bool = True, send: BatchSink | None = None,
+                    range_seconds: int = 86_400) -> None:
+    """Topics that several producers wrote from one feed -> one topic with each message once.
+
+    Messages are the same if their JSON values are, whatever their spelling,
+    apart from the top-level ``ignore_fields``. The first by log time stays, if
+    the stream keeps to that order. Messages without an exchange time can't
+    be told apart and all stay. Digests of what was published are kept beside
+    the topic by exchange time, and a batch opens only the folders of its own
+    times. ``send`` gets the same records, for instance to pass them on to a
+    broker (``kafka_topic``).
+    """
+    w, seen = writer_id(checkpoint), f"{topic_path.rstrip('/')}-digests"
+    ensure_table(records.sparkSession, topic_path, _published_schema(), partition_by=("writer", "batch"))
+
+    def sink(inspected: DataFrame, batch_id: int) -> None:
+        messages = msgs.first_of_same_content(msgs.accepted(inspected), ignore_fields, range_seconds)
+        messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            known = materialize(noted_keys(messages, seen).where(_earlier(w, batch_id)).select("key"))
+            fresh = materialize(messages.join(known, "key", "left_anti"))
+            both(parquet_topic(topic_path, w), *filter(None, [send]))(fresh.select(
+                F.lit(target).alias("topic"), "partition_id", F.col("topic").alias("source_topic"),
+                F.col("log_offset").alias("source_offset"), "log_time", F.lit(None).cast("binary").alias("msg_key"),
+                F.encode("value", "UTF-8").alias("payload")), batch_id)
+            note_keys(fresh.where("key is not null"), seen, w, batch_id)
+        finally:
+            messages.unpersist()
+
+    run_pipeline(records, judged(sink, light=True), checkpoint, trigger, wait=wait)
+
+
 def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, rejects_path: str,
                       checkpoint: str, topic: str, trigger: dict | None = None, wait: bool = True,
                       types: Sequence[str] = ("quote",), pairs: Sequence[str] = ("BTC/USD",),
@@ -340,10 +378,12 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
     ensure_table(spark, topic_path, _published_schema(), partition_by=("writer", "batch"))
     w = writer_id(checkpoint)
 
+    def ids(frames: DataFrame) -> DataFrame:
+        return frames.select(F.col("frame_id").alias("key"), F.floor(F.col("frame_id") / id_range).cast("long").alias("key_range"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = (F.col("writer") != w) | (F.col("batch") < batch_id)
         # Stored, because the batch below is cached and Spark refreshes what is cached from the paths written to.
-        known = materialize(noted_frames(batch, seen, id_range).where(earlier).select("frame_id"))
+        known = materialize(noted_keys(ids(batch), seen).where(_earlier(w, batch_id)).select(F.col("key").alias("frame_id")))
         fresh = judge_frames(batch).dropDuplicates(["frame_id"]).join(known, "frame_id", "left_anti")
         judged = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -353,7 +393,7 @@ def run_feed_to_topic(spark: SparkSession, frames: DataFrame, topic_path: str, r
                 F.col("frame_id").alias("source_offset"), F.col("received_at").alias("log_time"),
                 F.lit(None).cast("binary").alias("msg_key"), F.encode("value", "UTF-8").alias("payload"))
             both(parquet_topic(topic_path, w), *filter(None, [send]))(records, batch_id)
-            note_frames(judged, seen, w, batch_id, id_range)
+            note_keys(ids(judged), seen, w, batch_id)
         finally:
             judged.unpersist()
 

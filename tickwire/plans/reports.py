@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.config import new_run_dir
-from tickwire.operators import analytics, cells, keyed, liveness, messages as msgs, offsets, prices, quotes, routing, venues
+from tickwire.operators import analytics, cells, keyed, liveness, messages as msgs, offsets, patterns, prices, quotes, routing, venues
 from tickwire.operators import feed as feed_ops
 from tickwire.schemas import (
     CELL_PUT, COMMITTED_OFFSET, KEYED_COLUMNS, KEYED_ROW, LOOKUP_REQUEST, SUBSCRIPTION,
@@ -272,6 +272,11 @@ def crossed_venues(spark, folder, pair: str = "BTC/USD", max_age_seconds: float
     return venues.crossed_venues(quotes.timed_quotes(judged_messages(spark, folder)), pair, max_age_seconds)
 
 
+def flash_drops(spark, folder, min_drop: float = 0.002, max_time_seconds: float = 3600):
+    """Where a symbol's price dropped and soon recovered: flash crashes and bad ticks."""
+    return patterns.flash_drops(quotes.timed_quotes(judged_messages(spark, folder)), min_drop, max_time_seconds)
+
+
 def price_volatility(spark, folder, decay: float = 0.94):
     """Volatility of each symbol minute by minute, recent moves weighing more than old ones."""
     return prices.price_volatility(quote_minute_bars(spark, folder), decay)
