@@ -42,10 +42,13 @@ def time_chunk(col: str, seconds: int = 3600) -> Column:
 def sized_time_chunk(df: DataFrame, group: Sequence[str], col: str, max_rows: int = DEFAULT_CHUNK_ROWS) -> Column:
     """Chunk id for a timestamp column: the longest periods, an hour at most, in which no group has over ``max_rows`` rows.
 
-    ``df`` is counted once, per group and second; all lengths are tried on
-    these counts. Where even seconds are too full they are cut further, as if
-    their rows were spread evenly.
+    Groups that are small as a whole need no more than a count of each. Else
+    ``df`` is counted once more, per group and second, and all lengths are
+    tried on these counts. Where even seconds are too full they are cut
+    further, as if their rows were spread evenly.
     """
+    if (df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) <= max_rows:
+        return time_chunk(col, PERIODS[0])
     seconds = F.floor(F.unix_micros(F.col(col)) / F.lit(1_000_000)).cast("long")
     counts = df.groupBy(*group, seconds.alias("_second")).agg(F.count("*").alias("_n"))
     lengths = F.explode(F.array(*map(F.lit, PERIODS)))
