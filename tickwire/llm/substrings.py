@@ -1,15 +1,15 @@
-"""Removal of long strings that occur more than once anywhere.
-
-Comparing all positions would need many times the corpus in memory and on
-disk, so a sample of positions stands for the rest. A position is sampled if
-its next bytes have the lowest hash in some window of the length looked for.
-That choice depends on the content alone, so two equal strings hold a sampled
-position at the same distance from their starts; one position in 185 is enough.
-
-The windows that share a sampled position form a span. Spans that begin alike
-at that position form a bucket. Spans whose 64-bit hashes are equal are copies
-as a whole; of the others in a bucket, where copied passages begin and end,
-single windows are compared by rolling hashes, a few buckets at a time.
+"""Removal of long strings that occur more than once anywhere, by sorted suffixes of a difference cover.
+
+Sorting all suffixes would need many times the corpus on disk. Two equal
+strings share a position of a periodic difference cover, though, so it is enough
+to sort the suffixes that start there, one in 17 for strings of 400 bytes, by as
+many bytes as equal strings must share behind it. Suffixes with equal
+neighbours mark the places where texts may repeat.
+
+The windows around a marked position form a span, and the spans of equal
+suffixes a bucket. Spans with one rank, the 64-bit hash of all their bytes, are
+copies as a whole and need no further look. The others, where copied passages
+begin and end, are compared window by window, a few buckets at a time.
 """
 
 from __future__ import annotations
@@ -21,32 +21,75 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.llm.spans import SEGMENT_BITS, string_hashes, window_runs
+from tickwire.llm.spans import SEGMENT_BITS, cover_for, sampled_places, string_hashes, window_runs
 from tickwire.llm.storage import stored
 
 _ROW = ["row_hash", "doc_id"]
+_MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
-def _sampled_runs(texts: DataFrame, length: int) -> DataFrame:
-    """(row_hash, doc_id, first, last, gram, span): the windows of each text by the position they sample."""
+def _sorted_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """(gram, row_hash, place): the sampled suffixes of all texts, equal ones side by side.
+
+    The order goes on within equal suffixes, so many copies of one passage spread over several partitions.
+    """
+    cover = cover_for(length)
+
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(row_hash, *part) for row_hash, text in zip(batch["row_hash"], batch["text"])
+                     for part in sampled_places(_encoded(text), length, cover)]
+            if found:
+                hashes, places, grams = zip(*found)
+                yield pd.DataFrame({"gram": np.concatenate(grams), "row_hash": np.repeat(hashes, list(map(len, places))),
+                                    "place": np.concatenate(places)})
+
+    suffixes = texts.select("row_hash", "text").mapInPandas(sample, "gram long, row_hash long, place long")
+    return suffixes.repartitionByRange("gram", "row_hash").sortWithinPartitions("gram")
+
+
+def with_equal_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a sorted partition whose ``gram`` occurs again; its first and last row may go on in the next one and stay."""
+    held, known = None, True
+    for batch in batches:
+        if len(batch):
+            rows = batch if held is None else pd.concat([held, batch])
+            equal = np.diff(rows["gram"].to_numpy()) == 0
+            again = np.append(known, equal) | np.append(equal, False)
+            held, known = rows.iloc[-1:], again[-1]
+            yield rows.iloc[:-1][again[:-1]]
+    if held is not None:
+        yield held
+
+
+def _marked_runs(texts: DataFrame, length: int) -> DataFrame:
+    """(row_hash, doc_id, first, last, gram, span): the windows around each sampled suffix that occurs again."""
+    cover = cover_for(length)
+    marked = stored(_sorted_suffixes(texts, length).mapInPandas(with_equal_neighbours, "gram long, row_hash long, place long")
+                    .select("row_hash", "place"), "substring-marks")
+    places = marked.groupBy(F.col("row_hash").alias("marked_hash")).agg(F.collect_set("place").alias("places"))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [window_runs(_encoded(text), length) for text in batch["text"]]
+            found = [window_runs(_encoded(text), length, cover, places) for text, places in zip(batch["text"], batch["places"])]
             counts = [len(runs.first) for runs in found]
             columns = {name: np.concatenate([getattr(runs, name) for runs in found] or [np.empty(0, np.int64)])
                        for name in ("first", "last", "gram", "span")}
             yield pd.DataFrame({name: batch[name].repeat(counts).array for name in _ROW} | columns)
 
-    id_type = dict(texts.dtypes)["doc_id"]
-    return texts.mapInPandas(cut, f"row_hash long, doc_id {id_type}, first long, last long, gram long, span long")
+    return texts.join(places.hint("shuffle_hash"), F.col("row_hash") == F.col("marked_hash")).drop("marked_hash").mapInPandas(
+        cut, f"row_hash long, doc_id {dict(texts.dtypes)['doc_id']}, first long, last long, gram long, span long")
 
 
-def window_hashes(spans: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows in the spans, with the number of their span and their place in it."""
+def window_hashes(spans: list[bytes], grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows in the spans, with the number of their span and their place in it.
+
+    A window lies in several buckets; the hash includes the bucket's ``gram``, so it never meets itself.
+    """
     hashes, owners, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     begin = 0
     while begin < len(spans):
@@ -62,7 +105,8 @@ def window_hashes(spans: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
         owners.append(np.repeat(np.arange(begin, end), counts))
         places.append(place)
         begin = end
-    return np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+    owner = np.concatenate(owners)
+    return np.concatenate(hashes) ^ (grams.view(np.uint64) * _MIXER)[owner], owner, np.concatenate(places)
 
 
 def whole_buckets(batches: Iterator[pd.DataFrame], key: str, size: int = 2_000) -> Iterator[pd.DataFrame]:
@@ -86,7 +130,7 @@ def _shared_edges(spans: DataFrame, length: int, id_type: str) -> DataFrame:
             yield shared_windows(rows.drop_duplicates(["gram", "span"]))
 
     def shared_windows(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, owners, places = window_hashes(rows["data"].tolist(), length)
+        hashes, owners, places = window_hashes(rows["data"].tolist(), rows["gram"].to_numpy(np.int64), length)
         order = np.argsort(hashes)
         same = hashes[order[1:]] == hashes[order[:-1]]
         again = np.zeros(len(hashes), bool)
@@ -107,7 +151,7 @@ def _shared_edges_of_large_buckets(spans: DataFrame, length: int, id_type: str)
     """The same for buckets too large for one task: their windows are counted as rows."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, owners, places = window_hashes(batch["data"].tolist(), length)
+            hashes, owners, places = window_hashes(batch["data"].tolist(), batch["gram"].to_numpy(np.int64), length)
             yield pd.DataFrame({name: batch[name].array[owners] for name in [*_ROW, "copies"]}
                                | {"first": batch["first"].to_numpy(np.int64)[owners] + places, "hash": hashes.view(np.int64)})
 
@@ -120,7 +164,7 @@ def _shared_edges_of_large_buckets(spans: DataFrame, length: int, id_type: str)
 def repeated_windows(texts: DataFrame, length: int, max_bucket: int = 20_000) -> DataFrame:
     """(row_hash, doc_id, first, last): starts of all strings of ``length`` bytes that also start elsewhere."""
     id_type = dict(texts.dtypes)["doc_id"]
-    runs = stored(_sampled_runs(texts, length), "substring-runs")
+    runs = stored(_marked_runs(texts, length), "substring-runs")
     ranks = stored(runs.groupBy("gram", "span").agg(F.count("*").alias("copies"), F.min("row_hash").alias("owner")),
                    "substring-ranks")
     buckets = ranks.groupBy("gram").agg(F.count("*").alias("members"), F.sum("copies").alias("size")).filter("size > 1")
