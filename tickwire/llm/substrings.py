@@ -70,7 +70,7 @@ def _marked_runs(texts: DataFrame, length: int) -> DataFrame:
     """(row_hash, doc_id, first, last, gram, span): the windows around each sampled suffix that occurs again."""
     cover = cover_for(length)
     marked = stored(_sorted_suffixes(texts, length).mapInPandas(with_equal_neighbours, "gram long, row_hash long, place long")
-                    .select("row_hash", "place"), "substring-marks")
+                    .select("row_hash", "place"), "substring-marks", drop_shuffles=True)
     places = marked.groupBy(F.col("row_hash").alias("marked_hash")).agg(F.collect_set("place").alias("places"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +156,7 @@ def _shared_edges_of_large_buckets(spans: DataFrame, length: int, id_type: str)
                                | {"first": batch["first"].to_numpy(np.int64)[owners] + places, "hash": hashes.view(np.int64)})
 
     rows = stored(spans.dropDuplicates(["gram", "span"]).mapInPandas(
-        spread, f"row_hash long, doc_id {id_type}, copies long, first long, hash long"), "substring-windows")
+        spread, f"row_hash long, doc_id {id_type}, copies long, first long, hash long"), "substring-windows", drop_shuffles=True)
     repeated = rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     return rows.filter("copies = 1").join(repeated, "hash", "left_semi").select(*_ROW, "first", F.col("first").alias("last"))
 
@@ -164,11 +164,11 @@ def _shared_edges_of_large_buckets(spans: DataFrame, length: int, id_type: str)
 def repeated_windows(texts: DataFrame, length: int, max_bucket: int = 20_000) -> DataFrame:
     """(row_hash, doc_id, first, last): starts of all strings of ``length`` bytes that also start elsewhere."""
     id_type = dict(texts.dtypes)["doc_id"]
-    runs = stored(_marked_runs(texts, length), "substring-runs")
+    runs = stored(_marked_runs(texts, length), "substring-runs", drop_shuffles=True)
     ranks = stored(runs.groupBy("gram", "span").agg(F.count("*").alias("copies"), F.min("row_hash").alias("owner")),
-                   "substring-ranks")
+                   "substring-ranks", drop_shuffles=True)
     buckets = ranks.groupBy("gram").agg(F.count("*").alias("members"), F.sum("copies").alias("size")).filter("size > 1")
-    ranked = stored(runs.join(ranks.join(buckets, "gram"), ["gram", "span"]), "substring-ranked")
+    ranked = stored(runs.join(ranks.join(buckets, "gram"), ["gram", "span"]), "substring-ranked", drop_shuffles=True)
     copied = ranked.filter("copies > 1").select(*_ROW, "first", "last")
 
     edges = (ranked.filter("members > 1 and row_hash = owner").groupBy(*_ROW)
@@ -183,7 +183,7 @@ def repeated_windows(texts: DataFrame, length: int, max_bucket: int = 20_000) ->
 
     spans = stored(_with_text(texts, edges, "inner").mapInPandas(
         slices, f"row_hash long, doc_id {id_type}, gram long, span long, copies long, members long, first long, data binary"),
-        "substring-edges")
+        "substring-edges", drop_shuffles=True)
     return (copied.unionByName(_shared_edges(spans.filter(F.col("members") <= max_bucket).drop("members"), length, id_type))
             .unionByName(_shared_edges_of_large_buckets(spans.filter(F.col("members") > max_bucket), length, id_type)))
 
@@ -207,8 +207,9 @@ def remove_repeats(documents: DataFrame, length: int = 400, max_bucket: int = 20
     window over all tasks, with the same result.
     """
     texts = documents.select("doc_id", "text").withColumn("row_hash", F.xxhash64("doc_id", "text"))
-    covers = (repeated_windows(texts, length, max_bucket).groupBy(*_ROW)
-              .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")))
+    covers = stored(repeated_windows(texts, length, max_bucket).groupBy(*_ROW)
+                    .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")),
+                    "substring-covers", drop_shuffles=True)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
