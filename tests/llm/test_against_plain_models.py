@@ -12,6 +12,7 @@ import pytest
 from conftest import bag, data_root
 
 from tickwire.llm import cleaning, decontamination, queries, substrings, toxicity
+from tickwire.llm.spans import cover_for
 
 OPENING = "which of the following statements is true about"
 
@@ -160,3 +161,18 @@ def test_buckets_are_never_cut():
         assert all(a["gram"].iloc[-1] < b["gram"].iloc[0] for a, b in zip(parts, parts[1:]))
         assert max(map(len, parts)) <= size + 2 * np.bincount(keys).max()
     assert list(substrings.whole_buckets(iter([]), "gram")) == []
+
+
+@pytest.mark.parametrize("length", [5, 20, 64, 400])
+def test_any_two_places_share_a_distance_to_the_cover(length):
+    period, remainders = cover_for(length)
+    assert period <= length
+    assert {(a - b) % period for a in remainders for b in remainders} == set(range(period))
+
+
+def test_equal_neighbours_are_found_across_batches():
+    grams = [1, 2, 2, 3, 4, 4, 4, 5, 6]
+    for size in (1, 2, 4, 9):
+        batches = [pd.DataFrame({"gram": grams[k:k + size]}) for k in range(0, len(grams), size)]
+        found = pd.concat(substrings.with_equal_neighbours(iter(batches)))
+        assert found["gram"].tolist() == [1, 2, 2, 4, 4, 4, 6]  # the first and last may go on in another partition
