@@ -24,7 +24,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickwire-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwire-tests-"))
     yield session
 
 
