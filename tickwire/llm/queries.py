@@ -32,8 +32,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its url."""
-    return url_filter.judge_urls(read(spark, folder, "pages"))
+    """Allow or block every page by its url; hosts that serve links rather than text are listed from the pages themselves."""
+    pages = read(spark, folder, "pages")
+    return url_filter.judge_urls(pages, url_filter.link_hosts(pages))
 
 
 def _of_kind(spans: Column, *kinds: str) -> Column:
