@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import math
+import os
 
 import model
 import pytest
@@ -10,6 +11,7 @@ from conftest import bag
 from pyspark.sql import functions as F
 from test_quotes import order, usable_quotes
 
+from tickwire.config import shared_dir
 from tickwire.operators import analytics, prices
 from tickwire.operators.quotes import timed_quotes
 from tickwire.operators.venues import crossed_venues
@@ -59,6 +61,22 @@ def test_crossed_venues(spark, folder):
     assert crossed_venues(timed.limit(0)).collect() == []
 
 
+def test_crossed_venues_write_no_row_per_quote_and_venue(spark):
+    """30 venues quote every second, each always crossed with every other: 6000 quotes, 174,000 overlaps, 870 stretches."""
+    def stored_bytes():
+        top = shared_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(top) for name in names)
+
+    quotes = spark.range(6000).selectExpr(
+        "'topic' AS topic", "0 AS partition_id", "id AS log_offset", "concat('V', id % 30, '_SPOT_BTC_USD') AS symbol_id",
+        "timestamp_micros(id div 30 * 1000000 + id % 30 * 10000) AS instant", "2D + id % 30 AS bid", "1D AS ask")
+    before = stored_bytes()
+    got = {(r[0], r[1]): (r[2].timestamp(), r[3].timestamp(), r[4]) for r in crossed_venues(quotes, chunk_rows=1000).collect()}
+    assert stored_bytes() - before < 5_000_000
+    assert got == {(f"V{a}_SPOT_BTC_USD", f"V{b}_SPOT_BTC_USD"): (max(a, b) / 100, 499 + min(a, b) / 100, 1 + a)
+                   for a in range(30) for b in range(30) if a != b}
+
+
 @pytest.mark.parametrize("decay", [0.94, 0.0, 0.2, 1.0])
 def test_price_volatility(spark, sf01, decay):
     bars = collections.defaultdict(list)
