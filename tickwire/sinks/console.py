@@ -16,8 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _print_rows(rows) -> None:
-    for row in rows:  # tasks share one output: flushed at once, short messages aren't mixed with those of other tasks
-        print(row[0], flush=True)
+    for row in rows:  # tasks share one output: written at once with their line end, short messages aren't mixed with those of other tasks
+        print(f"{row[0]}\n", end="", flush=True)
 
 
 def print_batch(df: DataFrame, column: str = "value") -> None:
